@@ -68,15 +68,16 @@ class _Written(WriterCommitMessage):
 class _RollingFiles:
     """Per-task state: one open file per folder, rolled on line or byte limits."""
 
-    def __init__(self, opts: dict, temp_root: str, name_stem: str):
+    def __init__(self, options: dict, temp_root: str, name_stem: str):
+        opts = {k.lower(): v for k, v in options.items()}  # Spark passes option keys lower-cased
         self.fs, self.root = _filesystem(opts["path"])
         _, self.temp_root = _filesystem(temp_root)
         self.prefix = opts.get("prefix", "part-")
         self.suffix = opts.get("suffix", ".txt")
-        self.max_records = int(opts.get("maxRecords", "0"))
-        self.max_bytes = int(opts.get("maxBytes", "0"))
-        self.value = opts.get("valueColumn", "value")
-        folders = opts.get("folderColumns", "")
+        self.max_records = int(opts.get("maxrecords", "0"))
+        self.max_bytes = int(opts.get("maxbytes", "0"))
+        self.value = opts.get("valuecolumn", "value")
+        folders = opts.get("foldercolumns", "")
         self.folder_cols = [c for c in folders.split(",") if c]
         self.stem = name_stem
         self.open: dict[tuple, list] = {}   # folder -> [stream, lines, bytes, seq, temp, final]
@@ -149,18 +150,19 @@ def _finish(opts: dict, messages, temp_root: str) -> None:
             except FileNotFoundError:
                 pass
             fs.move(temp, final)
-    _, temp = _filesystem(temp_root)
-    try:
-        fs.delete_dir(temp)
-    except FileNotFoundError:
-        pass
+    _discard(opts, temp_root)
 
 
 def _discard(opts: dict, temp_root: str) -> None:
     fs, _ = _filesystem(opts["path"])
+    from pyarrow.fs import FileSelector
+
     _, temp = _filesystem(temp_root)
     try:
         fs.delete_dir(temp)
+        parent = temp.rsplit("/", 1)[0]
+        if not fs.get_file_info(FileSelector(parent, allow_not_found=True)):
+            fs.delete_dir(parent)  # the shared _temporary folder, once no job uses it
     except FileNotFoundError:
         pass
 
