@@ -203,7 +203,7 @@ SELECT spool_file, line_no, ok AS valid,
        CASE WHEN ok THEN CAST(ts AS TIMESTAMP) END AS request_time,
        CASE WHEN ok THEN g.method END AS method,
        CASE WHEN ok THEN regexp_extract(g.target, '^([^?]*)', 1) END AS path,
-       CASE WHEN ok THEN CAST(g.status AS INTEGER) END AS status,
-       CASE WHEN ok THEN CAST(g.bytes AS BIGINT) END AS bytes
+       CASE WHEN ok THEN TRY_CAST(g.status AS INTEGER) END AS status,
+       CASE WHEN ok THEN TRY_CAST(g.bytes AS BIGINT) END AS bytes
 FROM v
 """
