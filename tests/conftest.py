@@ -1,9 +1,11 @@
 import os
 import tempfile
+import time
 
 import pytest
 
 os.environ.setdefault("TZ", "UTC")
+time.tzset()
 
 
 @pytest.fixture(scope="session")
