@@ -12,7 +12,10 @@ from rillet.functions.json import typed_label
 from rillet.operators.aggregates import max_by_record
 from rillet.operators.ordered import Running, running_aggregates
 from rillet.operators.routing import connect_map
-from rillet.tables import read_table
+from rillet.session import run_folder
+from rillet.streaming.runner import run_available
+from rillet.streaming.stateful import running_max_with_state
+from rillet.tables import read_table, stream_table
 
 
 def city_values(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,6 +46,19 @@ def connect_words_and_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
                   typed_label("Long", "value").alias("label")])
 
 
+def city_running_max_stateful(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """A user stateful function over the city stream: running maximum and record count per city.
+
+    The state (largest value, records seen) lives in the stream's state store
+    and survives restarts from the same checkpoint.
+    """
+    run = folder or run_folder(spark, "custom_stateful_function")
+    stream = stream_table(spark, base_dir, "city_values", max_files_per_trigger=1)
+    out = running_max_with_state(stream, "city", "seq", "value").withColumnRenamed("key", "city")
+    run_available(out, run)
+    return spark.read.parquet(f"{run}/data").select("seq", "city", "value", "max_value", "records")
+
+
 # ------------------------------------------------------------- DuckDB SQL ---
 
 RUNNING_MAX_SQL = """
@@ -51,6 +67,13 @@ SELECT seq, city, value,
 FROM city_values
 """
 
+RUNNING_MAX_STATEFUL_SQL = """
+SELECT seq, city, value,
+       max(value) OVER (PARTITION BY city ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_value,
+       count(*) OVER (PARTITION BY city ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS records
+FROM city_values
+"""
+
 MAX_BY_SQL = """
 SELECT city, seq, value FROM city_values WHERE value IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY city ORDER BY value DESC, seq ASC) = 1
