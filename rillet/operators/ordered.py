@@ -141,7 +141,11 @@ def running_aggregates(
     if dedupe_on:
         staged = staged.dropDuplicates(list(dict.fromkeys(group + list(dedupe_on))))
 
-    partial = staged.groupBy(*group).agg(*[_partial(s) for s in specs])
+    # Partials per (key, range) are combined map-side before their (small) shuffle.  They
+    # can be taken from the unshuffled input unless copies must be dropped first; a
+    # maximum does not change when a record is counted twice.
+    needs_dedupe = bool(dedupe_on) and any(s.kind != "max" for s in specs)
+    partial = (staged if needs_dedupe else df).groupBy(*group).agg(*[_partial(s) for s in specs])
     over_chunks = Window.orderBy(*chunk_cols).rowsBetween(Window.unboundedPreceding, -1)
     if keys:
         over_chunks = Window.partitionBy(*keys).orderBy(*chunk_cols).rowsBetween(
