@@ -5,8 +5,9 @@ form of that is a window ``partitionBy(key).orderBy(seq)``, which puts all
 records of a hot key into one task.  These operators split the order into
 contiguous, row-balanced *chunks* instead:
 
-1. cut the order column into ``n`` ranges at approximate quantiles (one small
-   aggregate whose result, ``n - 1`` numbers, is bounded by ``n``);
+1. cut the order column into ``n`` contiguous chunks of about a million rows
+   each: at most 256 ranges at approximate quantiles, each split into
+   equal-width parts (one small aggregate; the driver gets at most 256 numbers);
 2. shuffle the rows once by ``(key, chunk)``; a hot key is spread over ``n``
    chunks;
 3. aggregate each ``(key, chunk)`` and run an exclusive prefix over the chunks
@@ -44,39 +45,77 @@ class Running:
     inclusive: bool = True
 
 
-def default_chunks(df: DataFrame) -> int:
-    return max(4, 4 * shuffle_partitions(df.sparkSession))
+# Rows per chunk the default aims at: a hot key's share of one chunk then fits a task.
+ROWS_PER_CHUNK = 1_000_000
+# Ranges cut at quantiles; beyond this count each range is split into equal-width parts,
+# which keeps the chunk expression small whatever the number of chunks.
+MAX_QUANTILE_RANGES = 256
 
 
-def quantile_bounds(df: DataFrame, order_col: Column, num_chunks: int,
-                    accuracy: int = 10_000) -> list[int]:
-    """Sorted, distinct cut points that split ``order_col`` into about equal row counts."""
-    if num_chunks <= 1:
-        return []
-    probs = [i / num_chunks for i in range(1, num_chunks)]
-    row = df.select(F.percentile_approx(order_col, F.array(*[F.lit(p) for p in probs]),
-                                        accuracy).alias("q")).first()
-    values = row["q"] if row is not None and row["q"] is not None else []
-    return sorted({int(v) for v in values if v is not None})
+@dataclass(frozen=True)
+class ChunkPlan:
+    """``ranges`` are ``(start, width)`` of quantile ranges; each splits into ``parts`` chunks."""
+
+    ranges: list[tuple[int, int]]
+    parts: int
+
+    @property
+    def chunks(self) -> int:
+        return max(1, len(self.ranges)) * self.parts
 
 
-def chunk_of(value: Column, bounds: list[int]) -> Column:
-    """Index of the range holding ``value``: a balanced tree of comparisons (codegen-friendly)."""
+def plan_chunks(df: DataFrame, order_value: Column, num_chunks: int | None = None,
+                rows_per_chunk: int = ROWS_PER_CHUNK, accuracy: int = 10_000) -> ChunkPlan:
+    """Choose contiguous, row-balanced ranges of ``order_value`` with one small aggregate.
+
+    The chunk count is ``num_chunks`` or ``rows / rows_per_chunk`` (at least the
+    shuffle partition count).  At most ``MAX_QUANTILE_RANGES`` ranges are cut at
+    approximate quantiles; each is split into ``parts`` equal-width chunks.  The
+    driver receives a bounded number of values.
+    """
+    parallel = shuffle_partitions(df.sparkSession)
+    probe = max(2, min(MAX_QUANTILE_RANGES, num_chunks or MAX_QUANTILE_RANGES))
+    probs = [i / probe for i in range(1, probe)]
+    row = df.select(order_value.alias("_v")).agg(
+        F.percentile_approx("_v", F.array(*[F.lit(p) for p in probs]), accuracy).alias("q"),
+        F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return ChunkPlan([], 1)
+    total = num_chunks or max(parallel, -(-int(row["n"]) // rows_per_chunk))
+    ranges_wanted = min(total, MAX_QUANTILE_RANGES)
+    cuts = sorted({int(v) for v in (row["q"] or [])})
+    if ranges_wanted < probe:   # keep every k-th cut when fewer ranges are wanted
+        step = probe / ranges_wanted
+        cuts = sorted({int(row["q"][int(round(i * step)) - 1]) for i in range(1, ranges_wanted)})
+    edges = [int(row["lo"])] + [c for c in cuts if int(row["lo"]) < c <= int(row["hi"])] + [int(row["hi"]) + 1]
+    ranges = [(a, max(1, b - a)) for a, b in zip(edges[:-1], edges[1:])]
+    parts = max(1, -(-total // len(ranges)))
+    return ChunkPlan(ranges, parts)
+
+
+def chunk_of(value: Column, plan: ChunkPlan) -> Column:
+    """Chunk number of ``value``: a balanced tree of comparisons over the quantile ranges,
+    then an equal-width split inside the range (codegen-friendly, size independent of data)."""
+    ranges = plan.ranges
+    if not ranges:
+        return F.lit(0)
 
     def build(lo: int, hi: int) -> Column:
         if lo == hi:
-            return F.lit(lo)
+            start, width = ranges[lo]
+            if plan.parts == 1:
+                return F.lit(lo)
+            inner = F.floor((value - F.lit(start)) * F.lit(plan.parts) / F.lit(width)).cast("int")
+            return F.lit(lo * plan.parts) + F.least(F.greatest(inner, F.lit(0)), F.lit(plan.parts - 1))
         mid = (lo + hi + 1) // 2
-        return F.when(value < F.lit(bounds[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
+        return F.when(value < F.lit(ranges[mid][0]), build(lo, mid - 1)).otherwise(build(mid, hi))
 
-    return build(0, len(bounds))
+    return build(0, len(ranges) - 1)
 
 
 def with_chunks(df: DataFrame, order_value: Column, num_chunks: int | None = None) -> DataFrame:
     """Add ``_chunk``: contiguous ranges of ``order_value`` (a long), balanced by rows."""
-    n = num_chunks or default_chunks(df)
-    bounds = quantile_bounds(df, order_value, n)
-    return df.withColumn(CHUNK, chunk_of(order_value, bounds))
+    return df.withColumn(CHUNK, chunk_of(order_value, plan_chunks(df, order_value, num_chunks)))
 
 
 def _partial(spec: Running) -> Column:

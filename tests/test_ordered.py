@@ -127,3 +127,22 @@ def test_lateness_demo_table(spark):
     assert sorted(tuple(r) for r in got) == [
         (0, None, "on_time"), (1, -2001, "on_time"), (2, 5999, "allowed"), (3, 5999, "on_time"),
         (4, 8999, "on_time"), (5, 9999, "too_late"), (6, 9999, "allowed")]
+
+
+def test_many_chunks_split_quantile_ranges(spark):
+    from pyspark.sql import functions as F
+
+    from rillet.operators.ordered import CHUNK, plan_chunks, with_chunks
+
+    rows = [(i * 3 + (i % 7), "hot" if i % 3 else f"k{i % 5}", i % 11) for i in range(900)]
+    df = spark.createDataFrame(rows, "seq long, k string, v long")
+    plan = plan_chunks(df, F.col("seq"), num_chunks=700)
+    assert plan.parts > 1 and plan.chunks >= 700
+    chunks = [r[CHUNK] for r in with_chunks(df, F.col("seq"), 700).orderBy("seq").collect()]
+    assert chunks == sorted(chunks) and len(set(chunks)) > 256
+    got = running_aggregates(df, ["k"], ["seq"], [Running("s", "sum", "v")], num_chunks=700)
+    expected, totals = [], {}
+    for seq, k, v in sorted(rows):
+        totals[k] = totals.get(k, 0) + v
+        expected.append((seq, k, totals[k]))
+    assert sorted(tuple(r) for r in got.select("seq", "k", "s").collect()) == expected
