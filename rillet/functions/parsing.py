@@ -59,24 +59,28 @@ def is_uuid_text(s: Column | str) -> Column:
 
 
 def parse_access_log(body: Column | str) -> Column:
-    """Parse an access-log line into typed fields with a ``valid`` flag."""
+    """Parse an access-log line into typed fields with a ``valid`` flag.
+
+    One regular-expression match checks the whole layout; since no field of a
+    matching line holds a space, the fields are then cut out by position.
+    """
     b = _col(body)
     matched = F.coalesce(b.rlike(ACCESS_LOG_PATTERN), F.lit(False))
-
-    def group(i: int) -> Column:
-        return F.regexp_extract(b, ACCESS_LOG_PATTERN, i)
-
-    request_time = F.try_to_timestamp(group(2), F.lit(ACCESS_LOG_TIME_FORMAT))
-    status = group(6).try_cast("int")
-    size = group(7).try_cast("long")
+    parts = F.split(b, " ", 11)   # ip, -, -, [day:time, zone], "method, target, proto", status, bytes, rest
+    ip = F.get(parts, 0)
+    stamp = F.concat_ws(" ", F.substring(F.get(parts, 3), 2, 20), F.regexp_replace(F.get(parts, 4), r"\]$", ""))
+    method = F.substring(F.get(parts, 5), 2, 1 << 20)
+    target = F.get(parts, 6)
+    status = F.get(parts, 8).try_cast("int")
+    size = F.get(parts, 9).try_cast("long")
+    request_time = F.try_to_timestamp(stamp, F.lit(ACCESS_LOG_TIME_FORMAT))
     valid = matched & request_time.isNotNull() & status.isNotNull() & size.isNotNull()
-    target = group(4)
     return F.struct(
         valid.alias("valid"),
-        F.when(valid, group(1)).alias("client_ip"),
+        F.when(valid, ip).alias("client_ip"),
         F.when(valid, request_time).alias("request_time"),
-        F.when(valid, group(3)).alias("method"),
-        F.when(valid, F.regexp_extract(target, r"^([^?]*)", 1)).alias("path"),
+        F.when(valid, method).alias("method"),
+        F.when(valid, F.substring_index(target, "?", 1)).alias("path"),
         F.when(valid, status).alias("status"),
         F.when(valid, size).alias("bytes"),
     )
