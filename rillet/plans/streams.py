@@ -8,6 +8,7 @@ Running a job function again with the same folders resumes it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillet.session import run_folder
 from rillet.streaming.jobs import (
@@ -16,6 +17,8 @@ from rillet.streaming.jobs import (
     resumable_user_totals,
     upsert_frequency_sums,
 )
+from rillet.streaming.runner import run_available
+from rillet.streaming.windows import changelog_stream, window_aggregate_stream, with_event_time
 from rillet.tables import stream_table
 
 
@@ -51,6 +54,34 @@ def order_first_arrivals(spark: SparkSession, base_dir: str, folder: str | None
     return table.read().select("order_id", "seq", "user_id", "money", "event_time")
 
 
+def word_frequency_changelog_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """The retract changelog of word frequency sums, computed on a stream one micro-batch at a time."""
+    run = folder or run_folder(spark, "word_frequency_changelog_stream")
+    tallies = stream_table(spark, base_dir, "word_tallies", max_files_per_trigger=1)
+    changes = changelog_stream(tallies, "word", "seq", "frequency", f"{run}/totals", f"{run}/changes",
+                               f"{run}/checkpoint")
+    return changes.history().select("seq", "is_add", "word", "frequency")
+
+
+def order_money_windows_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Money per user in 5 s event-time windows on a live stream, with Spark's own 3 s watermark.
+
+    Windows are emitted (append mode) once the watermark passes them; records
+    behind the watermark are dropped.  Replayed copies are dropped within the
+    watermark.  Windows still open when the available input ends are not
+    emitted, which is the native behaviour of an append-mode stream.
+    """
+    run = folder or run_folder(spark, "order_money_windows_stream")
+    orders = (stream_table(spark, base_dir, "order_events", max_files_per_trigger=1)
+              .filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()))
+    timed = with_event_time(orders, "event_time").withWatermark("event_ts", "3 seconds")
+    deduped = timed.dropDuplicatesWithinWatermark(["seq"])
+    sums = window_aggregate_stream(deduped, ["user_id"], "event_ts", "5 seconds", None,
+                                   [F.sum("money").cast("long").alias("money")])
+    run_available(sums, run)
+    return spark.read.parquet(f"{run}/data").select("user_id", "window_start", "window_end", "money")
+
+
 # ------------------------------------------------------------- DuckDB SQL ---
 
 RESUMABLE_TOTALS_SQL = """

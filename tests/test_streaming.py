@@ -114,3 +114,25 @@ def test_upsert_table_equals_grouped_sum(spark, scratch_dir):
     got = sorted(tuple(r) for r in table.read().select("word", "frequency", "updated_seq").collect())
     assert got == [("a", 0, 2), ("a ", 2, 3), ("b", None, 4), ("c", 5, 5)]
     assert spark.read.parquet(os.path.join(scratch_dir, "t")).select(F.col("batch_id")).distinct().count() == 6
+
+
+def test_changelog_stream_equals_batch_however_cut(spark, scratch_dir):
+    from rillet.operators.changelog import retract_changelog
+    from rillet.streaming.windows import changelog_stream
+
+    schema = pa.schema([("seq", pa.int64()), ("word", pa.string()), ("frequency", pa.int64())])
+    words = [("Hello", 1), ("World", 1), ("Hello", 1), ("Hello", None), ("World", -1), ("x ", None),
+             ("Hello", 0), ("x ", 2), ("World", 1), ("Hello", 1)]
+    rows = [{"seq": i * 10, "word": w, "frequency": f} for i, (w, f) in enumerate(words)]
+    src = os.path.join(scratch_dir, "tallies")
+    for name, part in (("a", rows[:3]), ("b", rows[3:4]), ("c", rows[4:9]), ("d", rows[9:])):
+        write_part(src, f"{name}.parquet", part, schema)
+    out = changelog_stream(stream_of(spark, src, SCHEMAS["word_tallies"]), "word", "seq", "frequency",
+                           os.path.join(scratch_dir, "totals"), os.path.join(scratch_dir, "changes"),
+                           os.path.join(scratch_dir, "ckpt"))
+    got = sorted(tuple(r) for r in out.history().select("seq", "is_add", "word", "frequency").collect())
+    batch = spark.createDataFrame([(r["seq"], r["word"], r["frequency"]) for r in rows],
+                                  "seq long, word string, frequency long")
+    expected = sorted(tuple(r) for r in retract_changelog(batch, "word", "seq", "frequency").collect())
+    assert got == expected
+    assert (20, False, "Hello", 1) in got and (20, True, "Hello", 2) in got
