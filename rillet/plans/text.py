@@ -52,7 +52,18 @@ def word_count_files(spark: SparkSession, base_dir: str, output_dir: str | None
     out = output_dir or run_folder(spark, "word_count_files")
     write_text_files(counts.select(F.concat_ws("\t", "word", F.col("count").cast("string")).alias("line")),
                      "line", out)
-    return counts
+    return read_word_counts(spark, out)
+
+
+def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Read a word-count folder back: the count follows the last tab of each line.
+
+    Words come from lines, so they hold no line breaks, but they may hold tabs.
+    """
+    pattern = r"^(.*)\t([0-9]+)$"
+    back = spark.read.text(path)
+    return back.select(F.regexp_extract("value", pattern, 1).alias("word"),
+                       F.regexp_extract("value", pattern, 2).cast("long").alias("count"))
 
 
 def word_count_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -75,7 +86,10 @@ def word_count_whitespace(spark: SparkSession, base_dir: str, output_dir: str |
     out = output_dir or run_folder(spark, "word_count_whitespace")
     rendered = counts.select(F.format_string("(%s,%d)", "word", "count").alias("value"))
     write_rolling_text(rendered, out, prefix="wordcount-", suffix=".txt", max_records=max_records)
-    return counts
+    pattern = r"^\((.*),([0-9]+)\)$"
+    back = spark.read.text(out)
+    return back.select(F.regexp_extract("value", pattern, 1).alias("word"),
+                       F.regexp_extract("value", pattern, 2).cast("long").alias("count"))
 
 
 def word_count_blocklist(spark: SparkSession, base_dir: str, blocked: tuple[str, ...] = ("TMD",)) -> DataFrame:
