@@ -60,3 +60,15 @@ def test_custom_writer_one_file_per_task(spark, scratch_dir):
     assert len(files) == 3
     assert back.select("task").distinct().count() == 3
     assert back.filter(F.col("name").isNull()).count() == 0
+
+
+def test_values_and_sequences(spark):
+    from rillet.sources.values import from_values, sequence
+
+    seq = sequence(spark, 1, 100, num_partitions=4)
+    assert seq.count() == 100 and seq.agg(F.sum("value")).first()[0] == 5050
+    kept = sequence(spark, 0, 100).filter(F.col("value") > 10)
+    assert kept.count() == 90
+    rows = from_values(spark, [("beer", 3), ("diaper", None)], "product string, amount int")
+    assert rows.schema.simpleString() == "struct<product:string,amount:int>"
+    assert [tuple(r) for r in rows.collect()] == [("beer", 3), ("diaper", None)]
