@@ -17,7 +17,14 @@ from rillet.streaming.jobs import (
     resumable_user_totals,
     upsert_frequency_sums,
 )
+from rillet.functions.parsing import parse_id_count
+from rillet.streaming.jobs import dedupe_by_seq
 from rillet.streaming.runner import run_available
+from rillet.streaming.stateful import (
+    count_windows_with_state,
+    dedupe_sequence_with_state,
+    running_sum_with_state,
+)
 from rillet.streaming.windows import changelog_stream, window_aggregate_stream, with_event_time
 from rillet.tables import stream_table
 
@@ -82,6 +89,54 @@ def order_money_windows_stream(spark: SparkSession, base_dir: str, folder: str |
     return spark.read.parquet(f"{run}/data").select("user_id", "window_start", "window_end", "money")
 
 
+def _run_to_folder(spark: SparkSession, stream: DataFrame, job: str, folder: str | None) -> DataFrame:
+    run = folder or run_folder(spark, job)
+    run_available(stream, run)
+    return spark.read.parquet(f"{run}/data")
+
+
+def _sensor_readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines = stream_table(spark, base_dir, "sensor_lines", max_files_per_trigger=1)
+    parsed = lines.select("seq", parse_id_count("line").alias("p"))
+    return parsed.filter("p.valid").select("seq", F.col("p.sensor_id").alias("sensor_id"),
+                                           F.col("p.count").alias("count"))
+
+
+def sensor_count_sliding_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Sliding count windows (5 readings every 3) on the sensor stream, kept in keyed state."""
+    windows = count_windows_with_state(_sensor_readings_stream(spark, base_dir), "sensor_id", "seq", "count", 5, 3)
+    out = _run_to_folder(spark, windows, "sensor_count_sliding_stream", folder)
+    return out.select("seq", F.col("key").alias("sensor_id"), "readings", F.col("total").alias("total_count"))
+
+
+def sensor_count_tumbling_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Tumbling count windows of 5 readings on the sensor stream, kept in keyed state."""
+    windows = count_windows_with_state(_sensor_readings_stream(spark, base_dir), "sensor_id", "seq", "count", 5, 5)
+    out = _run_to_folder(spark, windows, "sensor_count_tumbling_stream", folder)
+    return out.select(F.col("key").alias("sensor_id"), (F.col("n") / 5).cast("long").alias("group_no"),
+                      F.col("seq").alias("last_seq"), F.col("total").alias("total_count"))
+
+
+def order_running_total_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Per-user running money total for every order, as a keyed stream sum emits it."""
+    orders = dedupe_by_seq(stream_table(spark, base_dir, "order_events", max_files_per_trigger=1))
+    sums = running_sum_with_state(orders.filter(F.col("user_id").isNotNull()), "user_id", "seq", "money")
+    out = _run_to_folder(spark, sums, "order_running_total_stream", folder)
+    return out.select("seq", F.col("key").cast("int").alias("user_id"), F.col("value").cast("int").alias("money"),
+                      F.col("total").alias("total_money"))
+
+
+def producer_retry_dedup_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Drop producer retries on the log stream, holding one sequence number per producer partition."""
+    records = stream_table(spark, base_dir, "topic_records", max_files_per_trigger=1)
+    kept = dedupe_sequence_with_state(records, ["topic", "partition", "producer_id"], "offset", "producer_seq")
+    out = _run_to_folder(spark, kept, "producer_retry_dedup_stream", folder)
+    parts = F.split("key", "/")
+    return out.select(parts[0].alias("topic"), parts[1].cast("int").alias("partition"),
+                      F.col("seq").alias("offset"), parts[2].cast("long").alias("producer_id"),
+                      F.col("value").alias("producer_seq"))
+
+
 # ------------------------------------------------------------- DuckDB SQL ---
 
 RESUMABLE_TOTALS_SQL = """

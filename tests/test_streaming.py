@@ -136,3 +136,38 @@ def test_changelog_stream_equals_batch_however_cut(spark, scratch_dir):
     expected = sorted(tuple(r) for r in retract_changelog(batch, "word", "seq", "frequency").collect())
     assert got == expected
     assert (20, False, "Hello", 1) in got and (20, True, "Hello", 2) in got
+
+
+def test_stateful_processors_carry_state_across_batches_and_restarts(spark, scratch_dir):
+    from rillet.operators.windows import count_window_sliding
+    from rillet.streaming.runner import run_available
+    from rillet.streaming.stateful import count_windows_with_state, running_sum_with_state
+
+    schema = pa.schema([("seq", pa.int64()), ("k", pa.string()), ("v", pa.int64())])
+    keys = ["9", "9", "1", "9", "9", "9", "1", "9", "2", "9", "9", "1", "9", "9", "9", "9", "1", "9"]
+    rows = [{"seq": i, "k": k, "v": (i * 5) % 7 - 1} for i, k in enumerate(keys)]
+    rows[3]["v"] = None
+    src = os.path.join(scratch_dir, "in")
+    spark_schema = "seq long, k string, v long"
+    out_w, out_s = os.path.join(scratch_dir, "w"), os.path.join(scratch_dir, "s")
+    legs = [rows[:5], rows[5:6], rows[6:13], rows[13:]]
+    for i, leg in enumerate(legs):
+        write_part(src, f"p{i}.parquet", leg, schema)
+        if i in (1, 3):   # stop and restart from the same checkpoints after these legs
+            windows = count_windows_with_state(
+                stream_of(spark, src, spark_schema).filter(F.col("v").isNotNull()), "k", "seq", "v", 5, 3)
+            run_available(windows, out_w)
+            run_available(running_sum_with_state(stream_of(spark, src, spark_schema), "k", "seq", "v"), out_s)
+    batch = spark.createDataFrame([(r["seq"], r["k"], r["v"]) for r in rows], spark_schema)
+    expected = sorted(tuple(r) for r in count_window_sliding(batch.filter(F.col("v").isNotNull()),
+                                                             "k", "seq", "v", 5, 3, num_chunks=3).collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out_w}/data")
+                 .select("seq", "key", "readings", "total").collect())
+    assert got == expected
+    totals, model = {}, []
+    for r in rows:
+        if r["v"] is not None:
+            totals[r["k"]] = totals.get(r["k"], 0) + r["v"]
+        model.append((r["seq"], r["k"], totals.get(r["k"])))
+    got_sums = sorted(tuple(r) for r in spark.read.parquet(f"{out_s}/data").select("seq", "key", "total").collect())
+    assert got_sums == sorted(model)
