@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.session import run_folder
+from rillet.sinks.tables import KeyedTable
 from rillet.streaming.jobs import (
     checkpointed_word_count,
     first_arrivals_table,
@@ -19,13 +20,18 @@ from rillet.streaming.jobs import (
 )
 from rillet.functions.parsing import parse_id_count
 from rillet.streaming.jobs import dedupe_by_seq
-from rillet.streaming.runner import run_available
+from rillet.streaming.runner import run_available, run_batches
 from rillet.streaming.stateful import (
     count_windows_with_state,
     dedupe_sequence_with_state,
     running_sum_with_state,
 )
-from rillet.streaming.windows import changelog_stream, window_aggregate_stream, with_event_time
+from rillet.streaming.windows import (
+    allowed_lateness_stream,
+    changelog_stream,
+    window_aggregate_stream,
+    with_event_time,
+)
 from rillet.tables import stream_table
 
 
@@ -89,6 +95,54 @@ def order_money_windows_stream(spark: SparkSession, base_dir: str, folder: str |
     return spark.read.parquet(f"{run}/data").select("user_id", "window_start", "window_end", "money")
 
 
+def order_window_stats_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Continuous SQL on a live order stream: count, max and min money per user and 5 s window.
+
+    The stream is registered as the view ``order_events_stream`` with the
+    event-time column ``rowtime`` and a 5 s watermark; the SQL result is
+    written in append mode, so it is insert-only: each window once, when the
+    watermark passes it.
+    """
+    run = folder or run_folder(spark, "order_window_stats_stream")
+    orders = (stream_table(spark, base_dir, "order_events", max_files_per_trigger=1)
+              .filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()))
+    timed = with_event_time(orders, "event_time", "rowtime").withWatermark("rowtime", "5 seconds")
+    timed.dropDuplicatesWithinWatermark(["seq"]).createOrReplaceTempView("order_events_stream")
+    stats = spark.sql(ORDER_WINDOW_STATS_STREAM_SPARK_SQL)
+    run_available(stats, run)
+    return spark.read.parquet(f"{run}/data")
+
+
+ORDER_WINDOW_STATS_STREAM_SPARK_SQL = """
+SELECT user_id, window.start AS window_start, window.end AS window_end,
+       count(*) AS order_count, max(money) AS max_money, min(money) AS min_money
+FROM order_events_stream
+GROUP BY user_id, window(rowtime, '5 seconds')
+"""
+
+
+def order_windows_allowed_lateness_stream(spark: SparkSession, base_dir: str,
+                                          folder: str | None = None) -> DataFrame:
+    """Money per user and 5 s window on a live stream, 3 s delay plus 3 s allowed lateness.
+
+    Update mode re-emits a window's corrected total whenever late records
+    change it; every emission is kept with the micro-batch that produced it.
+    """
+    run = folder or run_folder(spark, "order_windows_allowed_lateness_stream")
+    orders = (stream_table(spark, base_dir, "order_events", max_files_per_trigger=1)
+              .filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()))
+    timed = with_event_time(orders, "event_time")
+    sums = allowed_lateness_stream(timed, ["user_id"], "event_ts", "5 seconds", 3, 3,
+                                   [F.sum("money").cast("long").alias("money")])
+    emissions = KeyedTable(spark, f"{run}/emissions", ["user_id", "window_start", "batch_id"])
+    run_batches(sums, emissions.write_batch, f"{run}/checkpoint", output_mode="update")
+    history = emissions.history()
+    if history is None:
+        return spark.createDataFrame([], "user_id int, window_start timestamp, window_end timestamp, "
+                                         "money long, batch_id long")
+    return history.select("user_id", "window_start", "window_end", "money", F.col("batch_id").cast("long"))
+
+
 def _run_to_folder(spark: SparkSession, stream: DataFrame, job: str, folder: str | None) -> DataFrame:
     run = folder or run_folder(spark, job)
     run_available(stream, run)

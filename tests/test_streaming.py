@@ -171,3 +171,18 @@ def test_stateful_processors_carry_state_across_batches_and_restarts(spark, scra
         model.append((r["seq"], r["k"], totals.get(r["k"])))
     got_sums = sorted(tuple(r) for r in spark.read.parquet(f"{out_s}/data").select("seq", "key", "total").collect())
     assert got_sums == sorted(model)
+
+
+def test_native_window_stream_is_insert_only_and_bounded_by_batch(spark, sf):
+    import duckdb
+
+    from rillet.plans.streams import order_window_stats_stream
+
+    got = order_window_stats_stream(spark, sf).collect()
+    keys = [(r.user_id, r.window_start) for r in got]
+    assert len(keys) == len(set(keys)) and keys
+    exact = {(u, w): n for u, w, n in duckdb.sql(
+        f"""SELECT user_id, make_timestamp(CAST(floor(event_time / 5000) AS BIGINT) * 5000000), count(DISTINCT seq)
+            FROM '{sf}/order_events.parquet' WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+            GROUP BY ALL""").fetchall()}
+    assert all(r.order_count <= exact[(r.user_id, r.window_start)] for r in got)
