@@ -15,11 +15,12 @@ from rillet.functions.time import signed_integer
 # hexadecimal digits, either case.
 UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
 
-# The common web access-log layout: client IPv4 address, two dashes, the time
+# The common web access-log layout: client IPv4 address (octets 0-255), two dashes, the time
 # in brackets as dd/Mon/yyyy:HH:mm:ss +hhmm, the quoted request (method, target,
 # protocol), the status as three digits and the bytes sent, then anything.
+IPV4_OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 ACCESS_LOG_PATTERN = (
-    r"^(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}) - - "
+    rf"^({IPV4_OCTET}\.{IPV4_OCTET}\.{IPV4_OCTET}\.{IPV4_OCTET}) - - "
     r"\[(\d{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] "
     r'"([^ "]+) ([^ "]+) ([^ "]+)" (\d{3}) (\d+)'
 )

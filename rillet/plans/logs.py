@@ -188,7 +188,8 @@ FROM u GROUP BY ALL
 ACCESS_PARSE_SQL = _DISTINCT + """
 , m AS (
   SELECT spool_file, line_no,
-         regexp_extract(body, '^([0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}) - - '
+         regexp_extract(body, '^((?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])[.](?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])'
+           || '[.](?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])[.](?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])) - - '
            || '\\[([0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\\] '
            || '"([^ "]+) ([^ "]+) ([^ "]+)" ([0-9]{3}) ([0-9]+)',
            ['ip', 't', 'mon', 'method', 'target', 'proto', 'status', 'bytes']) AS g

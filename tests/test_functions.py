@@ -103,3 +103,11 @@ def test_uuid_check(spark):
               "", None, "zecf2b9d-4119-4bdf-b498-b4819b3df7c8"]
     got = [r[0] for r in one_column(spark, values).select(is_uuid_text("v")).collect()]
     assert got == [True, True, False, False, False, False]
+
+
+def test_access_log_rejects_out_of_range_addresses(spark):
+    # Log lines are made up for the test.
+    tail = ' - - [02/Mar/2026:00:00:00 +0000] "GET / HTTP/1.1" 200 1'
+    lines = ["255.0.10.1" + tail, "256.0.0.1" + tail, "10.0.0.999" + tail, "1.2.3" + tail, "31/Feb"]
+    got = [r[0] for r in one_column(spark, lines).select(parse_access_log("v")["valid"]).collect()]
+    assert got == [True, False, False, False, False]
