@@ -37,9 +37,9 @@ def test_tokenize_whitespace_matches_python_split(spark):
 
 
 def test_word_count_of_the_demo_lines(spark):
-    lines = one_column(spark, ["it hadoop spark", "it hadoop flink", "hadoop", "spark"])
+    lines = one_column(spark, ["it hadoop spark", "it hadoop hive", "hadoop", "spark"])
     counts = dict(lines.select(F.explode(tokenize_space("v")).alias("w")).groupBy("w").count().collect())
-    assert counts == {"hadoop": 3, "it": 2, "spark": 2, "flink": 1}
+    assert counts == {"hadoop": 3, "it": 2, "spark": 2, "hive": 1}
 
 
 def test_parse_id_count(spark):
