@@ -37,13 +37,45 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: str) -
 
 
 def apply_in_order(df: DataFrame, keys: list[str], order_cols: list[str],
-                   fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+                   fn: Callable[[pd.DataFrame], pd.DataFrame | dict], schema: str) -> DataFrame:
     """Apply a whole-group user function per key, the group's records in arrival order.
 
-    A group is materialised in one Python worker, so keys should bound the
-    group size (for example a key and a time window).
+    ``fn`` returns a DataFrame of output rows, or a dict for a single row.
+
+    Rows are hash-partitioned by the keys and sorted within each partition, then
+    one Python task walks its partition group by group (a group that spans two
+    Arrow batches is carried over), so there is no round trip per group.  A
+    group is materialised in memory, so keys should bound the group size (for
+    example a key and a time window).
     """
-    def ordered(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(pdf.sort_values(order_cols, kind="stable").reset_index(drop=True))
+    out_cols = [f.name for f in T.DataType.fromDDL(schema).fields]
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order_cols)
+
+    def groups_of(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        rows = []
+        for _, group in pdf.groupby(keys, sort=False, dropna=False):
+            result = fn(group.reset_index(drop=True))
+            if isinstance(result, dict):   # a fold may return one row as a dict
+                rows.append(result)
+            else:
+                yield result
+        if rows:
+            yield pd.DataFrame(rows, columns=out_cols)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf[keys].iloc[-1]
+            tail = (pdf[keys] == last).all(axis=1) | (pdf[keys].isna() & last.isna()).all(axis=1)
+            carry = pdf[tail]
+            done = pdf[~tail]
+            if not done.empty:
+                yield pd.concat(list(groups_of(done)), ignore_index=True)[out_cols]
+        if carry is not None and not carry.empty:
+            yield pd.concat(list(groups_of(carry)), ignore_index=True)[out_cols]
 
-    return df.groupBy(*keys).applyInPandas(ordered, schema)
+    return ordered.mapInPandas(run, schema)

@@ -266,19 +266,20 @@ GROUP_FOLD_SCHEMA = ("user_id int, window_start timestamp, orders long, money lo
                      "first_seq long, last_seq long, largest_rise long")
 
 
-def _fold_window(pdf: pd.DataFrame) -> pd.DataFrame:
+def _fold_window(pdf: pd.DataFrame) -> dict:
     """User fold over one user's records of one window, in arrival order."""
-    money = pdf["money"].astype("float64")
-    rise = money.diff()
-    return pd.DataFrame({
-        "user_id": [int(pdf["user_id"].iloc[0])],
-        "window_start": [pd.Timestamp(int(pdf["window_start_ms"].iloc[0]), unit="ms", tz="UTC")],
-        "orders": [len(pdf)],
-        "money": [int(money.sum()) if money.notna().any() else None],
-        "first_seq": [int(pdf["seq"].iloc[0])],
-        "last_seq": [int(pdf["seq"].iloc[-1])],
-        "largest_rise": [int(rise.max()) if rise.notna().any() else None],
-    })
+    money = pdf["money"].to_numpy(dtype="float64", na_value=float("nan"))
+    known = money[~pd.isna(money)]
+    rises = [b - a for a, b in zip(money[:-1], money[1:]) if not (pd.isna(a) or pd.isna(b))]
+    return {
+        "user_id": int(pdf["user_id"].iat[0]),
+        "window_start": pd.Timestamp(int(pdf["window_start_ms"].iat[0]), unit="ms", tz="UTC"),
+        "orders": len(pdf),
+        "money": int(known.sum()) if len(known) else None,
+        "first_seq": int(pdf["seq"].iat[0]),
+        "last_seq": int(pdf["seq"].iat[-1]),
+        "largest_rise": int(max(rises)) if rises else None,
+    }
 
 
 def order_window_fold(spark: SparkSession, base_dir: str) -> DataFrame:
