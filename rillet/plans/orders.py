@@ -22,7 +22,7 @@ from rillet.functions.time import floor_millis, millis_to_time, utc_clock
 from rillet.operators.aggregates import keyed_totals
 from rillet.operators.lateness import ALLOWED, ON_TIME, TOO_LATE, lateness_classes
 from rillet.operators.ordered import Running, running_aggregates
-from rillet.operators.partitioning import partition_profile
+from rillet.operators.partitioning import gather, partition_profile
 from rillet.operators.routing import route_by_tag
 from rillet.operators.udfs import apply_in_order
 from rillet.session import run_folder, shuffle_partitions
@@ -252,14 +252,19 @@ def order_partition_skew_profile(spark: SparkSession, base_dir: str) -> DataFram
 def order_partition_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Redistribute orders so that each user's rows share one partition; report the placement.
 
-    The per-partition summary is small (partitions x users) and is gathered
-    into one partition, as a global distribution does.
+    Per partition: the users and rows it holds, and the largest number of
+    partitions any of its users was seen in (1 when equal keys sit together).
+    The report has one row per partition and is gathered into one partition.
     """
     n = shuffle_partitions(spark)
-    placed = orders(spark, base_dir).select("seq", "user_id").repartition(n, "user_id")
-    return (placed.groupBy(F.spark_partition_id().alias("partition"), "user_id")
-                  .agg(F.count(F.lit(1)).alias("rows"))
-                  .repartition(1))
+    placed = (orders(spark, base_dir).select("seq", "user_id").repartition(n, "user_id")
+              .withColumn("partition", F.spark_partition_id()))
+    per_user = placed.groupBy("user_id").agg(F.countDistinct("partition").alias("spread"),
+                                             F.min("partition").alias("partition"),
+                                             F.count(F.lit(1)).alias("rows"))
+    return gather(per_user.groupBy("partition").agg(F.count(F.lit(1)).alias("users"),
+                                                    F.sum("rows").alias("rows"),
+                                                    F.max("spread").alias("max_partitions_per_user")))
 
 
 GROUP_FOLD_SCHEMA = ("user_id int, window_start timestamp, orders long, money long, "

@@ -17,6 +17,9 @@ from rillet.functions.text import tokenize_space
 from rillet.sinks.tables import KeyedTable
 from rillet.streaming.runner import run_batches
 
+# Keyed output tables are compacted into a snapshot every this many batches.
+COMPACT_EVERY = 10
+
 # Exact copies of a record share its arrival time; deduplication state older
 # than this is dropped.
 DEDUP_HORIZON = "10 minutes"
@@ -33,7 +36,7 @@ def resumable_user_totals(stream: DataFrame, table_path: str, checkpoint: str,
     totals = (dedupe_by_seq(stream).filter(F.col("user_id").isNotNull())
               .groupBy("user_id")
               .agg(F.count(F.lit(1)).alias("orders"), F.sum("money").cast("long").alias("money")))
-    table = KeyedTable(stream.sparkSession, table_path, ["user_id"])
+    table = KeyedTable(stream.sparkSession, table_path, ["user_id"], COMPACT_EVERY)
     run_batches(totals, table.upsert, checkpoint, output_mode="update", timeout_s=timeout_s)
     return table
 
@@ -47,7 +50,7 @@ def checkpointed_word_count(lines: DataFrame, table_path: str, topic_path: str,
     """
     counts = (lines.select(F.explode(tokenize_space(value)).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    table = KeyedTable(lines.sparkSession, table_path, ["word"])
+    table = KeyedTable(lines.sparkSession, table_path, ["word"], COMPACT_EVERY)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rendered = batch.withColumn("message", F.concat(F.col("word"), F.lit(":::"), F.col("count").cast("string")))
@@ -64,7 +67,7 @@ def upsert_frequency_sums(tallies: DataFrame, table_path: str, checkpoint: str,
     """The continuous grouped frequency sum, merged into a table keyed by word."""
     sums = (tallies.groupBy("word")
             .agg(F.sum("frequency").cast("long").alias("frequency"), F.max("seq").alias("updated_seq")))
-    table = KeyedTable(tallies.sparkSession, table_path, ["word"])
+    table = KeyedTable(tallies.sparkSession, table_path, ["word"], COMPACT_EVERY)
     run_batches(sums, table.upsert, checkpoint, output_mode="update", timeout_s=timeout_s)
     return table
 
@@ -72,7 +75,7 @@ def upsert_frequency_sums(tallies: DataFrame, table_path: str, checkpoint: str,
 def first_arrivals_table(stream: DataFrame, table_path: str, checkpoint: str,
                          timeout_s: float | None = None) -> KeyedTable:
     """Keep the first arrival of each order id: insert only ids the table does not hold yet."""
-    table = KeyedTable(stream.sparkSession, table_path, ["order_id"])
+    table = KeyedTable(stream.sparkSession, table_path, ["order_id"], COMPACT_EVERY)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         first = F.min(F.struct("seq", "user_id", "money", "event_time")).alias("r")

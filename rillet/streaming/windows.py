@@ -56,7 +56,7 @@ def changelog_stream(stream: DataFrame, key: str, seq: str, value: str, table_pa
     from them by prepending one carry row per key, whose own changes are dropped.
     """
     spark = stream.sparkSession
-    totals = KeyedTable(spark, table_path, [key])
+    totals = KeyedTable(spark, table_path, [key], compact_every=10)
     changes_out = KeyedTable(spark, out_path, [seq, "is_add"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -90,3 +90,10 @@ def test_replicate_and_route(spark):
         raise AssertionError("types differ, the union must be refused")
     except TypeError:
         pass
+
+
+def test_grouping_report_keeps_each_user_in_one_partition(spark, sf):
+    report = orders.order_partition_by_user(spark, sf).collect()
+    assert report and all(r.max_partitions_per_user == 1 for r in report)
+    total = exact("SELECT count(*) FROM order_events", sf)[0][0]
+    assert sum(r.rows for r in report) == total

@@ -186,3 +186,21 @@ def test_native_window_stream_is_insert_only_and_bounded_by_batch(spark, sf):
             FROM '{sf}/order_events.parquet' WHERE user_id IS NOT NULL AND event_time IS NOT NULL
             GROUP BY ALL""").fetchall()}
     assert all(r.order_count <= exact[(r.user_id, r.window_start)] for r in got)
+
+
+def test_compacted_table_reads_the_same(spark, scratch_dir):
+    plain = KeyedTable(spark, os.path.join(scratch_dir, "plain"), ["k"])
+    compacted = KeyedTable(spark, os.path.join(scratch_dir, "compacted"), ["k"], compact_every=2)
+    for b in range(5):
+        batch = spark.createDataFrame([(f"k{(b + i) % 3}", b * 10 + i) for i in range(2)], "k string, v int")
+        plain.upsert(batch, b)
+        compacted.upsert(batch, b)
+    assert compacted._marks("_snapshots") == [1, 3]
+    assert sorted(tuple(r) for r in compacted.read().collect()) == sorted(tuple(r) for r in plain.read().collect())
+    assert sorted(tuple(r) for r in compacted.read(before=3).collect()) == \
+        sorted(tuple(r) for r in plain.read(before=3).collect())
+    firsts = KeyedTable(spark, os.path.join(scratch_dir, "firsts"), ["k"], compact_every=2)
+    batches = [[("k0", 0)], [("k1", 1), ("k0", 101)], [("k2", 2), ("k0", 102)], [("k1", 103), ("k0", 103)]]
+    for b, rows in enumerate(batches):   # one row per key within a batch, as callers guarantee
+        firsts.insert_new(spark.createDataFrame(rows, "k string, v int"), b)
+    assert sorted(tuple(r) for r in firsts.read().collect()) == [("k0", 0), ("k1", 1), ("k2", 2)]
