@@ -111,3 +111,26 @@ def test_access_log_rejects_out_of_range_addresses(spark):
     lines = ["255.0.10.1" + tail, "256.0.0.1" + tail, "10.0.0.999" + tail, "1.2.3" + tail, "31/Feb"]
     got = [r[0] for r in one_column(spark, lines).select(parse_access_log("v")["valid"]).collect()]
     assert got == [True, False, False, False, False]
+
+
+def java_space_split(s):
+    """Model of Java's String.split(" "): trailing empty pieces are removed."""
+    if s == "":
+        return [""]
+    parts = s.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_tokenize_space_matches_model(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(st.text(alphabet=[" ", "a", "b", "\t", "　", "é"], max_size=12), min_size=1, max_size=30))
+    def check(lines):
+        got = [r[0] for r in one_column(spark, lines).select(tokenize_space("v")).collect()]
+        assert got == [java_space_split(s) for s in lines]
+
+    check()

@@ -146,3 +146,28 @@ def test_many_chunks_split_quantile_ranges(spark):
         totals[k] = totals.get(k, 0) + v
         expected.append((seq, k, totals[k]))
     assert sorted(tuple(r) for r in got.select("seq", "k", "s").collect()) == expected
+
+
+def model_lateness(times, window, delay, lateness):
+    """Record-at-a-time watermark and class, as a bounded-disorder generator would assign them."""
+    out, high = [], None
+    for seq, t in enumerate(times):
+        wm = None if high is None else high - delay - 1
+        end = (t // window) * window + window
+        if wm is None or wm < end - 1:
+            cls = "on_time"
+        elif wm < end - 1 + lateness:
+            cls = "allowed"
+        else:
+            cls = "too_late"
+        out.append((seq, wm, cls))
+        high = t if high is None else max(high, t)
+    return out
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(times=st.lists(st.integers(0, 40_000), min_size=1, max_size=50), chunks=st.integers(1, 5))
+def test_lateness_classes_match_model(spark, times, chunks):
+    df = spark.createDataFrame([(i, 1, t) for i, t in enumerate(times)], "seq long, user_id int, t long")
+    got = lateness_classes(df, "t", 5000, 3000, 3000, num_chunks=chunks).select("seq", "watermark", "class")
+    assert sorted(tuple(r) for r in got.collect()) == model_lateness(times, 5000, 3000, 3000)
