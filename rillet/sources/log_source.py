@@ -9,8 +9,11 @@ query continues after the last committed batch.  Partitions that appear
 while the query runs are picked up at the next trigger and read from their
 start.  End offsets come from Parquet footer statistics, not from the data.
 
-Options: ``path``, ``topics`` (comma-separated; all topics when empty) and ``startingOffsets``
-(JSON ``{"topic": {"partition": last_processed_offset}}``).
+Options: ``path``, ``topics`` (comma-separated; all topics when empty),
+``startingOffsets`` (JSON ``{"topic": {"partition": last_processed_offset}}``)
+and ``maxOffsetsPerTask`` (default 1,000,000): a partition's offset range is
+split into tasks of at most that many offsets, so a hot partition is read by
+several tasks.
 """
 
 from __future__ import annotations
@@ -102,9 +105,16 @@ def _read_range(part: _Range):
             names=["topic", "partition", "offset", "timestamp", "key", "value"])
 
 
+def _split(tp: str, folder: str, after: int, upto: int, step: int) -> list[_Range]:
+    """Offset range ``(after, upto]`` cut into ranges of at most ``step`` offsets."""
+    cuts = list(range(after, upto, step)) + [upto]
+    return [_Range(tp, folder, a, b) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
+
+
 class _Options:
     def __init__(self, options: dict):
         opts = {k.lower(): v for k, v in options.items()}  # Spark passes option keys lower-cased
+        self.step = max(1, int(opts.get("maxoffsetspertask", "1000000")))
         self.path = opts["path"]
         self.topics = [t for t in opts.get("topics", "").split(",") if t]
         stored = json.loads(opts.get("startingoffsets", "{}") or "{}")
@@ -117,7 +127,8 @@ class _BatchReader(DataSourceReader):
 
     def partitions(self):
         dirs = _partition_dirs(self.opts.path, self.opts.topics)
-        return [_Range(tp, d, self.opts.start.get(tp, -1), _end_offset(d)) for tp, d in sorted(dirs.items())]
+        return [r for tp, d in sorted(dirs.items())
+                for r in _split(tp, d, self.opts.start.get(tp, -1), _end_offset(d), self.opts.step)]
 
     def read(self, partition):
         return _read_range(partition)
@@ -136,8 +147,8 @@ class _StreamReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict):
         dirs = _partition_dirs(self.opts.path, self.opts.topics)
-        return [_Range(tp, dirs[tp], int(start.get(tp, -1)), int(upto))
-                for tp, upto in sorted(end.items()) if tp in dirs and int(upto) > int(start.get(tp, -1))]
+        return [r for tp, upto in sorted(end.items()) if tp in dirs
+                for r in _split(tp, dirs[tp], int(start.get(tp, -1)), int(upto), self.opts.step)]
 
     def read(self, partition):
         return _read_range(partition)

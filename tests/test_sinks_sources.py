@@ -72,3 +72,28 @@ def test_values_and_sequences(spark):
     rows = from_values(spark, [("beer", 3), ("diaper", None)], "product string, amount int")
     assert rows.schema.simpleString() == "struct<product:string,amount:int>"
     assert [tuple(r) for r in rows.collect()] == [("beer", 3), ("diaper", None)]
+
+
+def test_partitioned_log_source_resumes_and_splits_ranges(spark, scratch_dir):
+    import datetime as dt
+
+    from rillet.sources.log_source import PartitionedLogSource, read_log_stream
+    from rillet.streaming.runner import run_available
+
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [("t", p, o, base + dt.timedelta(seconds=o), None, f"v{p}-{o}") for p in (0, 1) for o in range(0, 40, 3)]
+    log = os.path.join(scratch_dir, "log")
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, "
+                                          "key string, value string")
+    records.filter("offset < 20").write.partitionBy("topic", "partition").parquet(log)
+    stored = spark.createDataFrame([("t", 0, 6)], "topic string, partition int, offset long")
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    run_available(read_log_stream(spark, log, ["t"], stored), out, checkpoint=ckpt)
+    records.filter("offset >= 20").write.mode("append").partitionBy("topic", "partition").parquet(log)
+    run_available(read_log_stream(spark, log, ["t"], stored), out, checkpoint=ckpt)
+    got = sorted((r.partition, r.offset) for r in spark.read.parquet(f"{out}/data").collect())
+    assert got == sorted((p, o) for _, p, o, *_ in rows if not (p == 0 and o <= 6))
+    spark.dataSource.register(PartitionedLogSource)
+    split = (spark.read.format("rillet_log").option("path", log).option("topics", "t")
+             .option("maxOffsetsPerTask", "10").load())
+    assert split.count() == len(rows) and split.select(F.spark_partition_id()).distinct().count() >= 8
