@@ -147,7 +147,18 @@ class SequenceDedupProcessor(StatefulProcessor):
         pass
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark) -> None:
+    """Keyed state processors need the RocksDB state store; select it for new queries of this session."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, "") != ROCKSDB_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def _apply(stream: DataFrame, key, seq: str, value: str, processor: StatefulProcessor, schema: str) -> DataFrame:
+    use_rocksdb_state(stream.sparkSession)
     rows = stream.select(stream[seq].alias("seq"), key.cast("string").alias("key"), stream[value].alias("value"))
     return rows.groupBy("key").transformWithStateInPandas(processor, schema, "append", "None")
 
