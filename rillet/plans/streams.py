@@ -29,6 +29,8 @@ from rillet.streaming.stateful import (
 from rillet.streaming.windows import (
     allowed_lateness_stream,
     changelog_stream,
+    processing_time_windows,
+    session_stream,
     window_aggregate_stream,
     with_event_time,
 )
@@ -151,8 +153,8 @@ def _run_to_folder(spark: SparkSession, stream: DataFrame, job: str, folder: str
 
 def _sensor_readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = stream_table(spark, base_dir, "sensor_lines", max_files_per_trigger=1)
-    parsed = lines.select("seq", parse_id_count("line").alias("p"))
-    return parsed.filter("p.valid").select("seq", F.col("p.sensor_id").alias("sensor_id"),
+    parsed = lines.select("seq", "arrival_time", parse_id_count("line").alias("p"))
+    return parsed.filter("p.valid").select("seq", "arrival_time", F.col("p.sensor_id").alias("sensor_id"),
                                            F.col("p.count").alias("count"))
 
 
@@ -171,6 +173,34 @@ def sensor_count_tumbling_stream(spark: SparkSession, base_dir: str, folder: str
                       F.col("seq").alias("last_seq"), F.col("total").alias("total_count"))
 
 
+def sensor_sessions_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Sessions of sensor readings on a live stream (10 s gap, arrival time, 10 s watermark), append mode."""
+    readings = _sensor_readings_stream(spark, base_dir)
+    sessions = session_stream(readings, ["sensor_id"], "arrival_time", "10 seconds", "10 seconds",
+                              [F.count(F.lit(1)).alias("readings"), F.sum("count").cast("long").alias("total_count")])
+    return _run_to_folder(spark, sessions, "sensor_sessions_stream", folder)
+
+
+def sensor_tumbling_ingest_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Sum of counts per sensor in 5 s tumbling windows of the clock at ingest, on a live stream.
+
+    Update mode emits each window's running sum at every trigger; the sums are
+    merged into a table keyed by sensor and window.  The ingest-time watermark
+    drops a window's state once the clock has passed it.
+    """
+    run = folder or run_folder(spark, "sensor_tumbling_ingest_stream")
+    readings = _sensor_readings_stream(spark, base_dir)
+    windows = processing_time_windows(readings, ["sensor_id"], "5 seconds",
+                                      [F.sum("count").cast("long").alias("total_count")])
+    table = KeyedTable(spark, f"{run}/table", ["sensor_id", "window_start"], compact_every=10)
+    run_batches(windows, table.upsert, f"{run}/checkpoint", output_mode="update")
+    out = table.read()
+    if out is None:
+        return spark.createDataFrame([], "sensor_id string, window_start timestamp, window_end timestamp, "
+                                         "total_count long")
+    return out.select("sensor_id", "window_start", "window_end", "total_count")
+
+
 def order_running_total_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Per-user running money total for every order, as a keyed stream sum emits it."""
     orders = dedupe_by_seq(stream_table(spark, base_dir, "order_events", max_files_per_trigger=1))

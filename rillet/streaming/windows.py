@@ -40,6 +40,25 @@ def window_aggregate_stream(stream: DataFrame, keys: list[str], ts: str, size: s
     return out.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *values)
 
 
+def session_stream(stream: DataFrame, keys: list[str], ts: str, gap: str, delay: str, aggs: list) -> DataFrame:
+    """Per key, sessions that end after more than ``gap`` of silence, on a watermarked stream.
+
+    A session is emitted (append mode) once the watermark passes its end.
+    """
+    out = (stream.withWatermark(ts, delay)
+                 .groupBy(*keys, F.session_window(ts, gap).alias("s"))
+                 .agg(*aggs))
+    values = [c for c in out.columns if c not in keys and c != "s"]
+    return out.select(*keys, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), *values)
+
+
+def processing_time_windows(stream: DataFrame, keys: list[str], size: str, aggs: list,
+                            stamp: str = "processing_time") -> DataFrame:
+    """Per key, tumbling windows of the clock at ingest (stamped per micro-batch)."""
+    stamped = stream.withColumn(stamp, F.current_timestamp())
+    return window_aggregate_stream(stamped, keys, stamp, size, "0 seconds", aggs)
+
+
 def allowed_lateness_stream(stream: DataFrame, keys: list[str], ts: str, size: str, delay_s: int,
                             lateness_s: int, aggs: list) -> DataFrame:
     """Windows kept open ``lateness_s`` longer than the watermark delay; update mode

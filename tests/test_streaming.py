@@ -204,3 +204,19 @@ def test_compacted_table_reads_the_same(spark, scratch_dir):
     for b, rows in enumerate(batches):   # one row per key within a batch, as callers guarantee
         firsts.insert_new(spark.createDataFrame(rows, "k string, v int"), b)
     assert sorted(tuple(r) for r in firsts.read().collect()) == [("k0", 0), ("k1", 1), ("k2", 2)]
+
+
+def test_ingest_time_windows_keep_every_reading(spark, sf):
+    import duckdb
+
+    from rillet.plans.streams import sensor_sessions_stream, sensor_tumbling_ingest_stream
+
+    total = duckdb.sql(f"""SELECT sum(TRY_CAST(trim(split_part(line, ',', 2), ' ') AS INTEGER))
+                           FROM '{sf}/sensor_lines.parquet'
+                           WHERE len(string_split(line, ',')) >= 2
+                             AND regexp_full_match(trim(split_part(line, ',', 2), ' '), '[+-]?[0-9]+')""").fetchall()[0][0]
+    windows = sensor_tumbling_ingest_stream(spark, sf).collect()
+    assert windows and sum(r.total_count for r in windows) == total
+    sessions = sensor_sessions_stream(spark, sf).collect()
+    assert sessions and all(r.session_end > r.session_start for r in sessions)
+    assert sum(r.total_count for r in sessions) <= total
