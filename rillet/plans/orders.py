@@ -161,7 +161,11 @@ def order_user_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_keyed_list(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each user's order ids in arrival order, as keyed list state accumulates them."""
+    """Each user's order ids in arrival order, as keyed list state accumulates them.
+
+    Lists are built map-side and merged after the shuffle; the result row of a
+    user holds the user's whole list, so it is as large as that history.
+    """
     base = distinct_orders(spark, base_dir).filter(F.col("user_id").isNotNull())
     items = F.array_sort(F.collect_list(F.struct("seq", "order_id")))
     return base.groupBy("user_id").agg(F.transform(items, lambda x: x["order_id"]).alias("order_ids"))

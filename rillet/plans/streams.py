@@ -1,8 +1,11 @@
-"""Restartable streaming jobs over the input tables, read as file streams.
+"""Streaming jobs over the input tables, read as file streams.
 
 Each run gets a fresh folder under the checkpoint root holding the stream
-checkpoint and the keyed output table; the returned DataFrame reads the table.
-Running a job function again with the same folders resumes it.
+checkpoint and the output (a keyed table or a file sink); the returned
+DataFrame reads that output.  Running a job function again with the same
+folder resumes it from its checkpoint.  The jobs cover restartable totals and
+upserts, keyed stateful processors, native watermark windows and sessions,
+and a stream changelog.
 """
 
 from __future__ import annotations
@@ -10,16 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions.parsing import parse_id_count
 from rillet.session import run_folder
 from rillet.sinks.tables import KeyedTable
 from rillet.streaming.jobs import (
     checkpointed_word_count,
+    dedupe_by_seq,
     first_arrivals_table,
     resumable_user_totals,
     upsert_frequency_sums,
 )
-from rillet.functions.parsing import parse_id_count
-from rillet.streaming.jobs import dedupe_by_seq
 from rillet.streaming.runner import run_available, run_batches
 from rillet.streaming.stateful import (
     count_windows_with_state,
