@@ -25,9 +25,17 @@ COMPACT_EVERY = 10
 DEDUP_HORIZON = "10 minutes"
 
 
-def dedupe_by_seq(stream: DataFrame, seq: str = "seq", arrival: str = "ingest_time") -> DataFrame:
-    """Drop replayed deliveries (same ``seq``) with state bounded by the arrival-time watermark."""
-    return stream.withWatermark(arrival, DEDUP_HORIZON).dropDuplicates([seq, arrival])
+def dedupe_by_seq(stream: DataFrame, seq: str = "seq", arrival: str = "ingest_time",
+                  horizon: str = DEDUP_HORIZON) -> DataFrame:
+    """Drop replayed deliveries (same ``seq``) with state bounded by the arrival-time watermark.
+
+    A replay carries its original's arrival time, and the stream delivers
+    records in arrival order, so copies meet within ``horizon``.  A record that
+    arrives more than ``horizon`` behind the newest one is behind the watermark
+    and is dropped by Spark, so ``horizon`` must exceed the disorder of the
+    input files.
+    """
+    return stream.withWatermark(arrival, horizon).dropDuplicates([seq, arrival])
 
 
 def resumable_user_totals(stream: DataFrame, table_path: str, checkpoint: str,

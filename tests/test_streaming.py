@@ -152,12 +152,12 @@ def test_stateful_processors_carry_state_across_batches_and_restarts(spark, scra
     out_w, out_s = os.path.join(scratch_dir, "w"), os.path.join(scratch_dir, "s")
     legs = [rows[:5], rows[5:6], rows[6:13], rows[13:]]
     for i, leg in enumerate(legs):
+        # One new file per run, so files arrive in order; every run restarts from the checkpoints.
         write_part(src, f"p{i}.parquet", leg, schema)
-        if i in (1, 3):   # stop and restart from the same checkpoints after these legs
-            windows = count_windows_with_state(
-                stream_of(spark, src, spark_schema).filter(F.col("v").isNotNull()), "k", "seq", "v", 5, 3)
-            run_available(windows, out_w)
-            run_available(running_sum_with_state(stream_of(spark, src, spark_schema), "k", "seq", "v"), out_s)
+        windows = count_windows_with_state(
+            stream_of(spark, src, spark_schema).filter(F.col("v").isNotNull()), "k", "seq", "v", 5, 3)
+        run_available(windows, out_w)
+        run_available(running_sum_with_state(stream_of(spark, src, spark_schema), "k", "seq", "v"), out_s)
     batch = spark.createDataFrame([(r["seq"], r["k"], r["v"]) for r in rows], spark_schema)
     expected = sorted(tuple(r) for r in count_window_sliding(batch.filter(F.col("v").isNotNull()),
                                                              "k", "seq", "v", 5, 3, num_chunks=3).collect())
