@@ -53,7 +53,7 @@ def city_running_max_stateful(spark: SparkSession, base_dir: str, folder: str |
     and survives restarts from the same checkpoint.
     """
     run = folder or run_folder(spark, "custom_stateful_function")
-    stream = stream_table(spark, base_dir, "city_values", max_files_per_trigger=1)
+    stream = stream_table(spark, base_dir, "city_values", max_files_per_trigger=1000)
     out = running_max_with_state(stream, "city", "seq", "value").withColumnRenamed("key", "city")
     run_available(out, run)
     return spark.read.parquet(f"{run}/data").select("seq", "city", "value", "max_value", "records")

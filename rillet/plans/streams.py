@@ -39,11 +39,14 @@ from rillet.streaming.windows import (
 )
 from rillet.tables import stream_table
 
+# Input files taken per micro-batch: bounds a batch's size while keeping batches few.
+FILES_PER_TRIGGER = 1000
+
 
 def order_totals_resumable(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Per-user order count and money total from a restartable stream of orders."""
     run = folder or run_folder(spark, "order_totals_resumable")
-    stream = stream_table(spark, base_dir, "order_events", max_files_per_trigger=1)
+    stream = stream_table(spark, base_dir, "order_events", max_files_per_trigger=FILES_PER_TRIGGER)
     table = resumable_user_totals(stream, f"{run}/table", f"{run}/checkpoint")
     return table.read().select("user_id", "orders", "money")
 
@@ -51,7 +54,7 @@ def order_totals_resumable(spark: SparkSession, base_dir: str, folder: str | Non
 def word_count_checkpointed(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Restartable streaming word count; every updated total is published as ``word:::count``."""
     run = folder or run_folder(spark, "word_count_checkpointed")
-    lines = stream_table(spark, base_dir, "text_lines", max_files_per_trigger=1)
+    lines = stream_table(spark, base_dir, "text_lines", max_files_per_trigger=FILES_PER_TRIGGER)
     table = checkpointed_word_count(lines, f"{run}/table", f"{run}/topic", f"{run}/checkpoint")
     return table.read().select("word", "count", "message")
 
@@ -59,7 +62,7 @@ def word_count_checkpointed(spark: SparkSession, base_dir: str, folder: str | No
 def word_frequency_upsert_table(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """The continuous grouped frequency sum materialised as a table keyed by word."""
     run = folder or run_folder(spark, "word_frequency_upsert_table")
-    tallies = stream_table(spark, base_dir, "word_tallies", max_files_per_trigger=1)
+    tallies = stream_table(spark, base_dir, "word_tallies", max_files_per_trigger=FILES_PER_TRIGGER)
     table = upsert_frequency_sums(tallies, f"{run}/table", f"{run}/checkpoint")
     return table.read().select("word", "frequency", "updated_seq")
 
@@ -67,7 +70,7 @@ def word_frequency_upsert_table(spark: SparkSession, base_dir: str, folder: str
 def order_first_arrivals(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """First arrival per order id, merged into a table keyed by order id one micro-batch at a time."""
     run = folder or run_folder(spark, "order_dedup_first_arrival")
-    stream = stream_table(spark, base_dir, "order_events", max_files_per_trigger=1)
+    stream = stream_table(spark, base_dir, "order_events", max_files_per_trigger=FILES_PER_TRIGGER)
     table = first_arrivals_table(stream, f"{run}/table", f"{run}/checkpoint")
     return table.read().select("order_id", "seq", "user_id", "money", "event_time")
 
@@ -75,7 +78,7 @@ def order_first_arrivals(spark: SparkSession, base_dir: str, folder: str | None
 def word_frequency_changelog_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """The retract changelog of word frequency sums, computed on a stream one micro-batch at a time."""
     run = folder or run_folder(spark, "word_frequency_changelog_stream")
-    tallies = stream_table(spark, base_dir, "word_tallies", max_files_per_trigger=1)
+    tallies = stream_table(spark, base_dir, "word_tallies", max_files_per_trigger=FILES_PER_TRIGGER)
     changes = changelog_stream(tallies, "word", "seq", "frequency", f"{run}/totals", f"{run}/changes",
                                f"{run}/checkpoint")
     return changes.history().select("seq", "is_add", "word", "frequency")
@@ -90,7 +93,7 @@ def order_money_windows_stream(spark: SparkSession, base_dir: str, folder: str |
     emitted, which is the native behaviour of an append-mode stream.
     """
     run = folder or run_folder(spark, "order_money_windows_stream")
-    orders = (stream_table(spark, base_dir, "order_events", max_files_per_trigger=1)
+    orders = (stream_table(spark, base_dir, "order_events", max_files_per_trigger=FILES_PER_TRIGGER)
               .filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()))
     timed = with_event_time(orders, "event_time").withWatermark("event_ts", "3 seconds")
     deduped = timed.dropDuplicatesWithinWatermark(["seq"])
@@ -109,7 +112,7 @@ def order_window_stats_stream(spark: SparkSession, base_dir: str, folder: str |
     watermark passes it.
     """
     run = folder or run_folder(spark, "order_window_stats_stream")
-    orders = (stream_table(spark, base_dir, "order_events", max_files_per_trigger=1)
+    orders = (stream_table(spark, base_dir, "order_events", max_files_per_trigger=FILES_PER_TRIGGER)
               .filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()))
     timed = with_event_time(orders, "event_time", "rowtime").withWatermark("rowtime", "5 seconds")
     timed.dropDuplicatesWithinWatermark(["seq"]).createOrReplaceTempView("order_events_stream")
@@ -134,7 +137,7 @@ def order_windows_allowed_lateness_stream(spark: SparkSession, base_dir: str,
     change it; every emission is kept with the micro-batch that produced it.
     """
     run = folder or run_folder(spark, "order_windows_allowed_lateness_stream")
-    orders = (stream_table(spark, base_dir, "order_events", max_files_per_trigger=1)
+    orders = (stream_table(spark, base_dir, "order_events", max_files_per_trigger=FILES_PER_TRIGGER)
               .filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()))
     timed = with_event_time(orders, "event_time")
     sums = allowed_lateness_stream(timed, ["user_id"], "event_ts", "5 seconds", 3, 3,
@@ -155,7 +158,7 @@ def _run_to_folder(spark: SparkSession, stream: DataFrame, job: str, folder: str
 
 
 def _sensor_readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = stream_table(spark, base_dir, "sensor_lines", max_files_per_trigger=1)
+    lines = stream_table(spark, base_dir, "sensor_lines", max_files_per_trigger=FILES_PER_TRIGGER)
     parsed = lines.select("seq", "arrival_time", parse_id_count("line").alias("p"))
     return parsed.filter("p.valid").select("seq", "arrival_time", F.col("p.sensor_id").alias("sensor_id"),
                                            F.col("p.count").alias("count"))
@@ -206,7 +209,8 @@ def sensor_tumbling_ingest_stream(spark: SparkSession, base_dir: str, folder: st
 
 def order_running_total_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Per-user running money total for every order, as a keyed stream sum emits it."""
-    orders = dedupe_by_seq(stream_table(spark, base_dir, "order_events", max_files_per_trigger=1))
+    orders = dedupe_by_seq(stream_table(spark, base_dir, "order_events",
+                                        max_files_per_trigger=FILES_PER_TRIGGER))
     sums = running_sum_with_state(orders.filter(F.col("user_id").isNotNull()), "user_id", "seq", "money")
     out = _run_to_folder(spark, sums, "order_running_total_stream", folder)
     return out.select("seq", F.col("key").cast("int").alias("user_id"), F.col("value").cast("int").alias("money"),
@@ -215,7 +219,7 @@ def order_running_total_stream(spark: SparkSession, base_dir: str, folder: str |
 
 def producer_retry_dedup_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Drop producer retries on the log stream, holding one sequence number per producer partition."""
-    records = stream_table(spark, base_dir, "topic_records", max_files_per_trigger=1)
+    records = stream_table(spark, base_dir, "topic_records", max_files_per_trigger=FILES_PER_TRIGGER)
     kept = dedupe_sequence_with_state(records, ["topic", "partition", "producer_id"], "offset", "producer_seq")
     out = _run_to_folder(spark, kept, "producer_retry_dedup_stream", folder)
     parts = F.split("key", "/")

@@ -90,11 +90,27 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def _is_folder(path: str) -> bool:
+    from pyarrow import fs
+
+    if "://" in path:
+        files, local = fs.FileSystem.from_uri(path)
+    else:
+        files, local = fs.LocalFileSystem(), path[len("file:"):] if path.startswith("file:") else path
+    return files.get_file_info(local).type == fs.FileType.Directory
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one input table as a file stream: each new Parquet file is new input."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Read one input table as a file stream: each new Parquet file is new input.
+
+    A table stored as a folder of part files is streamed from that folder; a
+    table stored as one file is picked out of ``base_dir`` by its name.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    path = table_path(base_dir, name)
+    if _is_folder(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)

@@ -220,3 +220,21 @@ def test_ingest_time_windows_keep_every_reading(spark, sf):
     sessions = sensor_sessions_stream(spark, sf).collect()
     assert sessions and all(r.session_end > r.session_start for r in sessions)
     assert sum(r.total_count for r in sessions) <= total
+
+
+def test_stream_table_reads_file_and_folder_layouts(spark, scratch_dir):
+    from rillet.streaming.runner import run_available
+    from rillet.tables import stream_table
+
+    rows = [{"seq": i, "word": f"w{i % 3}", "frequency": i} for i in range(9)]
+    schema = pa.schema([("seq", pa.int64()), ("word", pa.string()), ("frequency", pa.int64())])
+    single = os.path.join(scratch_dir, "single")
+    write_part(single, "word_tallies.parquet", rows, schema)
+    write_part(single, "other.parquet", rows[:2], schema)   # another table beside it is not read
+    folder = os.path.join(scratch_dir, "folder")
+    for i in range(3):
+        write_part(os.path.join(folder, "word_tallies.parquet"), f"part-{i}.parquet", rows[i * 3:(i + 1) * 3], schema)
+    for base in (single, folder):
+        out = os.path.join(scratch_dir, "out-" + os.path.basename(base))
+        run_available(stream_table(spark, base, "word_tallies", max_files_per_trigger=1), out)
+        assert sorted(r.seq for r in spark.read.parquet(f"{out}/data").collect()) == list(range(9))
