@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.ordered import CHUNK, Running, running_aggregates, with_chunks
+from rillet.session import checkpoint_root
 
 
 def stamp_processing_time(df: DataFrame, column: str = "processing_time",
@@ -48,14 +49,19 @@ def keyed_sessions(df: DataFrame, key: str, time: str, gap_seconds: int, value:
     ``total_count``.
 
     Plan: cut time into row-balanced chunks; build sessions inside each
-    ``(key, chunk)`` with ``session_window``; then stitch sessions that continue
-    across a chunk boundary using a table with one row per key and chunk.
+    ``(key, chunk)`` with ``session_window`` (one shuffle of the records; the
+    sessions are checkpointed); then stitch sessions that continue across a
+    chunk boundary using a table with one row per key and chunk.
     """
     gap_us = gap_seconds * 1_000_000
     chunked = with_chunks(df, F.unix_micros(F.col(time)), num_chunks)
     partial = (chunked.groupBy(key, CHUNK, F.session_window(time, f"{gap_seconds} seconds"))
                       .agg(F.min(time).alias("start"), F.max(time).alias("last"),
                            F.count(F.lit(1)).alias("readings"), F.sum(value).alias("total")))
+    # The per-chunk sessions feed two branches; materialise them once in the shared
+    # checkpoint folder instead of shuffling the records twice.
+    checkpoint_root(df.sparkSession)
+    partial = partial.checkpoint(eager=True)
     bounds = (partial.groupBy(key, CHUNK)
                      .agg(F.min("start").alias("first_start"), F.max("last").alias("last_last"),
                           F.max("start").alias("last_start"), F.count(F.lit(1)).alias("sessions")))
