@@ -126,10 +126,11 @@ def test_changelog_stream_equals_batch_however_cut(spark, scratch_dir):
     rows = [{"seq": i * 10, "word": w, "frequency": f} for i, (w, f) in enumerate(words)]
     src = os.path.join(scratch_dir, "tallies")
     for name, part in (("a", rows[:3]), ("b", rows[3:4]), ("c", rows[4:9]), ("d", rows[9:])):
+        # One new file per run, so files arrive in order; every run restarts from the checkpoint.
         write_part(src, f"{name}.parquet", part, schema)
-    out = changelog_stream(stream_of(spark, src, SCHEMAS["word_tallies"]), "word", "seq", "frequency",
-                           os.path.join(scratch_dir, "totals"), os.path.join(scratch_dir, "changes"),
-                           os.path.join(scratch_dir, "ckpt"))
+        out = changelog_stream(stream_of(spark, src, SCHEMAS["word_tallies"]), "word", "seq", "frequency",
+                               os.path.join(scratch_dir, "totals"), os.path.join(scratch_dir, "changes"),
+                               os.path.join(scratch_dir, "ckpt"))
     got = sorted(tuple(r) for r in out.history().select("seq", "is_add", "word", "frequency").collect())
     batch = spark.createDataFrame([(r["seq"], r["word"], r["frequency"]) for r in rows],
                                   "seq long, word string, frequency long")
