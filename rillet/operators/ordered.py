@@ -105,7 +105,9 @@ def chunk_of(value: Column, plan: ChunkPlan) -> Column:
             start, width = ranges[lo]
             if plan.parts == 1:
                 return F.lit(lo)
-            inner = F.floor((value - F.lit(start)) * F.lit(plan.parts) / F.lit(width)).cast("int")
+            # In double precision: the product of an offset and the part count can pass 2**63.
+            share = (value - F.lit(start)).cast("double") / F.lit(float(width))
+            inner = F.floor(share * F.lit(float(plan.parts))).cast("int")
             return F.lit(lo * plan.parts) + F.least(F.greatest(inner, F.lit(0)), F.lit(plan.parts - 1))
         mid = (lo + hi + 1) // 2
         return F.when(value < F.lit(ranges[mid][0]), build(lo, mid - 1)).otherwise(build(mid, hi))
