@@ -1,5 +1,7 @@
 """Ordered operators against record-at-a-time models, on rows built here (hot key included)."""
 
+import collections
+
 import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -171,3 +173,29 @@ def test_lateness_classes_match_model(spark, times, chunks):
     df = spark.createDataFrame([(i, 1, t) for i, t in enumerate(times)], "seq long, user_id int, t long")
     got = lateness_classes(df, "t", 5000, 3000, 3000, num_chunks=chunks).select("seq", "watermark", "class")
     assert sorted(tuple(r) for r in got.collect()) == model_lateness(times, 5000, 3000, 3000)
+
+
+def model_count_windows(rows, size, slide):
+    out, seen = [], {}
+    for seq, (key, value) in enumerate(rows):
+        vals = seen.setdefault(key, [])
+        vals.append(value)
+        if len(vals) % slide == 0:
+            last = vals[-size:]
+            out.append((seq, key, len(last), sum(last)))
+    return sorted(out)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "a", "b"]), st.integers(0, 20)), min_size=1, max_size=60),
+       chunks=st.integers(1, 5))
+def test_count_windows_match_model(spark, rows, chunks):
+    df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(rows)], "seq long, k string, c long")
+    sliding = count_window_sliding(df, "k", "seq", "c", 5, 3, num_chunks=chunks).collect()
+    assert sorted(tuple(r) for r in sliding) == model_count_windows(rows, 5, 3)
+    tumbling = count_window_tumbling(df, "k", "seq", "c", 5, num_chunks=chunks).collect()
+    full_groups = model_count_windows(rows, 5, 5)   # (seq of the 5th reading, key, 5, total)
+    assert sorted((r.k, r.last_seq, r.total_count) for r in tumbling) == \
+        sorted((key, seq, total) for seq, key, _, total in full_groups)
+    per_key = collections.Counter(r.k for r in tumbling)
+    assert all(sorted(r.group_no for r in tumbling if r.k == k) == list(range(1, n + 1)) for k, n in per_key.items())

@@ -97,3 +97,16 @@ def test_partitioned_log_source_resumes_and_splits_ranges(spark, scratch_dir):
     split = (spark.read.format("rillet_log").option("path", log).option("topics", "t")
              .option("maxOffsetsPerTask", "10").load())
     assert split.count() == len(rows) and split.select(F.spark_partition_id()).distinct().count() >= 8
+
+
+def test_publish_to_file_backed_topic_round_trip(spark, scratch_dir):
+    from rillet.sinks.topics import publish, round_robin, topic_rows
+
+    df = spark.createDataFrame([(i, f"line {i}") for i in range(30)], "seq long, text string").repartition(1)
+    rows = topic_rows(df, "out", F.col("text"), key=F.col("seq"), partition=round_robin(3))
+    folder = os.path.join(scratch_dir, "topic")
+    publish(rows, folder=folder)
+    back = spark.read.parquet(folder).collect()
+    assert sorted(r.value for r in back) == sorted(f"line {i}" for i in range(30))
+    assert collections.Counter(r.partition for r in back) == {0: 10, 1: 10, 2: 10}
+    assert {r.topic for r in back} == {"out"}
