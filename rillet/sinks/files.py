@@ -197,10 +197,14 @@ class _StreamWriter(DataSourceStreamArrowWriter):
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
-        batch_id = int(ctx.getLocalProperty("streaming.sql.batchId") or 0) if ctx else 0
+        prop = ctx.getLocalProperty("streaming.sql.batchId") if ctx else None
         attempt = uuid.uuid4().hex[:8]
-        files = _RollingFiles(self.opts, f"{self._temp_root(batch_id)}/{attempt}",
-                              f"b{batch_id:06d}-{_task_stem()}")
+        if prop is None:   # without a batch id, names must still never collide
+            batch_id, stem = -1, f"u{uuid.uuid4().hex[:12]}-{_task_stem()}"
+        else:
+            batch_id = int(prop)
+            stem = f"b{batch_id:06d}-{_task_stem()}"
+        files = _RollingFiles(self.opts, f"{self._temp_root(batch_id)}/{attempt}", stem)
         return files.write_batches(iterator)
 
     def commit(self, messages, batchId):

@@ -110,3 +110,26 @@ def test_publish_to_file_backed_topic_round_trip(spark, scratch_dir):
     assert sorted(r.value for r in back) == sorted(f"line {i}" for i in range(30))
     assert collections.Counter(r.partition for r in back) == {0: 10, 1: 10, 2: 10}
     assert {r.topic for r in back} == {"out"}
+
+
+def test_rolling_text_stream_keeps_every_batch(spark, scratch_dir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from rillet.sinks.files import register, rolling_text_options
+    from rillet.streaming.runner import run_available
+
+    src = os.path.join(scratch_dir, "in")
+    os.makedirs(src)
+    for i in range(3):
+        pq.write_table(pa.table({"body": [f"b{i}-{j}" for j in range(25)]}), os.path.join(src, f"p{i}.parquet"))
+    register(spark)
+    out = os.path.join(scratch_dir, "out")
+    stream = spark.readStream.schema("body string").option("maxFilesPerTrigger", "1").parquet(src)
+    opts = rolling_text_options(f"{out}/data", "body", "access-", ".log", max_records=10)
+    query = run_available(stream, out, fmt="rillet_text", options={k: v for k, v in opts.items() if k != "path"})
+    assert len(query.recentProgress) >= 3
+    back = read_text_with_files(spark, f"{out}/data").collect()
+    assert sorted(r.value for r in back) == sorted(f"b{i}-{j}" for i in range(3) for j in range(25))
+    names = {r.file_path.rsplit("/", 1)[-1] for r in back}
+    assert {n.split("-")[1] for n in names} == {"b000000", "b000001", "b000002"}
