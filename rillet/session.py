@@ -49,13 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     a folder under the warehouse directory (shared storage on a cluster) is
     used and registered as the checkpoint directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_rillet_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():   # DataFrame.checkpoint() needs it on the context
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
