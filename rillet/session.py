@@ -6,8 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job in this library assumes: UTC for rendering times, adaptive
-# execution for skew and partition coalescing, Arrow for the Python paths.
+# Session settings for the jobs: UTC display of timestamps (the jobs render times
+# in UTC whatever the zone), adaptive execution for skew and partition
+# coalescing, Arrow for the Python paths, RocksDB for keyed stream state.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
