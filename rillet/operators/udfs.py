@@ -36,6 +36,21 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: str) -
     return df.mapInPandas(run, schema)
 
 
+def register_table_function(spark, name: str, fn: Callable[..., Iterable[tuple]], schema: str) -> None:
+    """Register a user generator as a SQL table function (Arrow-optimized Python UDTF).
+
+    ``fn(*args)`` yields output rows as tuples; SQL can then call it per row,
+    e.g. ``SELECT t.file_path, b.* FROM text_lines t, LATERAL name(t.value) b``.
+    """
+    from pyspark.sql.functions import udtf
+
+    class _Table:
+        def eval(self, *args):
+            yield from fn(*args)
+
+    spark.udtf.register(name, udtf(_Table, returnType=schema, useArrow=True))
+
+
 def apply_in_order(df: DataFrame, keys: list[str], order_cols: list[str],
                    fn: Callable[[pd.DataFrame], pd.DataFrame | dict], schema: str) -> DataFrame:
     """Apply a whole-group user function per key, the group's records in arrival order.

@@ -38,3 +38,17 @@ def test_flat_map_and_scalar_map(spark):
     assert got == [("a", "b"), ("b", "c")]
     upper = scalar_function(lambda s: s.str.upper(), "string")
     assert [r[0] for r in df.select(upper(F.col("line"))).collect()] == ["A B C", "", "X"]
+
+
+def test_table_function_in_sql(spark):
+    from rillet.operators.udfs import register_table_function
+
+    def adjacent_pairs(line):
+        words = (line or "").split()
+        for a, b in zip(words, words[1:]):
+            yield a, b
+
+    register_table_function(spark, "adjacent_pairs", adjacent_pairs, "first string, second string")
+    spark.createDataFrame([(1, "a b c"), (2, ""), (3, None)], "id int, line string").createOrReplaceTempView("lines")
+    got = spark.sql("SELECT l.id, p.first, p.second FROM lines l, LATERAL adjacent_pairs(l.line) p").collect()
+    assert sorted(tuple(r) for r in got) == [(1, "a", "b"), (1, "b", "c")]
