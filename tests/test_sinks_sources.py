@@ -133,3 +133,23 @@ def test_rolling_text_stream_keeps_every_batch(spark, scratch_dir):
     assert sorted(r.value for r in back) == sorted(f"b{i}-{j}" for i in range(3) for j in range(25))
     names = {r.file_path.rsplit("/", 1)[-1] for r in back}
     assert {n.split("-")[1] for n in names} == {"b000000", "b000001", "b000002"}
+
+
+def test_custom_writer_on_a_stream(spark, scratch_dir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from rillet.sinks.custom import write_stream_with
+
+    src = os.path.join(scratch_dir, "in")
+    os.makedirs(src)
+    for i in range(2):
+        pq.write_table(pa.table({"seq": list(range(i * 10, i * 10 + 10)), "name": [f"n{j}" for j in range(10)]}),
+                       os.path.join(src, f"p{i}.parquet"))
+    stream = spark.readStream.schema("seq long, name string").option("maxFilesPerTrigger", "1").parquet(src)
+    store = JsonLinesStore(os.path.join(scratch_dir, "store"))
+    write_stream_with(stream, store, os.path.join(scratch_dir, "ckpt"))
+    back = store.read(spark, "seq long, name string, task int")
+    assert sorted(r.seq for r in back.collect()) == list(range(20))
+    files = [f for f in os.listdir(os.path.join(scratch_dir, "store")) if f.endswith(".jsonl")]
+    assert {f.split("-")[1] for f in files} == {"000000", "000001"}   # one epoch per micro-batch
