@@ -129,6 +129,26 @@ GROUP BY user_id, window(rowtime, '5 seconds')
 """
 
 
+def order_window_stats_exact_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Order count, max and min money per user and 5 s window on a stream, with the exact watermark.
+
+    The high-water mark and the open windows are carried between micro-batches
+    (see ``rillet.streaming.lateness``), so the result equals the batch job's
+    however the input is cut; windows fire when the 5 s-delayed watermark
+    passes them.
+    """
+    from rillet.streaming.lateness import all_windows, exact_window_stream
+
+    run = folder or run_folder(spark, "order_window_stats_exact_stream")
+    orders = dedupe_by_seq(stream_table(spark, base_dir, "order_events", max_files_per_trigger=FILES_PER_TRIGGER))
+    fired, open_windows = exact_window_stream(orders, "user_id", "seq", "event_time", "money", 5_000, 5_000, run)
+    out = all_windows(fired, open_windows)
+    return out.select("user_id", F.timestamp_millis("window_start_ms").alias("window_start"),
+                      F.timestamp_millis("window_end_ms").alias("window_end"),
+                      F.col("records").alias("order_count"), F.col("largest").cast("int").alias("max_money"),
+                      F.col("smallest").cast("int").alias("min_money"))
+
+
 def order_windows_allowed_lateness_stream(spark: SparkSession, base_dir: str,
                                           folder: str | None = None) -> DataFrame:
     """Money per user and 5 s window on a live stream, 3 s delay plus 3 s allowed lateness.

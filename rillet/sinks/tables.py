@@ -13,7 +13,8 @@ nothing, and a batch that failed half-way is invisible until it commits.
 With ``compact_every``, every that many batches the merged table is written
 once more as a snapshot (``<path>/_snapshot/<n>/``, marked in
 ``<path>/_snapshots/<n>``); reads start from the latest snapshot, so the work
-per batch stays bounded however long the stream runs.  Without it the table is
+per batch stays bounded however long the stream runs.  With ``live``, rows
+whose ``live`` column is false (deleted keys) are left out of snapshots.  Without it the table is
 an append-only log of batches (``history`` returns every row).
 """
 
@@ -34,11 +35,13 @@ def _fs(path: str):
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], compact_every: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], compact_every: int | None = None,
+                 live: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.compact_every = compact_every
+        self.live = live   # boolean column: rows where it is false are dropped from snapshots
 
     def _marks(self, folder: str) -> list[int]:
         from pyarrow.fs import FileSelector
@@ -107,7 +110,10 @@ class KeyedTable:
         rows = self.history(before=batch_id + 1)
         if rows is None:
             return
-        self._latest(rows).write.mode("overwrite").parquet(f"{self.path}/_snapshot/{batch_id}")
+        latest = self._latest(rows)
+        if self.live:
+            latest = latest.filter(F.col(self.live))
+        latest.write.mode("overwrite").parquet(f"{self.path}/_snapshot/{batch_id}")
         self._mark("_snapshots", batch_id)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:

@@ -239,3 +239,24 @@ def test_stream_table_reads_file_and_folder_layouts(spark, scratch_dir):
         out = os.path.join(scratch_dir, "out-" + os.path.basename(base))
         run_available(stream_table(spark, base, "word_tallies", max_files_per_trigger=1), out)
         assert sorted(r.seq for r in spark.read.parquet(f"{out}/data").collect()) == list(range(9))
+
+
+def test_exact_window_stream_equals_batch_across_batches(spark, sf, scratch_dir):
+    from rillet.plans.orders import order_window_stats
+    from rillet.streaming.jobs import dedupe_by_seq
+    from rillet.streaming.lateness import all_windows, exact_window_stream
+
+    table = pq.read_table(os.path.join(sf, "order_events.parquet")).sort_by("seq")
+    src, run = os.path.join(scratch_dir, "orders"), os.path.join(scratch_dir, "run")
+    os.makedirs(src)
+    cuts = [0, table.num_rows // 5, table.num_rows // 2, table.num_rows * 3 // 4, table.num_rows]
+    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        # One new file per run, in arrival order; every run restarts from the checkpoint.
+        pq.write_table(table.slice(a, b - a), os.path.join(src, f"part-{i}.parquet"))
+        stream = dedupe_by_seq(stream_of(spark, src, SCHEMAS["order_events"]))
+        fired, open_windows = exact_window_stream(stream, "user_id", "seq", "event_time", "money", 5000, 5000, run)
+    got = all_windows(fired, open_windows).select(
+        "user_id", F.timestamp_millis("window_start_ms").alias("window_start"), "records", "largest", "smallest")
+    expected = order_window_stats(spark, sf).select("user_id", "window_start", "order_count", "max_money", "min_money")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+    assert fired.history().count() > 0
