@@ -141,7 +141,7 @@ def order_window_stats_exact_stream(spark: SparkSession, base_dir: str, folder:
 
     run = folder or run_folder(spark, "order_window_stats_exact_stream")
     orders = dedupe_by_seq(stream_table(spark, base_dir, "order_events", max_files_per_trigger=FILES_PER_TRIGGER))
-    fired, open_windows = exact_window_stream(orders, "user_id", "seq", "event_time", "money", 5_000, 5_000, run)
+    fired, open_windows, _ = exact_window_stream(orders, "user_id", "seq", "event_time", "money", 5_000, 5_000, run)
     out = all_windows(fired, open_windows)
     return out.select("user_id", F.timestamp_millis("window_start_ms").alias("window_start"),
                       F.timestamp_millis("window_end_ms").alias("window_end"),
@@ -149,6 +149,42 @@ def order_window_stats_exact_stream(spark: SparkSession, base_dir: str, folder:
                       F.col("smallest").cast("int").alias("min_money"))
 
 
+def _exact_lateness_run(spark: SparkSession, base_dir: str, job: str, folder: str | None):
+    from rillet.streaming.lateness import exact_window_stream
+
+    run = folder or run_folder(spark, job)
+    orders = dedupe_by_seq(stream_table(spark, base_dir, "order_events", max_files_per_trigger=FILES_PER_TRIGGER))
+    return exact_window_stream(orders, "user_id", "seq", "event_time", "money", 5_000, 3_000, run,
+                               lateness_ms=3_000, extra=["order_id"])
+
+
+def order_windows_allowed_lateness_exact_stream(spark: SparkSession, base_dir: str,
+                                                folder: str | None = None) -> DataFrame:
+    """Money per user and 5 s window on a stream with 3 s delay and 3 s allowed lateness, exact.
+
+    ``emissions`` counts the window's first firing (when it has on-time
+    records) and one re-firing per allowed late record.
+    """
+    from rillet.streaming.lateness import all_windows
+
+    fired, open_windows, _ = _exact_lateness_run(spark, base_dir, "order_windows_allowed_lateness_exact_stream",
+                                                 folder)
+    out = all_windows(fired, open_windows)
+    emissions = (F.when(F.col("on_time_records") > 0, 1).otherwise(0) + F.col("allowed_records")).cast("long")
+    return out.select("user_id", F.timestamp_millis("window_start_ms").alias("window_start"),
+                      F.timestamp_millis("window_end_ms").alias("window_end"), F.col("total").alias("money"),
+                      emissions.alias("emissions"))
+
+
+def order_too_late_records_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """The side output of the exact allowed-lateness stream: records too late even for 3 s of lateness."""
+    _, _, too_late = _exact_lateness_run(spark, base_dir, "order_too_late_records_stream", folder)
+    late = too_late.history()
+    if late is None:
+        return spark.createDataFrame([], "seq long, order_id string, user_id int, money int, event_time long")
+    return late.select("seq", "order_id", "user_id", "money", "event_time")
+
+
 def order_windows_allowed_lateness_stream(spark: SparkSession, base_dir: str,
                                           folder: str | None = None) -> DataFrame:
     """Money per user and 5 s window on a live stream, 3 s delay plus 3 s allowed lateness.

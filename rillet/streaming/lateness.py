@@ -5,9 +5,12 @@ Each micro-batch:
 1. takes the high-water mark (largest event time so far) from a one-row table
    and prepends it as a carry record, so the watermark each record sees is the
    same as in one batch over all input (``rillet.operators.lateness``);
-2. keeps the on-time records and folds them into the windows' partial
-   aggregates (count, sum, max, min), kept in a keyed table;
-3. fires every window the new watermark has passed: its final aggregates go
+2. folds the on-time and allowed records into the windows' partial
+   aggregates (count, sum, max, min, on-time and allowed counts), kept in a
+   keyed table, and logs the records too late even for the allowed lateness
+   (the side output);
+3. fires every window the new watermark has passed by more than the allowed
+   lateness: its final aggregates go
    to the append-only ``fired`` log of this batch and it leaves the table of
    open windows (whose snapshots keep only open windows, so the state stays
    as small as the windows within the watermark delay).
@@ -23,29 +26,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.lateness import ON_TIME, lateness_classes
+from rillet.operators.lateness import ALLOWED, ON_TIME, TOO_LATE, lateness_classes
 from rillet.sinks.tables import KeyedTable
 from rillet.streaming.runner import run_batches
 
 
 def exact_window_stream(stream: DataFrame, key: str, seq: str, time_ms: str, value: str,
-                        window_ms: int, delay_ms: int, folder: str,
-                        timeout_s: float | None = None) -> tuple[KeyedTable, KeyedTable]:
-    """Per key and tumbling window of ``time_ms``: count, sum, max and min of ``value`` over on-time records.
-
-    Returns ``(fired, open_windows)``: the log of fired windows and the table of
-    open ones, both with ``key, window_start_ms, window_end_ms, records, total,
-    largest, smallest``.
+                        window_ms: int, delay_ms: int, folder: str, lateness_ms: int = 0,
+                        extra: list[str] | None = None,
+                        timeout_s: float | None = None) -> tuple[KeyedTable, KeyedTable, KeyedTable]:
+    """Per key and tumbling window of ``time_ms``: aggregates of ``value`` over on-time and allowed records.
+
+    Returns ``(fired, open_windows, too_late)``.  Window rows hold ``key,
+    window_start_ms, window_end_ms, records, total, largest, smallest,
+    on_time_records, allowed_records``; a window stays open until the watermark
+    passes its end plus ``lateness_ms``.  ``too_late`` logs the records too
+    late even for the allowed lateness (``seq, key, time_ms, value`` and the
+    ``extra`` columns), the side output.
     """
+    extra = list(extra or [])
     spark = stream.sparkSession
     marks = KeyedTable(spark, f"{folder}/high_water", ["scope"], compact_every=10)
     windows = KeyedTable(spark, f"{folder}/open_windows", [key, "window_start_ms"], compact_every=10, live="open")
     fired = KeyedTable(spark, f"{folder}/fired", [key, "window_start_ms"])
+    too_late = KeyedTable(spark, f"{folder}/too_late", [seq])
+    counts = ["records", "on_time_records", "allowed_records"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.filter(F.col(key).isNotNull() & F.col(time_ms).isNotNull())
                      .select(F.col(seq).cast("long").alias(seq), key, F.col(time_ms).cast("long").alias(time_ms),
-                             value))
+                             value, *extra))
         stats = rows.agg(F.min(seq).alias("first"), F.max(time_ms).alias("high")).first()
         prior = marks.read(before=batch_id)
         high = prior.first()["high"] if prior is not None else None   # one row
@@ -55,20 +65,26 @@ def exact_window_stream(stream: DataFrame, key: str, seq: str, time_ms: str, val
         if high is not None:
             carry = spark.createDataFrame([(stats["first"] - 1, high)], f"{seq} long, {time_ms} long")
             timed = rows.unionByName(carry, allowMissingColumns=True)
-        classified = lateness_classes(timed, time_ms, window_ms, delay_ms, 0, seq=seq)
-        on_time = classified.filter((F.col(seq) >= F.lit(stats["first"])) & (F.col("class") == ON_TIME))
-        fresh = on_time.groupBy(key, "window_start_ms").agg(
+        classified = (lateness_classes(timed, time_ms, window_ms, delay_ms, lateness_ms, seq=seq)
+                      .filter(F.col(seq) >= F.lit(stats["first"])))
+        too_late.write_batch(classified.filter(F.col("class") == TOO_LATE)
+                             .select(seq, key, time_ms, value, *extra), batch_id)
+        kept = classified.filter(F.col("class") != TOO_LATE)
+        fresh = kept.groupBy(key, "window_start_ms").agg(
             F.count(F.lit(1)).alias("records"), F.sum(value).cast("long").alias("total"),
-            F.max(value).cast("long").alias("largest"), F.min(value).cast("long").alias("smallest"))
+            F.max(value).cast("long").alias("largest"), F.min(value).cast("long").alias("smallest"),
+            F.count_if(F.col("class") == ON_TIME).alias("on_time_records"),
+            F.count_if(F.col("class") == ALLOWED).alias("allowed_records"))
 
         new_high = stats["high"] if high is None else max(high, stats["high"])
         watermark = new_high - delay_ms - 1
         before = windows.read(before=batch_id)
         if before is not None:
-            before = before.filter("open").select(key, "window_start_ms", "records", "total", "largest", "smallest")
+            before = before.filter("open").select(key, "window_start_ms", "total", "largest", "smallest", *counts)
             merged = (before.alias("b").join(fresh.alias("f"), [key, "window_start_ms"], "full")
                       .select(key, "window_start_ms",
-                              (F.coalesce("b.records", F.lit(0)) + F.coalesce("f.records", F.lit(0))).alias("records"),
+                              *[(F.coalesce(f"b.{c}", F.lit(0)) + F.coalesce(f"f.{c}", F.lit(0))).alias(c)
+                                for c in counts],
                               _add("b.total", "f.total").alias("total"),
                               F.greatest("b.largest", "f.largest").alias("largest"),
                               F.least("b.smallest", "f.smallest").alias("smallest"),
@@ -76,14 +92,15 @@ def exact_window_stream(stream: DataFrame, key: str, seq: str, time_ms: str, val
         else:
             merged = fresh.withColumn("_touched", F.lit(True))
         end = F.col("window_start_ms") + F.lit(window_ms)
-        merged = merged.withColumn("window_end_ms", end).withColumn("open", end - 1 > F.lit(watermark))
+        merged = (merged.withColumn("window_end_ms", end)
+                        .withColumn("open", end - 1 + F.lit(lateness_ms) > F.lit(watermark)))
         changed = merged.filter(F.col("_touched") | ~F.col("open")).drop("_touched")
         fired.write_batch(changed.filter(~F.col("open")).drop("open"), batch_id)
         windows.write_batch(changed, batch_id)
         marks.write_batch(spark.createDataFrame([("all", int(new_high))], "scope string, high long"), batch_id)
 
     run_batches(stream, handle, f"{folder}/checkpoint", timeout_s=timeout_s)
-    return fired, windows
+    return fired, windows, too_late
 
 
 def all_windows(fired: KeyedTable, open_windows: KeyedTable) -> DataFrame | None:

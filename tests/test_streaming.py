@@ -254,9 +254,35 @@ def test_exact_window_stream_equals_batch_across_batches(spark, sf, scratch_dir)
         # One new file per run, in arrival order; every run restarts from the checkpoint.
         pq.write_table(table.slice(a, b - a), os.path.join(src, f"part-{i}.parquet"))
         stream = dedupe_by_seq(stream_of(spark, src, SCHEMAS["order_events"]))
-        fired, open_windows = exact_window_stream(stream, "user_id", "seq", "event_time", "money", 5000, 5000, run)
+        fired, open_windows, _ = exact_window_stream(stream, "user_id", "seq", "event_time", "money", 5000, 5000,
+                                                     run)
     got = all_windows(fired, open_windows).select(
         "user_id", F.timestamp_millis("window_start_ms").alias("window_start"), "records", "largest", "smallest")
     expected = order_window_stats(spark, sf).select("user_id", "window_start", "order_count", "max_money", "min_money")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
     assert fired.history().count() > 0
+
+
+def test_exact_lateness_stream_and_side_output_equal_batch(spark, sf, scratch_dir):
+    from rillet.plans.orders import order_too_late_records, order_windows_allowed_lateness
+    from rillet.streaming.jobs import dedupe_by_seq
+    from rillet.streaming.lateness import all_windows, exact_window_stream
+
+    table = pq.read_table(os.path.join(sf, "order_events.parquet")).sort_by("seq")
+    src, run = os.path.join(scratch_dir, "orders"), os.path.join(scratch_dir, "run")
+    os.makedirs(src)
+    cuts = [0, table.num_rows // 3, table.num_rows * 2 // 3, table.num_rows]
+    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        # One new file per run, in arrival order; every run restarts from the checkpoint.
+        pq.write_table(table.slice(a, b - a), os.path.join(src, f"part-{i}.parquet"))
+        stream = dedupe_by_seq(stream_of(spark, src, SCHEMAS["order_events"]))
+        fired, open_windows, too_late = exact_window_stream(stream, "user_id", "seq", "event_time", "money",
+                                                            5000, 3000, run, lateness_ms=3000, extra=["order_id"])
+    windows = all_windows(fired, open_windows).select(
+        "user_id", F.timestamp_millis("window_start_ms").alias("window_start"), "total",
+        ((F.col("on_time_records") > 0).cast("long") + F.col("allowed_records")).alias("emissions"))
+    expected = order_windows_allowed_lateness(spark, sf).select("user_id", "window_start", "money", "emissions")
+    assert sorted(tuple(r) for r in windows.collect()) == sorted(tuple(r) for r in expected.collect())
+    late = too_late.history().select("seq", "order_id", "user_id", "money", "event_time")
+    assert sorted(tuple(r) for r in late.collect()) == \
+        sorted(tuple(r) for r in order_too_late_records(spark, sf).collect())
