@@ -185,6 +185,18 @@ def order_too_late_records_stream(spark: SparkSession, base_dir: str, folder: st
     return late.select("seq", "order_id", "user_id", "money", "event_time")
 
 
+def order_lateness_classes_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Every order with its exact watermark and lateness class, computed on a stream batch by batch."""
+    from rillet.streaming.lateness import lateness_classes_stream
+
+    run = folder or run_folder(spark, "order_lateness_classes_stream")
+    orders = dedupe_by_seq(stream_table(spark, base_dir, "order_events", max_files_per_trigger=FILES_PER_TRIGGER))
+    classes = lateness_classes_stream(orders, "user_id", "seq", "event_time", 5_000, 3_000, 3_000, run)
+    return classes.history().select("seq", "user_id", "event_time",
+                                    F.timestamp_millis("window_start_ms").alias("window_start"),
+                                    "watermark", "class")
+
+
 def order_windows_allowed_lateness_stream(spark: SparkSession, base_dir: str,
                                           folder: str | None = None) -> DataFrame:
     """Money per user and 5 s window on a live stream, 3 s delay plus 3 s allowed lateness.

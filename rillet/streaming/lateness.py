@@ -53,20 +53,11 @@ def exact_window_stream(stream: DataFrame, key: str, seq: str, time_ms: str, val
     counts = ["records", "on_time_records", "allowed_records"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.filter(F.col(key).isNotNull() & F.col(time_ms).isNotNull())
-                     .select(F.col(seq).cast("long").alias(seq), key, F.col(time_ms).cast("long").alias(time_ms),
-                             value, *extra))
-        stats = rows.agg(F.min(seq).alias("first"), F.max(time_ms).alias("high")).first()
-        prior = marks.read(before=batch_id)
-        high = prior.first()["high"] if prior is not None else None   # one row
-        if stats["first"] is None:
+        step = _classify_batch(batch, batch_id, marks, key, seq, time_ms, [value, *extra],
+                               window_ms, delay_ms, lateness_ms)
+        if step is None:
             return
-        timed = rows
-        if high is not None:
-            carry = spark.createDataFrame([(stats["first"] - 1, high)], f"{seq} long, {time_ms} long")
-            timed = rows.unionByName(carry, allowMissingColumns=True)
-        classified = (lateness_classes(timed, time_ms, window_ms, delay_ms, lateness_ms, seq=seq)
-                      .filter(F.col(seq) >= F.lit(stats["first"])))
+        classified, new_high = step
         too_late.write_batch(classified.filter(F.col("class") == TOO_LATE)
                              .select(seq, key, time_ms, value, *extra), batch_id)
         kept = classified.filter(F.col("class") != TOO_LATE)
@@ -76,7 +67,6 @@ def exact_window_stream(stream: DataFrame, key: str, seq: str, time_ms: str, val
             F.count_if(F.col("class") == ON_TIME).alias("on_time_records"),
             F.count_if(F.col("class") == ALLOWED).alias("allowed_records"))
 
-        new_high = stats["high"] if high is None else max(high, stats["high"])
         watermark = new_high - delay_ms - 1
         before = windows.read(before=batch_id)
         if before is not None:
@@ -103,6 +93,52 @@ def exact_window_stream(stream: DataFrame, key: str, seq: str, time_ms: str, val
     return fired, windows, too_late
 
 
+def _classify_batch(batch: DataFrame, batch_id: int, marks: KeyedTable, key: str, seq: str, time_ms: str,
+                    keep: list[str], window_ms: int, delay_ms: int, lateness_ms: int):
+    """Classify one micro-batch's records with the watermark carried from earlier batches.
+
+    Returns ``(classified, new_high)`` or None for a batch without timed
+    records; ``new_high`` is the high-water mark after the batch, which the
+    caller stores once its own outputs are written.
+    """
+    spark = batch.sparkSession
+    rows = (batch.filter(F.col(key).isNotNull() & F.col(time_ms).isNotNull())
+                 .select(F.col(seq).cast("long").alias(seq), key, F.col(time_ms).cast("long").alias(time_ms),
+                         *keep))
+    stats = rows.agg(F.min(seq).alias("first"), F.max(time_ms).alias("high")).first()
+    if stats["first"] is None:
+        return None
+    prior = marks.read(before=batch_id)
+    high = prior.first()["high"] if prior is not None else None   # one row
+    timed = rows
+    if high is not None:
+        carry = spark.createDataFrame([(stats["first"] - 1, high)], f"{seq} long, {time_ms} long")
+        timed = rows.unionByName(carry, allowMissingColumns=True)
+    classified = (lateness_classes(timed, time_ms, window_ms, delay_ms, lateness_ms, seq=seq)
+                  .filter(F.col(seq) >= F.lit(stats["first"])))
+    new_high = stats["high"] if high is None else max(high, stats["high"])
+    return classified, new_high
+
+
+def lateness_classes_stream(stream: DataFrame, key: str, seq: str, time_ms: str, window_ms: int, delay_ms: int,
+                            lateness_ms: int, folder: str, timeout_s: float | None = None) -> KeyedTable:
+    """Every record with the exact watermark it saw and its class, on a stream (a log per batch)."""
+    spark = stream.sparkSession
+    marks = KeyedTable(spark, f"{folder}/high_water", ["scope"], compact_every=10)
+    classes = KeyedTable(spark, f"{folder}/classes", [seq])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        step = _classify_batch(batch, batch_id, marks, key, seq, time_ms, [], window_ms, delay_ms, lateness_ms)
+        if step is None:
+            return
+        classified, new_high = step
+        classes.write_batch(classified.select(seq, key, time_ms, "window_start_ms", "watermark", "class"), batch_id)
+        marks.write_batch(spark.createDataFrame([("all", int(new_high))], "scope string, high long"), batch_id)
+
+    run_batches(stream, handle, f"{folder}/checkpoint", timeout_s=timeout_s)
+    return classes
+
+
 def all_windows(fired: KeyedTable, open_windows: KeyedTable) -> DataFrame | None:
     """Fired windows plus those still open (as if the input ended now)."""
     done = fired.history()

@@ -286,3 +286,22 @@ def test_exact_lateness_stream_and_side_output_equal_batch(spark, sf, scratch_di
     late = too_late.history().select("seq", "order_id", "user_id", "money", "event_time")
     assert sorted(tuple(r) for r in late.collect()) == \
         sorted(tuple(r) for r in order_too_late_records(spark, sf).collect())
+
+
+def test_lateness_classes_stream_equals_batch(spark, sf, scratch_dir):
+    from rillet.plans.orders import order_lateness_classes
+    from rillet.streaming.jobs import dedupe_by_seq
+    from rillet.streaming.lateness import lateness_classes_stream
+
+    table = pq.read_table(os.path.join(sf, "order_events.parquet")).sort_by("seq")
+    src, run = os.path.join(scratch_dir, "orders"), os.path.join(scratch_dir, "run")
+    os.makedirs(src)
+    cuts = [0, table.num_rows // 4, table.num_rows // 2, table.num_rows]
+    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        # One new file per run, in arrival order; every run restarts from the checkpoint.
+        pq.write_table(table.slice(a, b - a), os.path.join(src, f"part-{i}.parquet"))
+        classes = lateness_classes_stream(dedupe_by_seq(stream_of(spark, src, SCHEMAS["order_events"])),
+                                          "user_id", "seq", "event_time", 5000, 3000, 3000, run)
+    got = classes.history().select("seq", "watermark", "class")
+    expected = order_lateness_classes(spark, sf).select("seq", "watermark", "class")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
