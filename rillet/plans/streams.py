@@ -197,6 +197,27 @@ def order_lateness_classes_stream(spark: SparkSession, base_dir: str, folder: st
                                     "watermark", "class")
 
 
+def order_window_trace_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Per user and 5 s window, the on-time members' times (HH:mm:ss, UTC) in arrival order, from a stream.
+
+    The stream classifies every order with the exact watermark (3 s delay) and
+    logs it; the trace groups the on-time records of that log.
+    """
+    from rillet.functions.time import utc_clock
+    from rillet.streaming.lateness import lateness_classes_stream
+
+    run = folder or run_folder(spark, "order_window_trace_stream")
+    orders = dedupe_by_seq(stream_table(spark, base_dir, "order_events", max_files_per_trigger=FILES_PER_TRIGGER))
+    classes = lateness_classes_stream(orders, "user_id", "seq", "event_time", 5_000, 3_000, 0, run).history()
+    members = F.array_sort(F.collect_list(F.struct("seq", utc_clock("event_time").alias("t"))))
+    return (classes.filter(F.col("class") == "on_time")
+                   .groupBy("user_id", "window_start_ms")
+                   .agg(F.transform(members, lambda m: m["t"]).alias("event_times"))
+                   .select("user_id", F.timestamp_millis("window_start_ms").alias("window_start"),
+                           F.timestamp_millis(F.col("window_start_ms") + 5_000).alias("window_end"),
+                           "event_times"))
+
+
 def order_windows_allowed_lateness_stream(spark: SparkSession, base_dir: str,
                                           folder: str | None = None) -> DataFrame:
     """Money per user and 5 s window on a live stream, 3 s delay plus 3 s allowed lateness.
