@@ -218,6 +218,21 @@ def order_window_trace_stream(spark: SparkSession, base_dir: str, folder: str |
                            "event_times"))
 
 
+def order_lateness_report_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Hourly counts per user of on-time, allowed and too-late orders, from the stream's lateness log."""
+    from rillet.functions.time import floor_millis
+    from rillet.streaming.lateness import lateness_classes_stream
+
+    run = folder or run_folder(spark, "order_lateness_report_stream")
+    orders = dedupe_by_seq(stream_table(spark, base_dir, "order_events", max_files_per_trigger=FILES_PER_TRIGGER))
+    classes = lateness_classes_stream(orders, "user_id", "seq", "event_time", 5_000, 3_000, 3_000, run).history()
+    hour = F.timestamp_millis(floor_millis("event_time", 3_600_000)).alias("hour_start")
+    return (classes.groupBy("user_id", hour)
+                   .agg(F.count_if(F.col("class") == "on_time").alias("on_time"),
+                        F.count_if(F.col("class") == "allowed").alias("allowed"),
+                        F.count_if(F.col("class") == "too_late").alias("too_late")))
+
+
 def order_windows_allowed_lateness_stream(spark: SparkSession, base_dir: str,
                                           folder: str | None = None) -> DataFrame:
     """Money per user and 5 s window on a live stream, 3 s delay plus 3 s allowed lateness.
