@@ -149,6 +149,18 @@ def order_window_stats_exact_stream(spark: SparkSession, base_dir: str, folder:
                       F.col("smallest").cast("int").alias("min_money"))
 
 
+def order_money_windows_exact_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Money per user and 5 s window on a stream with the exact 3 s-delay watermark; late records dropped."""
+    from rillet.streaming.lateness import all_windows, exact_window_stream
+
+    run = folder or run_folder(spark, "order_money_windows_exact_stream")
+    orders = dedupe_by_seq(stream_table(spark, base_dir, "order_events", max_files_per_trigger=FILES_PER_TRIGGER))
+    fired, open_windows, _ = exact_window_stream(orders, "user_id", "seq", "event_time", "money", 5_000, 3_000, run)
+    return all_windows(fired, open_windows).select(
+        "user_id", F.timestamp_millis("window_start_ms").alias("window_start"),
+        F.timestamp_millis("window_end_ms").alias("window_end"), F.col("total").alias("money"))
+
+
 def _exact_lateness_run(spark: SparkSession, base_dir: str, job: str, folder: str | None):
     from rillet.streaming.lateness import exact_window_stream
 
