@@ -14,8 +14,9 @@ With ``compact_every``, every that many batches the merged table is written
 once more as a snapshot (``<path>/_snapshot/<n>/``, marked in
 ``<path>/_snapshots/<n>``); reads start from the latest snapshot, so the work
 per batch stays bounded however long the stream runs.  With ``live``, rows
-whose ``live`` column is false (deleted keys) are left out of snapshots.  Without it the table is
-an append-only log of batches (``history`` returns every row).
+whose ``live`` column is false (deleted keys) are left out of snapshots.
+Without compaction the table is an append-only log of batches (``history``
+returns every row).
 """
 
 from __future__ import annotations
