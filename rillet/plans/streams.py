@@ -323,6 +323,22 @@ def sensor_tumbling_ingest_stream(spark: SparkSession, base_dir: str, folder: st
     return out.select("sensor_id", "window_start", "window_end", "total_count")
 
 
+def order_keyed_list_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Each user's order ids in arrival order, kept in keyed list state on a stream.
+
+    Every micro-batch emits the updated users' lists; they are upserted into a
+    table keyed by user, whose rows are the lists so far.
+    """
+    from rillet.streaming.stateful import keyed_list_with_state
+
+    run = folder or run_folder(spark, "order_keyed_list_stream")
+    orders = dedupe_by_seq(stream_table(spark, base_dir, "order_events", max_files_per_trigger=FILES_PER_TRIGGER))
+    lists = keyed_list_with_state(orders.filter(F.col("user_id").isNotNull()), "user_id", "seq", "order_id")
+    table = KeyedTable(spark, f"{run}/table", ["key"], compact_every=10)
+    run_batches(lists, table.upsert, f"{run}/checkpoint")
+    return table.read().select(F.col("key").cast("int").alias("user_id"), F.col("items").alias("order_ids"))
+
+
 def order_running_total_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Per-user running money total for every order, as a keyed stream sum emits it."""
     orders = dedupe_by_seq(stream_table(spark, base_dir, "order_events",

@@ -22,6 +22,7 @@ RUNNING_MAX_SCHEMA = "seq long, key string, value long, max_value long, records
 RUNNING_SUM_SCHEMA = "seq long, key string, value long, total long"
 COUNT_WINDOW_SCHEMA = "seq long, key string, n long, readings int, total long"
 SEQUENCE_SCHEMA = "seq long, key string, value long"
+KEYED_LIST_SCHEMA = "key string, items array<string>, records long"
 
 
 def _sorted_rows(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -157,6 +158,27 @@ def use_rocksdb_state(spark) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
+class KeyedListProcessor(StatefulProcessor):
+    """Keyed list state: append each record's value in arrival order; emit the key's whole list.
+
+    The list is the key's history, so it grows with it; the emitted row holds
+    it in full, as keyed list state exposes it.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.items = handle.getListState("items", "item string")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted_rows(rows)
+        new = [None if pd.isna(v) else str(v) for v in pdf["value"]]
+        self.items.appendList([(v,) for v in new])
+        items = [row[0] for row in self.items.get()]
+        yield pd.DataFrame({"key": [key[0]], "items": [items], "records": [len(items)]})
+
+    def close(self) -> None:
+        pass
+
+
 def _apply(stream: DataFrame, key, seq: str, value: str, processor: StatefulProcessor, schema: str) -> DataFrame:
     use_rocksdb_state(stream.sparkSession)
     rows = stream.select(stream[seq].alias("seq"), key.cast("string").alias("key"), stream[value].alias("value"))
@@ -188,3 +210,8 @@ def dedupe_sequence_with_state(stream: DataFrame, key_cols: list[str], seq: str,
 
     key = F.concat_ws("/", *[stream[c].cast("string") for c in key_cols])
     return _apply(stream, key, seq, value, SequenceDedupProcessor(), SEQUENCE_SCHEMA)
+
+
+def keyed_list_with_state(stream: DataFrame, key: str, seq: str, value: str) -> DataFrame:
+    """Per key and micro-batch: the key's list of values so far, in arrival order (update semantics)."""
+    return _apply(stream, stream[key], seq, value, KeyedListProcessor(), KEYED_LIST_SCHEMA)
