@@ -33,6 +33,22 @@ class Kept(dict):
         return value
 
 
+_tool: dict = {}
+
+
+def tool(make: Callable, *args):
+    """``make(*args)``, made once per Python worker and shared by its tasks.
+
+    A worker serves many jobs.  It holds one tool at a time, so what an earlier job kept is
+    let go when another kind of tool is asked for.
+    """
+    key = (make, args)
+    if key not in _tool:
+        _tool.clear()
+        _tool[key] = make(*args)
+    return _tool[key]
+
+
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, "documents"))
 
@@ -62,7 +78,7 @@ class Shingles:
     """
 
     def __init__(self) -> None:
-        self.words = Kept(xxhash.xxh3_64_intdigest, 500_000)
+        self.words = Kept(xxhash.xxh3_64_intdigest, 250_000)
 
     def of(self, text: str) -> np.ndarray:
         words = text.encode().translate(LOWER).split()

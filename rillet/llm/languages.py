@@ -10,17 +10,17 @@ labelled documents.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.common import documents
+from rillet.llm.common import documents, tool
 
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -28,7 +28,9 @@ UNITS, WINDOW = 16, 16
 # The sample for training: documents in all, and words of each, spread over the whole text.
 SAMPLE_DOCS, SAMPLE_WORDS = 4_000, 64
 MAX_LANGUAGES = 1_000
-KEPT_WORDS = 500_000
+KEPT_WORDS = 250_000
+# Characters of text that are cut into words at a time.
+TEXT_CHARS = 1_000_000
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -164,6 +166,17 @@ class Identifier:
 
     def identify(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and its probability for each text; ``und`` and 0 without letters."""
+        ends = np.cumsum([len(t or "") for t in texts])
+        languages, scores, at = [], [], 0
+        while at < len(texts):      # at least one text at a time
+            end = max(at + 1, int(np.searchsorted(ends, ends[at] + TEXT_CHARS)))
+            found = self._identify(texts[at:end])
+            languages += found[0]
+            scores += found[1]
+            at = end
+        return languages, scores
+
+    def _identify(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         words = [t.lower().split() if t and LETTER.search(t) else [] for t in texts]
         if len(self.row) > KEPT_WORDS:
             self._forget()
@@ -183,6 +196,10 @@ class Identifier:
         return languages, scores
 
 
+def _loaded(network: bytes) -> Identifier:
+    return Identifier(pickle.loads(network))
+
+
 def train_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
                     sample_docs: int = SAMPLE_DOCS, sample_words: int = SAMPLE_WORDS) -> ByteGru:
     """Train on about ``sample_docs`` labelled documents, as many of each language as there are.
@@ -229,11 +246,11 @@ def with_language(docs: DataFrame, network: ByteGru, id_col: str = "doc_id", tex
 
 def language_of(spark: SparkSession, network: ByteGru):
     """A function of a text column that gives a struct of ``lang_pred`` and ``score``."""
-    sent = spark.sparkContext.broadcast(network)
+    sent = spark.sparkContext.broadcast(pickle.dumps(network))
 
     @F.arrow_udf("lang_pred string, score double")
     def found(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        identifier = Identifier(sent.value)
+        identifier = tool(_loaded, sent.value)
         for batch in texts:
             languages, scores = identifier.identify(batch.to_pylist())
             yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())],

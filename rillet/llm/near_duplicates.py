@@ -18,7 +18,6 @@ coordinates of a shingle are then one contiguous slice of the second permutation
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.common import Shingles, documents, mix, stored
+from rillet.llm.common import Shingles, documents, mix, stored, tool
 from rillet.llm.components import connected_components
 
 POSITIONS = 1 << 20
@@ -60,9 +59,7 @@ class CirculantMinHash:
         return mix((rows * self.weights).sum(axis=1) + np.arange(self.bands, dtype=np.uint64)).view(np.int64)
 
 
-@lru_cache(maxsize=1)
 def hashers() -> tuple[Shingles, CirculantMinHash]:
-    """One of each per Python worker."""
     return Shingles(), CirculantMinHash()
 
 
@@ -72,7 +69,7 @@ def text_sets(texts: DataFrame) -> DataFrame:
     The key and the bands are null where there is no word.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, minhash = hashers()
+        shingles, minhash = tool(hashers)
         for batch in batches:
             sets = [shingles.of(t) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([
@@ -124,7 +121,7 @@ def linked(sets: list[np.ndarray], part: int, whole: int) -> list[int]:
 def confirmed_links(members: DataFrame, part: int, whole: int) -> DataFrame:
     """Links ``a``, ``b`` confirmed on full sets, within each ``neighbourhood`` and ``block`` pair."""
     def run(table: pa.Table) -> pa.Table:
-        shingles = hashers()[0]
+        shingles = tool(hashers)[0]
         ids = table["doc_id"].to_pylist()
         group = linked([shingles.of(t) for t in table["text"].to_pylist()], part, whole)
         pairs = [(ids[i], ids[g]) for i, g in enumerate(group) if i != g]

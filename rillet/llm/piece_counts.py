@@ -11,19 +11,18 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.common import Kept, documents
+from rillet.llm.common import Kept, documents, tool
 
 SPACE = "▁"
 # An unknown character scores this much below the lowest piece.
 UNKNOWN_PENALTY = 10.0
-KEPT_WORDS = 500_000
+KEPT_WORDS = 250_000
 
 
 def read_pieces(model: str | None = None) -> tuple[tuple[str, float], ...]:
@@ -89,12 +88,6 @@ class PieceCounter:
         return sum(map(self.words.__getitem__, text[text[0] == " ":].split(" ")))
 
 
-@lru_cache(maxsize=2)
-def counter(pieces: tuple[tuple[str, float], ...]) -> PieceCounter:
-    """One counter per Python worker and vocabulary."""
-    return PieceCounter(pieces)
-
-
 def count_pieces(docs: DataFrame, pieces: tuple[tuple[str, float], ...], id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """Number of unigram pieces in each whole text.
@@ -105,7 +98,7 @@ def count_pieces(docs: DataFrame, pieces: tuple[tuple[str, float], ...], id_col:
     sent = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = counter(sent.value).count
+        count = tool(PieceCounter, sent.value).count
         for batch in batches:
             counts = [count(t) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])

@@ -18,7 +18,6 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
@@ -28,7 +27,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.common import Kept
+from rillet.llm.common import Kept, tool
 from rillet.tables import table_path
 
 # Word boundaries of the byte-level tokenizers. The alternatives exclude each other by their
@@ -37,8 +36,8 @@ WORDS = regex.compile(r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{
 # A space before a character that is not white space always starts a word; any other does not.
 SPACE_INSIDE = re.compile(r" (?!\S)")
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-# Words and token pairs kept per Python worker (about 150 MB together).
-KEPT_WORDS, KEPT_PAIRS = 400_000, 500_000
+# Words and token pairs kept per Python worker (about 80 MB together).
+KEPT_WORDS, KEPT_PAIRS = 250_000, 200_000
 NO_LIMIT = 1 << 62
 
 
@@ -188,12 +187,6 @@ class BytePairCodec:
             return raw.decode(errors="replace").encode()
 
 
-@lru_cache(maxsize=2)
-def codec(spec: str) -> BytePairCodec:
-    """One codec per Python worker and vocabulary."""
-    return BytePairCodec(spec)
-
-
 def read_vocabulary(vocabulary: str | None = None) -> str:
     """The JSON text of a vocabulary file, by default ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -210,7 +203,7 @@ def map_texts(docs: DataFrame, keep: list[Column], text: Column, vocabulary: str
     spec = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kit = codec(spec.value)
+        kit = tool(BytePairCodec, spec.value)
         for batch in batches:
             # Small slices keep the ids of long texts from piling up.
             for at in range(0, batch.num_rows, 512):

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from rillet.llm.piece_counts import PieceCounter, count_pieces, read_pieces
-from rillet.llm.tokens import codec, read_vocabulary, token_digests
+from rillet.llm.tokens import BytePairCodec, read_vocabulary, token_digests
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +28,7 @@ def test_digests_match_the_tokenizers_library(odd_docs, odd_texts, tokenizer):
 
 
 def test_random_strings_and_ids(tokenizer):
-    kit, rng = codec(read_vocabulary()), random.Random(1)
+    kit, rng = BytePairCodec(read_vocabulary()), random.Random(1)
     for _ in range(5000):
         text = "".join(rng.choice("aeitnsrhoé l'\n1") for _ in range(rng.randint(1, 40)))
         assert np.frombuffer(kit.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
@@ -37,7 +37,7 @@ def test_random_strings_and_ids(tokenizer):
 
 
 def test_every_token_encodes_to_itself():
-    kit = codec(read_vocabulary())
+    kit = BytePairCodec(read_vocabulary())
     for text, rank in list(kit.rank_of.items())[::7]:
         assert kit._step_back(text) == kit.packed[rank]
 
