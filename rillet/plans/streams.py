@@ -87,38 +87,43 @@ def word_frequency_changelog_stream(spark: SparkSession, base_dir: str, folder:
 def order_money_windows_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Money per user in 5 s event-time windows on a live stream, with Spark's own 3 s watermark.
 
-    Windows are emitted (append mode) once the watermark passes them; records
-    behind the watermark are dropped.  Replayed copies are dropped within the
-    watermark.  Windows still open when the available input ends are not
-    emitted, which is the native behaviour of an append-mode stream.
+    Each micro-batch merges the windows it changed into a table keyed by user
+    and window, so windows still open at the end are there too.  Windows behind
+    the watermark take no more records.  Replayed copies count once.
     """
     run = folder or run_folder(spark, "order_money_windows_stream")
-    orders = (stream_table(spark, base_dir, "order_events", max_files_per_trigger=FILES_PER_TRIGGER)
-              .filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()))
-    timed = with_event_time(orders, "event_time").withWatermark("event_ts", "3 seconds")
-    deduped = timed.dropDuplicatesWithinWatermark(["seq"])
-    sums = window_aggregate_stream(deduped, ["user_id"], "event_ts", "5 seconds", None,
+    timed = _timed_orders(spark, base_dir, "event_ts").withWatermark("event_ts", "3 seconds")
+    sums = window_aggregate_stream(timed, ["user_id"], "event_ts", "5 seconds", None,
                                    [F.sum("money").cast("long").alias("money")])
-    run_available(sums, run)
-    return spark.read.parquet(f"{run}/data").select("user_id", "window_start", "window_end", "money")
+    return _merged_windows(sums, run).select("user_id", "window_start", "window_end", "money")
+
+
+def _timed_orders(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The order stream with an event-time column, each delivery once."""
+    orders = dedupe_by_seq(stream_table(spark, base_dir, "order_events", max_files_per_trigger=FILES_PER_TRIGGER))
+    return with_event_time(orders.filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()), "event_time", name)
+
+
+def _merged_windows(windows: DataFrame, run: str) -> DataFrame:
+    """Run an aggregation in update mode and keep the last result of each user and window."""
+    table = KeyedTable(windows.sparkSession, f"{run}/table", ["user_id", "window_start"], compact_every=10)
+    run_batches(windows, table.upsert, f"{run}/checkpoint", output_mode="update")
+    rows = table.read()
+    return windows.sparkSession.createDataFrame([], windows.schema) if rows is None else rows
 
 
 def order_window_stats_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Continuous SQL on a live order stream: count, max and min money per user and 5 s window.
 
     The stream is registered as the view ``order_events_stream`` with the
-    event-time column ``rowtime`` and a 5 s watermark; the SQL result is
-    written in append mode, so it is insert-only: each window once, when the
-    watermark passes it.
+    event-time column ``rowtime`` and a 5 s watermark; each micro-batch merges
+    the windows it changed into a table keyed by user and window.
     """
     run = folder or run_folder(spark, "order_window_stats_stream")
-    orders = (stream_table(spark, base_dir, "order_events", max_files_per_trigger=FILES_PER_TRIGGER)
-              .filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()))
-    timed = with_event_time(orders, "event_time", "rowtime").withWatermark("rowtime", "5 seconds")
-    timed.dropDuplicatesWithinWatermark(["seq"]).createOrReplaceTempView("order_events_stream")
-    stats = spark.sql(ORDER_WINDOW_STATS_STREAM_SPARK_SQL)
-    run_available(stats, run)
-    return spark.read.parquet(f"{run}/data")
+    timed = _timed_orders(spark, base_dir, "rowtime").withWatermark("rowtime", "5 seconds")
+    timed.createOrReplaceTempView("order_events_stream")
+    return _merged_windows(spark.sql(ORDER_WINDOW_STATS_STREAM_SPARK_SQL), run).select(
+        "user_id", "window_start", "window_end", "order_count", "max_money", "min_money")
 
 
 ORDER_WINDOW_STATS_STREAM_SPARK_SQL = """
@@ -253,9 +258,7 @@ def order_windows_allowed_lateness_stream(spark: SparkSession, base_dir: str,
     change it; every emission is kept with the micro-batch that produced it.
     """
     run = folder or run_folder(spark, "order_windows_allowed_lateness_stream")
-    orders = (stream_table(spark, base_dir, "order_events", max_files_per_trigger=FILES_PER_TRIGGER)
-              .filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()))
-    timed = with_event_time(orders, "event_time")
+    timed = _timed_orders(spark, base_dir, "event_ts")
     sums = allowed_lateness_stream(timed, ["user_id"], "event_ts", "5 seconds", 3, 3,
                                    [F.sum("money").cast("long").alias("money")])
     emissions = KeyedTable(spark, f"{run}/emissions", ["user_id", "window_start", "batch_id"])
@@ -296,11 +299,19 @@ def sensor_count_tumbling_stream(spark: SparkSession, base_dir: str, folder: str
 
 
 def sensor_sessions_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Sessions of sensor readings on a live stream (10 s gap, arrival time, 10 s watermark), append mode."""
-    readings = _sensor_readings_stream(spark, base_dir)
-    sessions = session_stream(readings, ["sensor_id"], "arrival_time", "10 seconds", "10 seconds",
+    """Sessions of sensor readings on a live stream (10 s gap, arrival time).
+
+    Every micro-batch writes all sessions so far; the last one holds the result.
+    """
+    run = folder or run_folder(spark, "sensor_sessions_stream")
+    sessions = session_stream(_sensor_readings_stream(spark, base_dir), ["sensor_id"], "arrival_time", "10 seconds",
                               [F.count(F.lit(1)).alias("readings"), F.sum("count").cast("long").alias("total_count")])
-    return _run_to_folder(spark, sessions, "sensor_sessions_stream", folder)
+    table = KeyedTable(spark, f"{run}/sessions", ["sensor_id", "session_start"])
+    run_batches(sessions, table.write_batch, f"{run}/checkpoint", output_mode="complete")
+    batches = table.committed()
+    if not batches:
+        return spark.createDataFrame([], sessions.schema)
+    return table.history().filter(F.col("batch_id") == batches[-1]).drop("batch_id")
 
 
 def sensor_tumbling_ingest_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:

@@ -49,12 +49,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, durable tables and job outputs.
 
     It is the cluster's ``spark.checkpoint.dir``.  When the session has none,
-    a folder under the warehouse directory (shared storage on a cluster) is
-    used and registered as the checkpoint directory.
+    a local session uses a folder under the warehouse directory; on a cluster
+    that is an error, since the executors would not share it.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_rillet_checkpoints"
     if not sc.getCheckpointDir():   # DataFrame.checkpoint() needs it on the context

@@ -20,22 +20,13 @@ from rillet.streaming.runner import run_batches
 # Keyed output tables are compacted into a snapshot every this many batches.
 COMPACT_EVERY = 10
 
-# Exact copies of a record share its arrival time; deduplication state older
-# than this is dropped.
-DEDUP_HORIZON = "10 minutes"
 
+def dedupe_by_seq(stream: DataFrame, seq: str = "seq") -> DataFrame:
+    """Drop replayed deliveries (same ``seq``), in whatever order the records arrive.
 
-def dedupe_by_seq(stream: DataFrame, seq: str = "seq", arrival: str = "ingest_time",
-                  horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Drop replayed deliveries (same ``seq``) with state bounded by the arrival-time watermark.
-
-    A replay carries its original's arrival time, and the stream delivers
-    records in arrival order, so copies meet within ``horizon``.  A record that
-    arrives more than ``horizon`` behind the newest one is behind the watermark
-    and is dropped by Spark, so ``horizon`` must exceed the disorder of the
-    input files.
+    The state store keeps one entry per record, the price of losing none.
     """
-    return stream.withWatermark(arrival, horizon).dropDuplicates([seq, arrival])
+    return stream.dropDuplicates([seq])
 
 
 def resumable_user_totals(stream: DataFrame, table_path: str, checkpoint: str,
@@ -82,14 +73,19 @@ def upsert_frequency_sums(tallies: DataFrame, table_path: str, checkpoint: str,
 
 def first_arrivals_table(stream: DataFrame, table_path: str, checkpoint: str,
                          timeout_s: float | None = None) -> KeyedTable:
-    """Keep the first arrival of each order id: insert only ids the table does not hold yet."""
+    """Keep the arrival with the smallest ``seq`` of each order id, in whatever order they are read."""
     table = KeyedTable(stream.sparkSession, table_path, ["order_id"], COMPACT_EVERY)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         first = F.min(F.struct("seq", "user_id", "money", "event_time")).alias("r")
         firsts = (batch.groupBy("order_id").agg(first)
                        .select("order_id", "r.seq", "r.user_id", "r.money", "r.event_time"))
-        table.insert_new(firsts, batch_id)
+        earlier = table.read(before=batch_id)
+        if earlier is not None:
+            known = earlier.select("order_id", F.col("seq").alias("_known"))
+            firsts = (firsts.join(known, "order_id", "left")
+                            .filter(F.col("_known").isNull() | (F.col("seq") < F.col("_known"))).drop("_known"))
+        table.upsert(firsts, batch_id)
 
     run_batches(stream, merge, checkpoint, timeout_s=timeout_s)
     return table

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators.lateness import ALLOWED, ON_TIME, TOO_LATE, lateness_classes
 from rillet.sinks.tables import KeyedTable
-from rillet.streaming.runner import run_batches
+from rillet.streaming.runner import require_order, run_batches
 
 
 def exact_window_stream(stream: DataFrame, key: str, seq: str, time_ms: str, value: str,
@@ -57,7 +57,7 @@ def exact_window_stream(stream: DataFrame, key: str, seq: str, time_ms: str, val
                                window_ms, delay_ms, lateness_ms)
         if step is None:
             return
-        classified, new_high = step
+        classified, new_high, marked = step
         too_late.write_batch(classified.filter(F.col("class") == TOO_LATE)
                              .select(seq, key, time_ms, value, *extra), batch_id)
         kept = classified.filter(F.col("class") != TOO_LATE)
@@ -87,7 +87,7 @@ def exact_window_stream(stream: DataFrame, key: str, seq: str, time_ms: str, val
         changed = merged.filter(F.col("_touched") | ~F.col("open")).drop("_touched")
         fired.write_batch(changed.filter(~F.col("open")).drop("open"), batch_id)
         windows.write_batch(changed, batch_id)
-        marks.write_batch(spark.createDataFrame([("all", int(new_high))], "scope string, high long"), batch_id)
+        marks.write_batch(marked, batch_id)
 
     run_batches(stream, handle, f"{folder}/checkpoint", timeout_s=timeout_s)
     return fired, windows, too_late
@@ -97,19 +97,22 @@ def _classify_batch(batch: DataFrame, batch_id: int, marks: KeyedTable, key: str
                     keep: list[str], window_ms: int, delay_ms: int, lateness_ms: int):
     """Classify one micro-batch's records with the watermark carried from earlier batches.
 
-    Returns ``(classified, new_high)`` or None for a batch without timed
-    records; ``new_high`` is the high-water mark after the batch, which the
-    caller stores once its own outputs are written.
+    Returns ``(classified, new_high, marked)`` or None for a batch without timed
+    records; ``new_high`` is the high-water mark after the batch, and ``marked``
+    the row that the caller stores once its own outputs are written.
     """
     spark = batch.sparkSession
     rows = (batch.filter(F.col(key).isNotNull() & F.col(time_ms).isNotNull())
                  .select(F.col(seq).cast("long").alias(seq), key, F.col(time_ms).cast("long").alias(time_ms),
                          *keep))
-    stats = rows.agg(F.min(seq).alias("first"), F.max(time_ms).alias("high")).first()
+    stats = rows.agg(F.min(seq).alias("first"), F.max(seq).alias("last"),
+                     F.max(time_ms).alias("high")).first()
     if stats["first"] is None:
         return None
     prior = marks.read(before=batch_id)
-    high = prior.first()["high"] if prior is not None else None   # one row
+    mark = prior.first() if prior is not None else None   # one row
+    high = mark["high"] if mark else None
+    require_order(mark["last"] if mark else None, stats["first"], seq)
     timed = rows
     if high is not None:
         carry = spark.createDataFrame([(stats["first"] - 1, high)], f"{seq} long, {time_ms} long")
@@ -117,7 +120,8 @@ def _classify_batch(batch: DataFrame, batch_id: int, marks: KeyedTable, key: str
     classified = (lateness_classes(timed, time_ms, window_ms, delay_ms, lateness_ms, seq=seq)
                   .filter(F.col(seq) >= F.lit(stats["first"])))
     new_high = stats["high"] if high is None else max(high, stats["high"])
-    return classified, new_high
+    marked = spark.createDataFrame([("all", int(new_high), int(stats["last"]))], "scope string, high long, last long")
+    return classified, new_high, marked
 
 
 def lateness_classes_stream(stream: DataFrame, key: str, seq: str, time_ms: str, window_ms: int, delay_ms: int,
@@ -131,9 +135,9 @@ def lateness_classes_stream(stream: DataFrame, key: str, seq: str, time_ms: str,
         step = _classify_batch(batch, batch_id, marks, key, seq, time_ms, [], window_ms, delay_ms, lateness_ms)
         if step is None:
             return
-        classified, new_high = step
+        classified, _, marked = step
         classes.write_batch(classified.select(seq, key, time_ms, "window_start_ms", "watermark", "class"), batch_id)
-        marks.write_batch(spark.createDataFrame([("all", int(new_high))], "scope string, high long"), batch_id)
+        marks.write_batch(marked, batch_id)
 
     run_batches(stream, handle, f"{folder}/checkpoint", timeout_s=timeout_s)
     return classes

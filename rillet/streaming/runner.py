@@ -12,6 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+def require_order(last: int | None, first: int, column: str) -> None:
+    """Stop a job that needs its input in order when a micro-batch starts before the last one ended."""
+    if last is not None and first <= last:
+        raise ValueError(f"records must arrive in the order of {column}: {first} came after {last}")
+
+
+def finished(query: StreamingQuery, timeout_s: float | None) -> StreamingQuery:
+    """Wait for the query to end; one that still runs after ``timeout_s`` is stopped and is an error."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
+        query.stop()
+        raise TimeoutError(f"the stream was not done after {timeout_s} s; run it again to go on from its checkpoint")
+    return query
+
+
 def run_available(stream: DataFrame, out_dir: str, fmt: str = "parquet", output_mode: str = "append",
                   checkpoint: str | None = None, options: dict[str, str] | None = None,
                   timeout_s: float | None = None) -> StreamingQuery:
@@ -24,9 +40,7 @@ def run_available(stream: DataFrame, out_dir: str, fmt: str = "parquet", output_
         writer = writer.option("path", f"{out_dir}/data")
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
-    query = writer.start()
-    query.awaitTermination(timeout_s)
-    return query
+    return finished(writer.start(), timeout_s)
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
@@ -42,6 +56,4 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
               .outputMode(output_mode))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     query = writer.start()
-    if not processing_time:
-        query.awaitTermination(timeout_s)
-    return query
+    return query if processing_time else finished(query, timeout_s)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators.changelog import retract_changelog
 from rillet.sinks.tables import KeyedTable
-from rillet.streaming.runner import run_batches
+from rillet.streaming.runner import require_order, run_batches
 
 
 def with_event_time(df: DataFrame, time_ms: str, name: str = "event_ts") -> DataFrame:
@@ -40,13 +40,13 @@ def window_aggregate_stream(stream: DataFrame, keys: list[str], ts: str, size: s
     return out.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *values)
 
 
-def session_stream(stream: DataFrame, keys: list[str], ts: str, gap: str, delay: str, aggs: list) -> DataFrame:
-    """Per key, sessions that end after more than ``gap`` of silence, on a watermarked stream.
+def session_stream(stream: DataFrame, keys: list[str], ts: str, gap: str, aggs: list) -> DataFrame:
+    """Per key, sessions that end after more than ``gap`` of silence.
 
-    A session is emitted (append mode) once the watermark passes its end.
+    For complete mode, in which Spark keeps every session and joins two when a
+    record between them comes late.
     """
-    out = (stream.withWatermark(ts, delay)
-                 .groupBy(*keys, F.session_window(ts, gap).alias("s"))
+    out = (stream.groupBy(*keys, F.session_window(ts, gap).alias("s"))
                  .agg(*aggs))
     values = [c for c in out.columns if c not in keys and c != "s"]
     return out.select(*keys, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), *values)
@@ -77,14 +77,17 @@ def changelog_stream(stream: DataFrame, key: str, seq: str, value: str, table_pa
     spark = stream.sparkSession
     totals = KeyedTable(spark, table_path, [key], compact_every=10)
     changes_out = KeyedTable(spark, out_path, [seq, "is_add"])
+    marks = KeyedTable(spark, f"{table_path}_order", ["scope"], compact_every=10)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col(seq).cast("long").alias(seq), F.col(key), F.col(value).cast("long").alias(value))
         prior = totals.read(before=batch_id)
+        first, last = rows.agg(F.min(seq), F.max(seq)).first()
+        if first is None:
+            return
+        mark = marks.read(before=batch_id)
+        require_order(mark.first()["last"] if mark is not None else None, first, seq)
         if prior is not None:
-            first = rows.agg(F.min(seq)).first()[0]
-            if first is None:
-                return
             carry = (prior.join(rows.select(key).distinct(), key, "left_semi")
                           .select(F.lit(first - 1).alias(seq), key, F.col("total").alias(value)))
             changes = retract_changelog(carry.unionByName(rows), key, seq, value).filter(F.col(seq) >= F.lit(first))
@@ -93,6 +96,7 @@ def changelog_stream(stream: DataFrame, key: str, seq: str, value: str, table_pa
         changes_out.write_batch(changes, batch_id)
         carried = rows if prior is None else carry.unionByName(rows)
         totals.write_batch(carried.groupBy(key).agg(F.sum(value).alias("total")), batch_id)
+        marks.write_batch(spark.createDataFrame([("all", int(last))], "scope string, last long"), batch_id)
 
     run_batches(stream, handle, checkpoint, timeout_s=timeout_s)
     return changes_out

@@ -186,7 +186,7 @@ def test_native_window_stream_is_insert_only_and_bounded_by_batch(spark, sf):
         f"""SELECT user_id, make_timestamp(CAST(floor(event_time / 5000) AS BIGINT) * 5000000), count(DISTINCT seq)
             FROM '{sf}/order_events.parquet' WHERE user_id IS NOT NULL AND event_time IS NOT NULL
             GROUP BY ALL""").fetchall()}
-    assert all(r.order_count <= exact[(r.user_id, r.window_start)] for r in got)
+    assert {(r.user_id, r.window_start): r.order_count for r in got} == exact
 
 
 def test_compacted_table_reads_the_same(spark, scratch_dir):
@@ -220,7 +220,7 @@ def test_ingest_time_windows_keep_every_reading(spark, sf):
     assert windows and sum(r.total_count for r in windows) == total
     sessions = sensor_sessions_stream(spark, sf).collect()
     assert sessions and all(r.session_end > r.session_start for r in sessions)
-    assert sum(r.total_count for r in sessions) <= total
+    assert sum(r.total_count for r in sessions) == total
 
 
 def test_stream_table_reads_file_and_folder_layouts(spark, scratch_dir):
