@@ -13,7 +13,7 @@ from rillet.functions.time import signed_integer
 
 # A UUID written as text: five hyphen-separated groups of 8, 4, 4, 4 and 12
 # hexadecimal digits, either case.
-UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
+UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}\z"
 
 # The common web access-log layout: client IPv4 address (octets 0-255), two dashes, the time
 # in brackets as dd/Mon/yyyy:HH:mm:ss +hhmm, the quoted request (method, target,
@@ -73,7 +73,7 @@ def parse_access_log(body: Column | str) -> Column:
     method = F.substring(F.get(parts, 5), 2, 1 << 20)
     target = F.get(parts, 6)
     status = F.get(parts, 8).try_cast("int")
-    size = F.get(parts, 9).try_cast("long")
+    size = F.regexp_extract(F.get(parts, 9), r"^\d+", 0).try_cast("long")   # anything may follow the digits
     request_time = F.try_to_timestamp(stamp, F.lit(ACCESS_LOG_TIME_FORMAT))
     valid = matched & request_time.isNotNull() & status.isNotNull() & size.isNotNull()
     return F.struct(

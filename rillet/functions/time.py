@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
+# The last epoch millisecond that a timestamp, in 64-bit microseconds, can hold.
+MAX_MILLIS = (2**63 - 1) // 1000
 
 
 def _col(c: Column | str) -> Column:
@@ -65,10 +67,10 @@ def utc_hhmm(ms: Column | str) -> Column:
 def digits_to_long(s: Column | str) -> Column:
     """A string of decimal digits (no sign, no spaces) as a long; anything else gives null."""
     c = _col(s)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("long"))
 
 
 def signed_integer(s: Column | str, type_name: str = "long") -> Column:
     """A base-10 integer with an optional sign, within the type's range; else null."""
     c = _col(s)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast(type_name))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast(type_name))

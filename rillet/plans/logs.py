@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from rillet.functions.parsing import parse_access_log, status_and_bytes
 from rillet.functions.text import last_folder_name
-from rillet.functions.time import digits_to_long, floor_millis, millis_to_time, utc_date_string, utc_hhmm
+from rillet.functions.time import MAX_MILLIS, digits_to_long, floor_millis, millis_to_time, utc_date_string, utc_hhmm
 from rillet.session import run_folder
-from rillet.sinks.files import write_rolling_text
+from rillet.sinks.files import roll_stream, write_rolling_text
 from rillet.tables import read_table, stream_table
 
 BUCKET_MS = 600_000
@@ -30,8 +30,9 @@ def distinct_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def header_time_ms(headers: str = "headers"):
-    """The ``timestamp`` header as epoch milliseconds when it is a string of digits, else null."""
-    return digits_to_long(F.col(headers).getItem("timestamp"))
+    """The ``timestamp`` header as epoch milliseconds; null unless it is digits that fit a timestamp."""
+    ms = digits_to_long(F.col(headers).getItem("timestamp"))
+    return F.when(ms <= MAX_MILLIS, ms)
 
 
 def parsed_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,37 +105,30 @@ def time_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def log_time_buckets(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """File events under ``day/bucket`` folders (yy-MM-dd / HHmm of 10-minute buckets, UTC).
+    """File events under ``day=yy-MM-dd/bucket=HHmm`` folders of 10-minute buckets, UTC.
 
     Bodies are written as ``events-*.txt`` files; events without a usable
     time are set aside in a quarantine folder.
     """
     out = out_dir or run_folder(spark, "log_time_buckets")
-    b = time_buckets(spark, base_dir)
-    b.filter(F.col("ms").isNull()).select("spool_file", "line_no", "body").write.parquet(f"{out}/quarantine")
-    kept = b.filter(F.col("ms").isNotNull())
-    write_rolling_text(kept, f"{out}/events", value="body", prefix="events-", suffix=".txt",
-                       folders=["day", "bucket"])
+    # Duplicates are dropped once; the outputs are made from what is written here.
+    time_buckets(spark, base_dir).write.parquet(f"{out}/filed")
+    filed = spark.read.parquet(f"{out}/filed")
+    filed.filter(F.col("ms").isNull()).select("spool_file", "line_no", "body").write.parquet(f"{out}/quarantine")
+    kept = filed.filter(F.col("ms").isNotNull())
+    write_rolling_text(kept, f"{out}/events", value="body", prefix="events", folders=["day", "bucket"])
     return kept.select("spool_file", "line_no", "day", "bucket", "body")
 
 
-def log_rolling_files(spark: SparkSession, base_dir: str, max_records: int = 500,
-                      max_bytes: int = 64 * 1024) -> DataFrame:
-    """Stream log bodies into text files that roll on a line or size limit (time: the trigger).
+def log_rolling_files(spark: SparkSession, base_dir: str, max_records: int = 1_000_000) -> DataFrame:
+    """Stream log bodies into text files that roll over on a line limit or with the next trigger.
 
     Returns one row per written file: ``file``, ``lines`` and ``bytes``.
     """
-    from rillet.sinks.files import register, rolling_text_options
-    from rillet.streaming.runner import run_available
-
-    register(spark)
     out = run_folder(spark, "log_rolling_files")
-    stream = stream_table(spark, base_dir, "log_events").select("body")
-    run_available(stream, out, fmt="rillet_text",
-                  options={k: v for k, v in rolling_text_options(f"{out}/data", "body", "access-", ".log",
-                                                                 max_records, max_bytes).items()
-                           if k != "path"})
-    files = spark.read.text(f"{out}/data").select(F.col("_metadata.file_name").alias("file"), "value")
+    roll_stream(stream_table(spark, base_dir, "log_events"), f"{out}/data", f"{out}/checkpoint", "body", "access",
+                max_records)
+    files = spark.read.option("lineSep", "\n").text(f"{out}/data").select(F.col("_metadata.file_path").alias("file"), "value")
     return files.groupBy("file").agg(F.count(F.lit(1)).alias("lines"),
                                      F.sum(F.octet_length("value") + 1).cast("long").alias("bytes"))
 

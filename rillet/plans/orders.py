@@ -121,14 +121,17 @@ def order_window_trace(spark: SparkSession, base_dir: str) -> DataFrame:
              .select("user_id", *_window_cols(), "event_times"))
 
 
-def order_windows_allowed_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_windows_allowed_lateness(spark: SparkSession, base_dir: str, too_late_path: str | None = None) -> DataFrame:
     """Money per user and 5 s window with 3 s delay and 3 s allowed lateness.
 
     A window emits once when the watermark first passes it (if it has on-time
     records) and once more for each allowed late record; ``money`` is the final
-    total and ``emissions`` the number of results emitted.
+    total and ``emissions`` the number of results emitted.  Records too late even
+    for that are written to a side output.
     """
     c = _classified(spark, base_dir, DELAY_MS, LATENESS_MS)
+    order_too_late_records(spark, base_dir).write.parquet(
+        too_late_path or run_folder(spark, "order_windows_allowed_lateness") + "/too_late")
     kept = c.filter(F.col("class") != TOO_LATE)
     return (kept.groupBy("user_id", "window_start_ms", "window_end_ms")
                 .agg(F.sum("money").alias("money"),
@@ -208,11 +211,17 @@ def order_events_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_odd_even_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Route orders to the side outputs ``odd`` and ``even`` by money; the main output stays empty."""
+    """Route orders to the side outputs ``odd`` and ``even`` by money; the main output stays empty.
+
+    Each output is written to a folder of its own; the result reads them back together.
+    """
     base = distinct_orders(spark, base_dir).filter(F.col("money").isNotNull())
     tag = F.when(F.col("money") % 2 == 0, F.lit("even")).otherwise(F.lit("odd"))
     outputs = route_by_tag(base.select("seq", "money"), tag, ["odd", "even"])
-    return outputs["odd"].unionByName(outputs["even"])
+    out = run_folder(spark, "order_odd_even_split")
+    for name, rows in outputs.items():
+        rows.write.parquet(f"{out}/{name}")
+    return spark.read.parquet(*[f"{out}/{name}" for name in outputs])
 
 
 # --------------------------------------------------------------- sketches ---

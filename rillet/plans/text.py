@@ -60,8 +60,8 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
 
     Words come from lines, so they hold no line breaks, but they may hold tabs.
     """
-    pattern = r"^(.*)\t([0-9]+)$"
-    back = spark.read.text(path)
+    pattern = r"(?s)^(.*)\t([0-9]+)\z"
+    back = spark.read.option("lineSep", "\n").text(path)
     return back.select(F.regexp_extract("value", pattern, 1).alias("word"),
                        F.regexp_extract("value", pattern, 2).cast("long").alias("count"))
 
@@ -75,7 +75,7 @@ def word_count_folder(spark: SparkSession, input_dir: str, output_dir: str) -> D
 
 
 def word_count_whitespace(spark: SparkSession, base_dir: str, output_dir: str | None = None,
-                          max_records: int = 10_000) -> DataFrame:
+                          max_records: int = 5_000_000) -> DataFrame:
     """Word count over whitespace runs, summed per word by a keyed reduce, written as rolling part files.
 
     Part files are named ``wordcount-<...>.txt`` and roll over every
@@ -85,9 +85,9 @@ def word_count_whitespace(spark: SparkSession, base_dir: str, output_dir: str |
     counts = keyed_reduce(ones, ["word"], "count", "sum").withColumn("count", F.col("count").cast("long"))
     out = output_dir or run_folder(spark, "word_count_whitespace")
     rendered = counts.select(F.format_string("(%s,%d)", "word", "count").alias("value"))
-    write_rolling_text(rendered, out, prefix="wordcount-", suffix=".txt", max_records=max_records)
-    pattern = r"^\((.*),([0-9]+)\)$"
-    back = spark.read.text(out)
+    write_rolling_text(rendered, out, prefix="wordcount", max_records=max_records)
+    pattern = r"(?s)^\((.*),([0-9]+)\)\z"
+    back = spark.read.option("lineSep", "\n").text(out)
     return back.select(F.regexp_extract("value", pattern, 1).alias("word"),
                        F.regexp_extract("value", pattern, 2).cast("long").alias("count"))
 
@@ -165,7 +165,7 @@ def write_lines_read_back(spark: SparkSession, df: DataFrame, value: str, num_fi
                           path: str) -> DataFrame:
     """Write ``value`` as lines into ``num_files`` files of ``path``; read back ``file_no, value``."""
     write_text_files(df, value, path, num_files)
-    back = read_text_with_files(spark, path)
+    back = read_text_with_files(spark, path, line_sep="\n")
     names = back.select("file_name").distinct()
     numbered = names.select("file_name", (F.row_number().over(Window.orderBy("file_name")) - 1)
                             .cast("int").alias("file_no"))

@@ -1,36 +1,18 @@
-"""Text file sinks.
+"""Text file sinks, by Spark's own text writer.
 
-``write_text_files`` is Spark's text writer: one line per record into ``n``
-part files of a folder.  Spark names its part files itself and has no size
-limit, so the ``rillet_text`` data source below adds what log pipelines need:
-
-* a file name prefix and suffix (``events-...``, ``.txt``);
-* rolling to a new file after a number of lines or bytes, whichever comes first
-  (a time limit is the trigger interval of a stream);
-* sub-folders named by column values (``day/bucket``), written as raw values;
-* a commit protocol: tasks write under ``_temporary/<job>/`` and the driver
-  moves the files of successful tasks into place; stream batches get names
-  derived from the batch id, so a replayed batch replaces its own files.
-
-Files go through ``pyarrow.fs``, so the same code writes to a local folder,
-HDFS or an object store.
+``write_text_files`` writes one line per record into part files of a folder;
+``write_rolling_text`` adds a file name prefix, a limit of lines per file and
+sub-folders named by column values; ``roll_stream`` does so on a stream, where
+the trigger interval is the time limit.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import (
-    DataSource,
-    DataSourceArrowWriter,
-    DataSourceStreamArrowWriter,
-    WriterCommitMessage,
-)
+from pyspark.sql.streaming import StreamingQuery
 
-FORMAT = "rillet_text"
+from rillet.streaming.runner import run_batches
 
 
 def write_text_files(df: DataFrame, value: str, path: str, num_files: int | None = None,
@@ -42,216 +24,38 @@ def write_text_files(df: DataFrame, value: str, path: str, num_files: int | None
     lines.write.mode(mode).text(path)
 
 
-def read_text_with_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of every file under ``path`` with the file they came from (gzip by extension)."""
-    return (spark.read.option("recursiveFileLookup", "true").text(path)
+def read_text_with_files(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+    """Lines of every file under ``path`` with the file they came from (gzip by extension).
+
+    Lines end at any of the usual line ends, or only at ``line_sep`` if it is given.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
+    return (reader.text(path)
             .select(F.col("_metadata.file_path").alias("file_path"),
                     F.col("_metadata.file_name").alias("file_name"), "value"))
 
 
-def _filesystem(path: str):
-    from pyarrow import fs
-
-    if "://" in path:
-        return fs.FileSystem.from_uri(path)
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return fs.LocalFileSystem(), path
-
-
-@dataclass
-class _Written(WriterCommitMessage):
-    moves: list = field(default_factory=list)   # (temporary path, final path)
-    lines: int = 0
-
-
-class _RollingFiles:
-    """Per-task state: one open file per folder, rolled on line or byte limits."""
-
-    def __init__(self, options: dict, temp_root: str, name_stem: str):
-        opts = {k.lower(): v for k, v in options.items()}  # Spark passes option keys lower-cased
-        self.fs, self.root = _filesystem(opts["path"])
-        _, self.temp_root = _filesystem(temp_root)
-        self.prefix = opts.get("prefix", "part-")
-        self.suffix = opts.get("suffix", ".txt")
-        self.max_records = int(opts.get("maxrecords", "0"))
-        self.max_bytes = int(opts.get("maxbytes", "0"))
-        self.value = opts.get("valuecolumn", "value")
-        folders = opts.get("foldercolumns", "")
-        self.folder_cols = [c for c in folders.split(",") if c]
-        self.stem = name_stem
-        self.open: dict[tuple, list] = {}   # folder -> [stream, lines, bytes, seq, temp, final]
-        self.message = _Written()
-
-    def _name(self, seq: int) -> str:
-        return f"{self.prefix}{self.stem}-{seq:04d}{self.suffix}"
-
-    def _start(self, folder: tuple, seq: int) -> list:
-        sub = "/".join(str(v) for v in folder)
-        rel = f"{sub}/{self._name(seq)}" if sub else self._name(seq)
-        temp = f"{self.temp_root}/{rel}"
-        self.fs.create_dir(temp.rsplit("/", 1)[0], recursive=True)
-        return [self.fs.open_output_stream(temp), 0, 0, seq, temp, f"{self.root}/{rel}"]
-
-    def _close(self, state: list) -> None:
-        state[0].close()
-        self.message.moves.append((state[4], state[5]))
-
-    def add(self, folder: tuple, line: str) -> None:
-        data = (line + "\n").encode("utf-8")
-        state = self.open.get(folder)
-        if state is not None and state[1] > 0 and (
-                (self.max_records and state[1] >= self.max_records)
-                or (self.max_bytes and state[2] + len(data) > self.max_bytes)):
-            self._close(state)
-            state = None
-            seq = self.open.pop(folder)[3] + 1
-        else:
-            seq = 0
-        if state is None:
-            state = self._start(folder, seq)
-            self.open[folder] = state
-        state[0].write(data)
-        state[1] += 1
-        state[2] += len(data)
-        self.message.lines += 1
-
-    def write_batches(self, batches) -> _Written:
-        for batch in batches:
-            cols = batch.to_pydict()
-            values = cols[self.value]
-            keys = [cols[c] for c in self.folder_cols]
-            for i, v in enumerate(values):
-                folder = tuple("" if k[i] is None else k[i] for k in keys)
-                self.add(folder, "" if v is None else str(v))
-        for state in self.open.values():
-            self._close(state)
-        self.open.clear()
-        return self.message
-
-
-def _task_stem() -> str:
-    from pyspark import TaskContext
-
-    ctx = TaskContext.get()
-    part = ctx.partitionId() if ctx is not None else 0
-    return f"{part:05d}"
-
-
-def _finish(opts: dict, messages, temp_root: str) -> None:
-    fs, _ = _filesystem(opts["path"])
-    for m in messages:
-        if m is None:
-            continue
-        for temp, final in m.moves:
-            fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
-            try:
-                fs.delete_file(final)
-            except FileNotFoundError:
-                pass
-            fs.move(temp, final)
-    _discard(opts, temp_root)
-
+def write_rolling_text(df: DataFrame, path: str, value: str = "value", prefix: str = "part", max_records: int = 0,
+                       folders: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write ``value`` as lines into files named ``<prefix>-...txt`` that roll over after ``max_records`` lines.
 
-def _discard(opts: dict, temp_root: str) -> None:
-    fs, _ = _filesystem(opts["path"])
-    from pyarrow.fs import FileSelector
-
-    _, temp = _filesystem(temp_root)
-    try:
-        fs.delete_dir(temp)
-        parent = temp.rsplit("/", 1)[0]
-        if not fs.get_file_info(FileSelector(parent, allow_not_found=True)):
-            fs.delete_dir(parent)  # the shared _temporary folder, once no job uses it
-    except FileNotFoundError:
-        pass
-
-
-class _BatchWriter(DataSourceArrowWriter):
-    def __init__(self, opts: dict):
-        self.opts = opts
-        self.job = uuid.uuid4().hex[:12]
-        self.temp_root = f"{opts['path'].rstrip('/')}/_temporary/{self.job}"
-
-    def write(self, iterator):
-        attempt = uuid.uuid4().hex[:8]
-        files = _RollingFiles(self.opts, f"{self.temp_root}/{attempt}", f"{self.job}-{_task_stem()}")
-        return files.write_batches(iterator)
-
-    def commit(self, messages):
-        _finish(self.opts, messages, self.temp_root)
-
-    def abort(self, messages):
-        _discard(self.opts, self.temp_root)
-
-
-class _StreamWriter(DataSourceStreamArrowWriter):
-    def __init__(self, opts: dict):
-        self.opts = opts
-        self.query = uuid.uuid4().hex[:8]
-
-    def _temp_root(self, batch_id: int) -> str:
-        return f"{self.opts['path'].rstrip('/')}/_temporary/batch-{batch_id}-{self.query}"
-
-    def write(self, iterator):
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        prop = ctx.getLocalProperty("streaming.sql.batchId") if ctx else None
-        attempt = uuid.uuid4().hex[:8]
-        if prop is None:   # without a batch id, names must still never collide
-            batch_id, stem = -1, f"u{uuid.uuid4().hex[:12]}-{_task_stem()}"
-        else:
-            batch_id = int(prop)
-            stem = f"b{batch_id:06d}-{_task_stem()}"
-        files = _RollingFiles(self.opts, f"{self._temp_root(batch_id)}/{attempt}", stem)
-        return files.write_batches(iterator)
-
-    def commit(self, messages, batchId):
-        _finish(self.opts, messages, self._temp_root(batchId))
-
-    def abort(self, messages, batchId):
-        _discard(self.opts, self._temp_root(batchId))
-
-
-class RollingTextDataSource(DataSource):
-    """``df.write.format("rillet_text")``: prefixed, rolling text files in column-named folders.
-
-    Options: ``path``, ``valueColumn`` (default ``value``), ``prefix``,
-    ``suffix``, ``maxRecords``, ``maxBytes`` (0 disables a limit) and
-    ``folderColumns`` (comma-separated).
+    ``folders`` names columns whose values become sub-folders, ``<column>=<value>``.
     """
+    writer = df.select(*(folders or []), F.col(value).cast("string").alias("value")).write.mode(mode)
+    if folders:
+        writer = writer.partitionBy(*folders)
+    writer.option("mapreduce.output.basename", prefix).option("maxRecordsPerFile", max_records).text(path)
 
-    @classmethod
-    def name(cls) -> str:
-        return FORMAT
-
-    def writer(self, schema, overwrite):
-        return _BatchWriter(dict(self.options))
 
-    def streamWriter(self, schema, overwrite):
-        return _StreamWriter(dict(self.options))
-
-
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(RollingTextDataSource)
-
-
-def rolling_text_options(path: str, value: str = "value", prefix: str = "part-", suffix: str = ".txt",
-                         max_records: int = 0, max_bytes: int = 0,
-                         folders: list[str] | None = None) -> dict[str, str]:
-    return {"path": path, "valueColumn": value, "prefix": prefix, "suffix": suffix,
-            "maxRecords": str(max_records), "maxBytes": str(max_bytes),
-            "folderColumns": ",".join(folders or [])}
+def roll_stream(stream: DataFrame, path: str, checkpoint: str, value: str = "value", prefix: str = "part",
+                max_records: int = 0, processing_time: str | None = None) -> StreamingQuery:
+    """Write a stream's lines to files that roll over after ``max_records`` lines or with the next trigger.
 
+    Each micro-batch has a folder of its own, ``batch=<n>``, which a replay replaces.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_rolling_text(batch, f"{path}/batch={batch_id}", value, prefix, max_records, mode="overwrite")
 
-def write_rolling_text(df: DataFrame, path: str, value: str = "value", prefix: str = "part-",
-                       suffix: str = ".txt", max_records: int = 0, max_bytes: int = 0,
-                       folders: list[str] | None = None) -> None:
-    """Write ``value`` as lines into prefixed files that roll on line or byte limits."""
-    register(df.sparkSession)
-    cols = list(dict.fromkeys([value] + list(folders or [])))
-    (df.select(*[F.col(c).cast("string").alias(c) for c in cols])
-       .write.format(FORMAT).mode("append")
-       .options(**rolling_text_options(path, value, prefix, suffix, max_records, max_bytes, folders))
-       .save())
+    return run_batches(stream, write, checkpoint, processing_time=processing_time)

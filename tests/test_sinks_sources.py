@@ -36,18 +36,17 @@ def test_word_count_over_plain_and_gzip_files(spark, scratch_dir):
     assert written == sorted(["hello\t4", "shell\t2", "jack\t2", "ross\t1"])
 
 
-def test_rolling_files_roll_on_lines_and_bytes(spark, scratch_dir):
-    rows = [(f"line-{i:03d}", "d1" if i % 2 else "d2") for i in range(100)]
+def test_rolling_files_roll_on_lines(spark, scratch_dir):
+    rows = [(f"line-{i:03d}\r\u2028", "d1" if i % 2 else "d2") for i in range(100)]
     df = spark.createDataFrame(rows, "value string, day string").repartition(1)
     out = os.path.join(scratch_dir, "roll")
-    write_rolling_text(df, out, prefix="events-", suffix=".txt", max_records=10, max_bytes=60, folders=["day"])
-    back = read_text_with_files(spark, out).collect()
+    write_rolling_text(df, out, prefix="events", max_records=10, folders=["day"])
+    back = read_text_with_files(spark, out, line_sep="\n").collect()
     assert sorted(r.value for r in back) == sorted(v for v, _ in rows)
     per_file = collections.Counter(r.file_path for r in back)
     assert all(name.split("/")[-1].startswith("events-") and name.endswith(".txt") for name in per_file)
-    assert all(n <= 6 for n in per_file.values())   # 9 bytes per line, at most 60 bytes per file
-    assert {p.split("/")[-2] for p in per_file} == {"d1", "d2"}
-    assert not os.path.exists(os.path.join(out, "_temporary"))
+    assert sorted(per_file.values()) == [10] * 10
+    assert {p.split("/")[-2] for p in per_file} == {"day=d1", "day=d2"}
 
 
 def test_custom_writer_one_file_per_task(spark, scratch_dir):
@@ -116,23 +115,20 @@ def test_rolling_text_stream_keeps_every_batch(spark, scratch_dir):
     import pyarrow as pa
     import pyarrow.parquet as pq
 
-    from rillet.sinks.files import register, rolling_text_options
-    from rillet.streaming.runner import run_available
+    from rillet.sinks.files import roll_stream
 
     src = os.path.join(scratch_dir, "in")
     os.makedirs(src)
     for i in range(3):
         pq.write_table(pa.table({"body": [f"b{i}-{j}" for j in range(25)]}), os.path.join(src, f"p{i}.parquet"))
-    register(spark)
     out = os.path.join(scratch_dir, "out")
     stream = spark.readStream.schema("body string").option("maxFilesPerTrigger", "1").parquet(src)
-    opts = rolling_text_options(f"{out}/data", "body", "access-", ".log", max_records=10)
-    query = run_available(stream, out, fmt="rillet_text", options={k: v for k, v in opts.items() if k != "path"})
+    query = roll_stream(stream, f"{out}/data", f"{out}/checkpoint", "body", "access", max_records=10)
     assert len(query.recentProgress) >= 3
     back = read_text_with_files(spark, f"{out}/data").collect()
     assert sorted(r.value for r in back) == sorted(f"b{i}-{j}" for i in range(3) for j in range(25))
-    names = {r.file_path.rsplit("/", 1)[-1] for r in back}
-    assert {n.split("-")[1] for n in names} == {"b000000", "b000001", "b000002"}
+    assert {r.file_path.split("/")[-2] for r in back} == {"batch=0", "batch=1", "batch=2"}
+    assert all(r.file_path.split("/")[-1].startswith("access-") for r in back)
 
 
 def test_custom_writer_on_a_stream(spark, scratch_dir):
