@@ -11,29 +11,53 @@ Everything is counted in grouped tables of hashes, so no leaf has to fit in one
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
+from xxhash import xxh3_64_intdigest
 
 from rillet.llm.common import documents, stored
 from rillet.operators.joins import bounded_broadcast
 
 LEADING_WORDS = 3
 FIELD = "<*>"
+DIGIT = re.compile("[0-9]")
 # Leaves with more than one form are broadcast up to this number (8 bytes each), and shuffled beyond.
 BROADCAST_LEAVES = 500_000
 
 
 def _lines(texts: DataFrame) -> DataFrame:
     """One row per line: its words with variable fields masked, its leaf, and a hash of its masked form."""
-    masked = F.regexp_replace("line", r"\S*\d\S*", FIELD)
-    return texts.select("_id", "_text_key", F.posexplode(F.split("_text", "\n")).alias("line_no", "line")).withColumn(
-        "words", F.filter(F.split(masked, r"\s+"), lambda w: w != "")
-    ).where(F.size("words") >= LEADING_WORDS).select(
-        "_id", "_text_key", "line_no", "words",
-        F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
-        F.xxhash64("words").alias("form"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                part, rows = batch.slice(at, 512), []
+                for i, text in enumerate(part["_text"].to_pylist()):
+                    for number, line in enumerate(text.split("\n")):
+                        words = line.split()
+                        if len(words) < LEADING_WORDS:
+                            continue
+                        if DIGIT.search(line):
+                            words = [FIELD if DIGIT.search(w) else w for w in words]
+                        masked = " ".join(words)
+                        start = f"{len(words)} {' '.join(words[:LEADING_WORDS])}"
+                        rows.append((i, number, masked, xxh3_64_intdigest(start), xxh3_64_intdigest(masked)))
+                if rows:
+                    of, numbers, lines, leaves, forms = zip(*rows)
+                    own = part.select(["_id", "_text_key"]).take(pa.array(of))
+                    yield pa.RecordBatch.from_arrays(
+                        [own["_id"], own["_text_key"], pa.array(numbers, pa.int32()), pa.array(lines),
+                         *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (leaves, forms))],
+                        ["_id", "_text_key", "line_no", "words", "leaf", "form"])
+
+    return texts.where("_text is not null").select(F.col("_id").cast("long"), "_text_key", "_text").mapInArrow(
+        run, "_id long, _text_key long, line_no int, words string, leaf long, form long")
 
 
 def _templated_forms(texts: DataFrame, lines: DataFrame, agreement: float) -> DataFrame:
@@ -41,7 +65,7 @@ def _templated_forms(texts: DataFrame, lines: DataFrame, agreement: float) -> Da
     leaves = stored(lines.groupBy("leaf").agg(F.min("form").alias("a"), F.max("form").alias("b")).where("a != b"),
                     "line_templates").select("leaf")
     forms = _lines(texts).join(bounded_broadcast(leaves, BROADCAST_LEAVES), "leaf").groupBy("leaf", "form").agg(
-        F.first("words").alias("words"))
+        F.split(F.first("words"), " ").alias("words"))
     words = stored(forms.select("leaf", "form", F.size("words").alias("n"), F.posexplode("words").alias("place", "word")
                                 ).withColumn("word", F.xxhash64("word")), "line_templates")
     template = words.groupBy("leaf", "place", "word").agg(F.count("form").alias("votes")).groupBy("leaf", "place").agg(
@@ -71,7 +95,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     an id stay as they are.  A document that loses all its lines keeps an empty text.
     """
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
-    texts = row.select("_row", F.col(f"_row.`{id_col}`").alias("_id"), F.col(f"_row.`{text_col}`").alias("_text"))
+    texts = row.select("_row", F.col(f"_row.`{id_col}`").cast("long").alias("_id"), F.col(f"_row.`{text_col}`").alias("_text"))
     texts = texts.withColumn("_text_key", F.xxhash64("_text"))
     known = texts.where("_id is not null").select("_id", "_text", "_text_key")
     lines = stored(_lines(known).drop("words"), "line_templates")
