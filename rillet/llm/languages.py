@@ -25,6 +25,8 @@ from rillet.llm.common import documents, tool
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 UNITS, WINDOW = 16, 16
+# Stretches that go through the network together; their states fit the processor's cache.
+BATCH = 512
 # The sample for training: documents in all, and words of each, spread over the whole text.
 SAMPLE_DOCS, SAMPLE_WORDS = 4_000, 64
 MAX_LANGUAGES = 1_000
@@ -135,6 +137,11 @@ class ByteGru:
                 self.weights[k] -= (rate * (1 - step / (steps + 1)) * change).astype(np.float32)
 
 
+def words_of(text: str) -> list[str]:
+    """Words in lower case, without the full stops and commas that end them in any language."""
+    return text.lower().replace(".", " ").replace(",", " ").split()
+
+
 def stretches_of(word: str) -> list[bytes]:
     """A word's bytes, cut where it is longer than the network's window."""
     data = word.encode()
@@ -156,8 +163,8 @@ class Identifier:
         parts = [(i, s) for i, w in enumerate(words) for s in stretches_of(w)]
         parts.sort(key=lambda p: len(p[1]))       # equal lengths together: little padding
         sums = np.zeros((len(words), self.sums.shape[1]))
-        for at in range(0, len(parts), 2048):
-            numbers, stretches = zip(*parts[at:at + 2048])
+        for at in range(0, len(parts), BATCH):
+            numbers, stretches = zip(*parts[at:at + BATCH])
             windows = Windows.of(list(stretches))
             found = self.network.probabilities(self.network.states(windows)) * windows.mask[..., None]
             np.add.at(sums, list(numbers), found.sum(axis=1))
@@ -177,7 +184,7 @@ class Identifier:
         return languages, scores
 
     def _identify(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        words = [t.lower().split() if t and LETTER.search(t) else [] for t in texts]
+        words = [words_of(t) if t and LETTER.search(t) else [] for t in texts]
         if len(self.row) > KEPT_WORDS:
             self._forget()
         new = set().union(*words).difference(self.row)
@@ -220,7 +227,7 @@ def train_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             taken = []
             for text in batch["text"].to_pylist():
-                all_words = text.lower().split()
+                all_words = words_of(text)
                 taken.append(all_words[::max(1, len(all_words) // sample_words)][:sample_words])
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array(taken, pa.list_(pa.string()))], ["label", "words"])
 
