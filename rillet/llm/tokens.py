@@ -1,8 +1,7 @@
 """Byte-pair encoding and decoding of whole texts, exactly as the ``tokenizers`` library does.
 
-Encoding does not replay merges.  An Aho-Corasick automaton lists every vocabulary
-token that occurs in a word; the encoder takes the longest one at each position and
-keeps it only if it is *compatible* with the token before it, that is, if byte-pair
+Encoding does not replay merges.  An Aho-Corasick automaton finds the longest vocabulary
+token at each position of a word; the encoder takes it and keeps it only if it is *compatible* with the token before it, that is, if byte-pair
 merging would leave that pair as it is.  When no token fits, it steps back to the
 token before and tries a shorter one.  A position given up once is never tried
 again, so the work is linear in the length of the word.
@@ -18,7 +17,6 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -81,6 +79,8 @@ class BytePairCodec:
         # The automaton reads bytes as Latin-1 characters.
         latin = ["".join(chr(byte_of[c]) for c in n) for n in names]
         self.rank_of = {text: r for r, text in enumerate(latin)}
+        # The next shorter token with which each token starts.
+        self.shorter = [next((self.rank_of[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in self.rank_of), -1) for t in latin]
         self.automaton = ahocorasick.Automaton()
         for r, text in enumerate(latin):
             self.automaton.add_word(text, r)
@@ -124,36 +124,27 @@ class BytePairCodec:
         whole = self.rank_of.get(text)
         if whole is not None:
             return self.packed[whole]
-        # Most often the longest token at each position is right, with no step back.
-        longest = [r for _, r in self.automaton.iter_long(text)]
-        if all(map(self.pairs.__getitem__, pairwise(longest))):
-            return b"".join([self.packed[r] for r in longest])
-        return self._step_back(text)
-
-    def _step_back(self, text: str) -> bytes:
-        starting: list[list[int]] = [[] for _ in text]
-        length = self.length
-        for end, r in self.automaton.iter(text):
-            starting[end + 1 - length[r]].append(r)          # shorter tokens first
+        size, length, shorter, pairs = len(text), self.length, self.shorter, self.pairs
         given_up: set[int] = set()
-        taken: list[tuple[int, int, int]] = []               # position, choice, token
-        at, choice = 0, len(starting[0]) - 1
-        while at < len(text):
-            while choice >= 0:
-                token = starting[at][choice]
-                if at + length[token] not in given_up:
-                    if not taken or self.pairs[taken[-1][2], token]:
-                        break
-                choice -= 1
-            if choice >= 0:
-                taken.append((at, choice, token))
+        taken: list[int] = []
+        at, token = 0, self._longest(text, 0)
+        while True:
+            while token >= 0 and (at + length[token] in given_up or (taken and not pairs[taken[-1], token])):
+                token = shorter[token]
+            if token >= 0:
+                taken.append(token)
                 at += length[token]
-                choice = len(starting[at]) - 1 if at < len(text) else -1
+                if at == size:
+                    return b"".join([self.packed[t] for t in taken])
+                token = self._longest(text, at)
             else:
                 given_up.add(at)
-                at, choice, _ = taken.pop()
-                choice -= 1
-        return b"".join([self.packed[t] for _, _, t in taken])
+                token = taken.pop()
+                at -= length[token]
+
+    def _longest(self, text: str, at: int) -> int:
+        """The longest token that starts at a position; every byte is a token."""
+        return next(self.automaton.iter_long(text, at))[1]
 
     def stretch(self, text: str) -> bytes:
         """Ids of a stretch of text that holds no special token."""

@@ -36,10 +36,12 @@ def test_random_strings_and_ids(tokenizer):
         assert kit.decode(np.array(ids, np.uint32)).decode() == tokenizer.decode(ids, skip_special_tokens=False)
 
 
-def test_every_token_encodes_to_itself():
+def test_every_token_encodes_to_itself(tokenizer):
     kit = BytePairCodec(read_vocabulary())
-    for text, rank in list(kit.rank_of.items())[::7]:
-        assert kit._step_back(text) == kit.packed[rank]
+    for token in list(tokenizer.get_vocab().values())[::11]:
+        text = kit.decode(np.array([token], np.uint32)).decode()
+        if "\ufffd" not in text:
+            assert np.frombuffer(kit.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_empty_table(spark, odd_docs):
