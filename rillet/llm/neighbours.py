@@ -25,9 +25,9 @@ from rillet.operators.joins import bounded_broadcast
 from rillet.tables import table_path
 
 # Neighbours kept per vector, partitions to start from, and vectors in a block of a partition.
-DEGREE, PARTITIONS, BLOCK = 24, 8, 4096
+DEGREE, PARTITIONS, BLOCK = 24, 8, 8192
 # Turns of NN-descent, steps of a search, and vectors opened in each step.
-TURNS, STEPS, OPENED = 2, 2, 12
+TURNS, STEPS, OPENED = 2, 2, 16
 SAMPLE_VECTORS = 10_000
 BROADCAST_BLOCKS = 200_000
 
