@@ -13,20 +13,49 @@ that number, all in Spark.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections import defaultdict
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.common import documents, stored
 from rillet.llm.ranks import numbered
-from rillet.llm.tokens import BytePairCodec, map_texts
+from rillet.llm.tokens import byte_characters, map_texts
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
+# Word boundaries of the byte-level tokenizers, in the form that the encoding library reads.
+WORD_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
+
+class TokenEncoder:
+    """Encodes with the vocabulary and merges of a ``tokenizers`` JSON file.
+
+    The ``tiktoken`` library does the work, in about a third of the time.  It numbers tokens
+    in the order of their merges; ``ids`` holds their ids in the vocabulary.
+    """
+
+    def __init__(self, spec: str):
+        loaded = json.loads(spec)
+        vocabulary, added = loaded["model"]["vocab"], loaded.get("added_tokens", [])
+        letters = byte_characters()
+        byte_of = {c: b for b, c in enumerate(letters)}
+        names = letters + ["".join(m if isinstance(m, list) else m.split(" ")) for m in loaded["model"]["merges"]]
+        self.ids = np.array([vocabulary[n] for n in names] + [t["id"] for t in added], "<u4")
+        self.library = tiktoken.Encoding(
+            "vocabulary", pat_str=WORD_PATTERN,
+            mergeable_ranks={bytes(byte_of[c] for c in n): rank for rank, n in enumerate(names)},
+            special_tokens={t["content"]: rank for rank, t in enumerate(added, len(names))})
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a whole text as little-endian unsigned 32-bit integers."""
+        return self.ids[np.array(self.library.encode(text, allowed_special="all"), np.int64)].tobytes()
 
 
 class Places(NamedTuple):
@@ -72,7 +101,7 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[Places]:
 def token_pieces(docs: DataFrame, vocabulary: str | None, id_col: str, text_col: str, capacity: int) -> DataFrame:
     """Each document's tokens and an end token, cut into pieces of ``capacity`` where there are more; the first
     piece takes what does not fill one."""
-    def rows(kit: BytePairCodec, part: dict[str, list], texts: list[str]) -> dict[str, list]:
+    def rows(kit: TokenEncoder, part: dict[str, list], texts: list[str]) -> dict[str, list]:
         out: list[tuple] = []
         for key, text in zip(part["doc_id"], texts):
             ids = kit.encode(text) + END_OF_DOCUMENT.to_bytes(4, "little")
@@ -85,7 +114,7 @@ def token_pieces(docs: DataFrame, vocabulary: str | None, id_col: str, text_col:
         return {n: pa.array(v, pa.int32() if n == "piece" else pa.int64()) for n, v in zip(names, zip(*out))}
 
     return map_texts(docs, [F.col(id_col).cast("long").alias("doc_id")], F.col(text_col), vocabulary, rows,
-                     "doc_id long, piece int, start long, length long, ids_crc32 long")
+                     "doc_id long, piece int, start long, length long, ids_crc32 long", TokenEncoder)
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text",

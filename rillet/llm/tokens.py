@@ -17,6 +17,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import ahocorasick
 import numpy as np
@@ -186,15 +187,16 @@ def read_vocabulary(vocabulary: str | None = None) -> str:
 
 
 def map_texts(docs: DataFrame, keep: list[Column], text: Column, vocabulary: str | None,
-              rows: Callable[[BytePairCodec, dict[str, list], list[str]], dict[str, list]], schema: str) -> DataFrame:
+              rows: Callable[[Any, dict[str, list], list[str]], dict[str, list]], schema: str,
+              encoder: Callable[[str], Any] = BytePairCodec) -> DataFrame:
     """Run ``rows`` over batches of ``keep`` columns and texts, with the vocabulary sent to each executor.
 
-    A null text is read as an empty one.
+    ``rows`` is given the ``encoder`` of the vocabulary.  A null text is read as an empty one.
     """
     spec = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kit = tool(BytePairCodec, spec.value)
+        kit = tool(encoder, spec.value)
         for batch in batches:
             # Small slices keep the ids of long texts from piling up.
             for at in range(0, batch.num_rows, 512):

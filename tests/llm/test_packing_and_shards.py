@@ -4,13 +4,15 @@ import struct
 import zlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rillet.llm import ranks
-from rillet.llm.packing import best_fit, pack_documents
+from rillet.llm.packing import TokenEncoder, best_fit, pack_documents
 from rillet.llm.shards import balanced_shards
+from rillet.llm.tokens import read_vocabulary
 
 
 def one_by_one(lengths, capacity):
@@ -70,6 +72,15 @@ def test_every_token_is_packed_once(odd_docs, odd_texts, monkeypatch, rows_per_b
     assert pack_documents(odd_docs.limit(0)).count() == 0
 
 
+def test_encoder_matches_the_tokenizers_library():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    kit, rng = TokenEncoder(read_vocabulary()), random.Random(2)
+    texts = ["".join(rng.choice(["a", "e", "t", "in", "é", " ", "'s", "\n", "1", "½", "本", "<|endoftext|>"])
+                     for _ in range(rng.randint(0, 40))) for _ in range(3000)]
+    for text in [*texts, *("x" + run * 200_000 + "y" for run in (" ", "\n", "a", "!", "é"))]:
+        assert np.frombuffer(kit.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_shards_are_even_and_numbered(spark, odd_docs, odd_texts):
     rng = random.Random(3)
     texts = ["hot text " * 30] * 1500 + ["t%d " % i * rng.randint(1, 90) for i in range(3000)] + [None, ""]
