@@ -3,16 +3,14 @@
 The graph links each vector to its nearest known others by inner product.  It starts from
 several random partitions of the vectors into blocks, each searched in full.  NN-descent
 then brings the neighbours of each vector together: any two of them may be neighbours too.
-A query opens the best vectors it knows of, looks at their neighbours, and goes on from the
-best it has found.
+It goes on until hardly any list of neighbours changes.  A query opens the best vectors it
+knows of, looks at their neighbours, and goes on until it has opened all of the best.
 
-Equal vectors are one node of the graph.  All vectors are in the graph; only the
-directions of the partitions are fitted on a sample.
+Equal vectors are one node of the graph.  All vectors are in the graph.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,10 +24,10 @@ from rillet.tables import table_path
 
 # Neighbours kept per vector, partitions to start from, and vectors in a block of a partition.
 DEGREE, PARTITIONS, BLOCK = 24, 8, 8192
-# Turns of NN-descent, steps of a search, and vectors opened in each step.
-TURNS, STEPS, OPENED = 2, 2, 16
-SAMPLE_VECTORS = 10_000
-BROADCAST_BLOCKS = 200_000
+# NN-descent ends when a turn replaces less than this share of all neighbours.
+SETTLED = 0.005
+# The best vectors found for a query, all of which are opened before its search ends.
+OPENED = 128
 
 LISTS = "node long, near array<long>, scores array<double>"
 
@@ -78,58 +76,76 @@ def merged(found: DataFrame) -> DataFrame:
                                      ).mapInArrow(_best, LISTS)
 
 
-def starting_graph(nodes: DataFrame, count: int, seed: int = 0) -> DataFrame:
-    """Neighbours within the blocks of ``PARTITIONS`` random partitions.
+def blocks_of(nodes: DataFrame, seed: int = 0) -> DataFrame:
+    """The vectors once for each of ``PARTITIONS`` random partitions, with their block in it (``code``).
 
-    A partition sends vectors to the sides of random directions, cut at the middle of a
-    sample.  A block with too many vectors is cut further by a hash.
+    A block of more than ``BLOCK`` vectors is cut in two at the median along a random
+    direction, until none is left.  Blocks are numbered as in a heap: 1, then 2 and 3.
     """
     spark = nodes.sparkSession
-    share = min(1.0, SAMPLE_VECTORS / max(count, 1))
-    sample = nodes.where(F.pmod(F.xxhash64("node", F.lit("sample")), F.lit(1_000_000)) < F.lit(share * 1_000_000))
-    sample = np.array([r["vector"] for r in sample.select("vector").collect()] or [r["vector"] for r in nodes.take(1)])
-    sides = max(0, math.ceil(math.log2(max(count, 1) / BLOCK)))
-    directions = np.random.default_rng(seed).normal(size=(PARTITIONS * sides, sample.shape[1]))
-    sent = spark.sparkContext.broadcast((directions, np.median(sample @ directions.T, axis=0)))
-
-    def sided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ways, middle = sent.value
-        for batch in batches:
-            above = (matrix(batch["vector"]) @ ways.T > middle).reshape(batch.num_rows, PARTITIONS, sides)
-            codes = above @ (1 << np.arange(sides, dtype=np.int64))
-            for partition in range(PARTITIONS):
-                yield pa.RecordBatch.from_arrays(
-                    [batch["node"], batch["vector"], pa.array([partition] * len(codes), pa.int32()),
-                     pa.array(codes[:, partition], pa.int64())], ["node", "vector", "partition", "code"])
-
+    size = len(nodes.first()["vector"])
+    ways, cuts = np.zeros((0, PARTITIONS, size)), np.full((PARTITIONS, 2), np.nan)
+
+    def placed(sent, columns: list[str]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ways, cuts = sent.value
+            for batch in batches:
+                vectors = matrix(batch["vector"]).astype(np.float64)
+                # Vectors that no direction tells apart are told apart by their number.
+                shift = (batch["node"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(11)) * 2.0**-53
+                shift *= 1e-9 * np.abs(vectors).max(axis=1, initial=0)
+                for partition in range(PARTITIONS):
+                    code = np.ones(batch.num_rows, np.int64)
+                    for way in ways[:-1, partition]:
+                        cut = cuts[partition, code]
+                        code = np.where(np.isnan(cut), code, 2 * code + (vectors @ way + shift > cut))
+                    made = {"node": batch["node"], "vector": batch["vector"], "code": pa.array(code),
+                            "partition": pa.array(np.full(len(code), partition, np.int32)),
+                            "side": pa.array(vectors @ ways[-1, partition] + shift)}
+                    yield pa.RecordBatch.from_arrays([made[c] for c in columns], columns)
+        return run
+
+    while True:
+        # The last direction is the one along which full blocks are cut next.
+        ways = np.concatenate([ways, np.random.default_rng((seed, len(ways))).normal(size=(1, PARTITIONS, size))])
+        sent = spark.sparkContext.broadcast((ways, cuts))
+        full = nodes.mapInArrow(placed(sent, ["partition", "code", "side"]), "partition int, code long, side double").groupBy(
+            "partition", "code").agg(F.count("side").alias("n"), F.percentile_approx("side", 0.5, 1000).alias("middle")
+                                     ).where(F.col("n") > BLOCK).collect()
+        if not full:
+            return nodes.mapInArrow(placed(sent, ["node", "vector", "partition", "code"]),
+                                    "node long, vector array<float>, partition int, code long")
+        cuts = np.concatenate([cuts, np.full_like(cuts, np.nan)], axis=1)
+        for row in full:
+            cuts[row["partition"], row["code"]] = row["middle"]
+
+
+def starting_graph(nodes: DataFrame) -> DataFrame:
+    """Neighbours within the blocks of random partitions."""
     def search(table: pa.Table) -> pa.Table:
         batch = table.combine_chunks()
         ids, vectors = batch["node"].to_numpy(), matrix(batch["vector"].combine_chunks())
         near, scores = nearest_in_block(ids, vectors.astype(np.float32), DEGREE)
         return pa.Table.from_arrays(lists(ids, list(near), list(scores)), ["node", "near", "scores"])
 
-    coded = nodes.mapInArrow(sided, "node long, vector array<float>, partition int, code long")
-    parts = stored(coded.groupBy("partition", "code").agg(F.ceil(F.count("node") / F.lit(2 * BLOCK)).alias("parts")), "neighbours")
-    blocks = coded.join(bounded_broadcast(parts, BROADCAST_BLOCKS), ["partition", "code"])
-    blocks = blocks.withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
-    return merged(blocks.groupBy("partition", "code", "part").applyInArrow(search, LISTS))
+    return merged(blocks_of(nodes).groupBy("partition", "code").applyInArrow(search, LISTS))
 
 
-def descend(graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One turn of NN-descent: introduce the neighbours of each node to each other.
-
-    Besides its own neighbours, a node brings together up to ``DEGREE`` of those that have it
-    as a neighbour, the nearest ones.
-    """
+def both_ways(graph: DataFrame) -> DataFrame:
+    """What is around each node (``at``): its neighbours, and the nearest ``DEGREE`` of those that have it as one."""
     links = graph.select("node", F.explode(F.arrays_zip("near", "scores")).alias("link")).select(
         "node", F.col("link.near").alias("other"), F.col("link.scores").alias("score"))
     nearest = F.row_number().over(Window.partitionBy("other").orderBy(F.desc("score"), "node"))
     back = links.withColumn("place", nearest).where(F.col("place") <= DEGREE)
-    around = links.select(F.col("node").alias("at"), F.col("other").alias("node")).union(
+    return links.select(F.col("node").alias("at"), F.col("other").alias("node")).union(
         back.select(F.col("other").alias("at"), "node")).distinct()
+
+
+def descend(graph: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One turn of NN-descent: introduce all that is around each node to each other."""
     # What a node already has, so that only better neighbours are passed on.
     known = nodes.join(graph.select("node", F.array_min("scores").alias("worst")), "node")
-    met = around.join(known, "node").groupBy("at").agg(F.collect_list(F.struct("node", "vector", "worst")).alias("met"))
+    met = both_ways(graph).join(known, "node").groupBy("at").agg(F.collect_list(F.struct("node", "vector", "worst")).alias("met"))
 
     def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,20 +177,35 @@ def scored(pairs: DataFrame, keys: list[str]) -> DataFrame:
     return pairs.select(*keys, "a", "b").mapInArrow(run, ", ".join(f"{k} long" for k in keys) + ", score double")
 
 
-def greedy_search(queries: DataFrame, graph: DataFrame, nodes: DataFrame, steps: int = STEPS) -> DataFrame:
-    """Nodes found for each query node (``query``) by following the graph: ``query``, ``node``, ``score``."""
-    of_query = queries.join(nodes, F.col("query") == F.col("node")).select("query", F.col("vector").alias("a"))
-    known = graph.join(queries, F.col("query") == F.col("node")).select(
+def settled_graph(nodes: DataFrame, count: int) -> DataFrame:
+    """The starting graph after as many turns of NN-descent as still replace neighbours."""
+    graph = stored(starting_graph(nodes), "neighbours")
+    while count > BLOCK:                                # up to one block, the graph is complete already
+        before = graph.select("node", F.col("near").alias("before"))
+        graph = stored(descend(graph, nodes), "neighbours")
+        new = graph.join(before, "node").agg(F.sum(F.size(F.array_except("near", "before")))).first()[0]
+        if new < SETTLED * DEGREE * count:
+            break
+    return graph
+
+
+def greedy_search(queries: DataFrame, graph: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The best nodes found for each query node (``query``) by following the graph: ``query``, ``node``, ``score``.
+
+    Each step opens those of the best ``OPENED`` that are not open yet.  It ends when no query has any.
+    """
+    of_query = stored(queries.join(nodes, F.col("query") == F.col("node")).select("query", F.col("vector").alias("a")), "neighbours")
+    known = stored(graph.join(queries, F.col("query") == F.col("node")).select(
         "query", F.explode(F.arrays_zip("near", "scores")).alias("link")).select(
-        "query", F.col("link.near").alias("node"), F.col("link.scores").alias("score"), F.lit(False).alias("opened"))
-    best = Window.partitionBy("query").orderBy("opened", F.desc("score"), "node")
-    for _ in range(steps):
-        known = stored(known.withColumn("now", ~F.col("opened") & (F.row_number().over(best) <= OPENED)), "neighbours")
-        seen = known.where("now").join(graph, "node").select("query", F.explode("near").alias("node")).where(
+        "query", F.col("link.near").alias("node"), F.col("link.scores").alias("score"), F.lit(False).alias("opened")), "neighbours")
+    links = stored(both_ways(graph).withColumnRenamed("node", "next"), "neighbours")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
+    while not known.where(~F.col("opened")).isEmpty():
+        seen = known.where(~F.col("opened")).join(links, F.col("node") == F.col("at")).select("query", F.col("next").alias("node")).where(
             "node != query").distinct().join(known.select("query", "node"), ["query", "node"], "left_anti")
         found = scored(seen.join(nodes.withColumnRenamed("vector", "b"), "node").join(of_query, "query"), ["query", "node"])
-        known = known.select("query", "node", "score", (F.col("opened") | F.col("now")).alias("opened")).unionByName(
-            found.withColumn("opened", F.lit(False)))
+        known = stored(known.withColumn("opened", F.lit(True)).unionByName(found.withColumn("opened", F.lit(False))).withColumn(
+            "place", F.row_number().over(best)).where(F.col("place") <= OPENED).drop("place"), "neighbours")
     return known.select("query", "node", "score")
 
 
@@ -206,9 +237,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     if not count:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
 
-    graph = stored(starting_graph(nodes, count), "neighbours")
-    for _ in range(TURNS if count > BLOCK else 0):      # up to one block, the graph is complete already
-        graph = stored(descend(graph, nodes), "neighbours")
+    graph = settled_graph(nodes, count)
     queries = stored(rows.where("asks").select(F.col("node").alias("query")).distinct(), "neighbours")
     found = greedy_search(queries, graph, nodes).select("query", "node").union(queries.select("query", F.col("query").alias("node")))
 

@@ -43,3 +43,18 @@ def test_recall_over_many_blocks(spark, sf, monkeypatch):
         near, _ = exact(ids, vectors, q, 20)
         hits += len({r.vec_id for r in found if r.query_id == ids[q]} & set(near))
     assert len(found) == 20 * len(queries) and hits >= 0.9 * 20 * len(queries)
+
+
+def test_recall_on_a_table_many_times_larger_than_a_block(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 50)
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(6000, 64))
+    vectors[:3000] = vectors[0] + 0.05 * vectors[:3000]        # half of them lie close together
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    sizes = neighbours.blocks_of(df.withColumnsRenamed({"vec_id": "node", "embedding": "vector"})).groupBy("partition", "code").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 50
+    found = neighbours.nearest_neighbours(df, F.col("vec_id") % 20 == 0).collect()
+    hits = sum(len({r.vec_id for r in found if r.query_id == q} & set(exact(range(6000), vectors.astype(np.float64), q, 20)[0]))
+               for q in range(0, 6000, 20))
+    assert hits >= 0.9 * len(found) and len(found) == 6000
