@@ -1,11 +1,15 @@
 """Recurring lines, found by a log-template tree and dropped from all documents but the first.
 
 The tree has a fixed depth: a line is sent down by its number of words, then by its first
-three words.  Words with digits count as variable fields from the start.  Lines that reach
+three words.  Words with digits count as variable fields from the start.
+Lines that reach
 the same leaf but differ are compared word by word: a place where one word holds the
 majority keeps that word, every other place is a variable field.  A line that agrees with
 this template in most of its words belongs to it; any other line is its own template.
 
+Sentences of longer lines go down the tree as well.  A run of recurring sentences with more
+than 50 words is a recurring passage, wherever its lines begin and end.
+
 Everything is counted in grouped tables of hashes, so no leaf has to fit in one task.
 """
 
@@ -19,7 +23,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegerType, StringType, StructType
 from xxhash import xxh3_64_intdigest
 
 from rillet.llm.common import documents, stored
@@ -28,26 +32,57 @@ from rillet.operators.joins import bounded_broadcast
 LEADING_WORDS = 3
 FIELD = "<*>"
 DIGIT = re.compile("[0-9]")
-# Leaves with more than one form are broadcast up to this number (8 bytes each), and shuffled beyond.
+SENTENCE_END = re.compile(r"[.!?][\"')\]]*\s+|[。！？]\s*")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese stand without spaces; two letters count as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+PASSAGE_WORDS = 50
+# Leaves with more than one form, their templated forms and recurring templates are broadcast up to
+# this number (8 or 16 bytes each), and shuffled beyond.
 BROADCAST_LEAVES = 500_000
 
 
+def sentences(line: str) -> list[str]:
+    """The sentences of a line, each with the space after it."""
+    ends = [m.end() for m in SENTENCE_END.finditer(line)]
+    if not ends or ends[-1] < len(line):
+        ends.append(len(line))
+    return [line[a:b] for a, b in zip([0, *ends], ends)]
+
+
+def length(text: str) -> int:
+    """The number of words."""
+    return len(text.split()) + (0 if text.isascii() else len(UNSPACED.findall(text)) // 2)
+
+
+def places(text: str) -> Iterator[tuple[int, str]]:
+    """Lines, numbered down from -1, and the sentences of lines that have several, numbered up from 0."""
+    count = 0
+    for number, line in enumerate(text.split("\n")):
+        yield -1 - number, line
+        parts = sentences(line)
+        if len(parts) > 1:
+            yield from enumerate(parts, count)
+            count += len(parts)
+
+
+def leaf_and_form(words: list[str]) -> tuple[str, str]:
+    """The leaf that a line is sent to, and its form with variable fields masked."""
+    fixed = [FIELD if DIGIT.search(w) else w for w in words]
+    return f"\n{len(words)} {' '.join(fixed[:LEADING_WORDS])}", " ".join(fixed)
+
+
 def _lines(texts: DataFrame) -> DataFrame:
-    """One row per line: its words with variable fields masked, its leaf, and a hash of its masked form."""
+    """One row per line or sentence: its words with variable fields masked, its leaf, and a hash of its masked form."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part, rows = batch.slice(at, 512), []
                 for i, text in enumerate(part["_text"].to_pylist()):
-                    for number, line in enumerate(text.split("\n")):
+                    for number, line in places(text):
                         words = line.split()
-                        if len(words) < LEADING_WORDS:
-                            continue
-                        if DIGIT.search(line):
-                            words = [FIELD if DIGIT.search(w) else w for w in words]
-                        masked = " ".join(words)
-                        start = f"{len(words)} {' '.join(words[:LEADING_WORDS])}"
-                        rows.append((i, number, masked, xxh3_64_intdigest(start), xxh3_64_intdigest(masked)))
+                        if len(words) >= LEADING_WORDS:
+                            leaf, masked = leaf_and_form(words)
+                            rows.append((i, number, masked, xxh3_64_intdigest(leaf), xxh3_64_intdigest(masked)))
                 if rows:
                     of, numbers, lines, leaves, forms = zip(*rows)
                     own = part.select(["_id", "_text_key"]).take(pa.array(of))
@@ -76,13 +111,35 @@ def _templated_forms(texts: DataFrame, lines: DataFrame, agreement: float) -> Da
     ).where(F.col("same") >= F.lit(agreement) * F.col("n")).select("leaf", "form", F.lit(True).alias("templated"))
 
 
-@F.pandas_udf(StringType())
-def _without(text: pd.Series, dropped: pd.Series) -> pd.Series:
-    def kept(lines: str, numbers) -> str:
-        gone = set(numbers)
-        return "\n".join(line for i, line in enumerate(lines.split("\n")) if i not in gone)
-
-    return pd.Series([None if t is None else kept(t, d) for t, d in zip(text, dropped)], dtype=object)
+def without(text: str, recurring: set[int]) -> tuple[str, int]:
+    """A text without its recurring lines and passages, and how many lines lost something."""
+    lines, run, words, count = [], [], 0, 0
+    gone: set[tuple[int, int]] = set()
+    for number, line in enumerate(text.split("\n")):
+        parts = sentences(line)
+        lines.append(parts)
+        for i, part in enumerate(parts):
+            if -1 - number in recurring or len(parts) > 1 and count + i in recurring:
+                run.append((number, i))
+                words += length(part)
+            elif part.strip():
+                gone.update(run if words > PASSAGE_WORDS else ())
+                run, words = [], 0
+        count += len(parts) if len(parts) > 1 else 0
+    gone.update(run if words > PASSAGE_WORDS else ())
+    rest, lost = [], 0
+    for number, parts in enumerate(lines):
+        left = [] if -1 - number in recurring else [p for i, p in enumerate(parts) if (number, i) not in gone]
+        lost += len(left) < len(parts)
+        if left:
+            rest.append("".join(left) if left[-1] is parts[-1] else "".join(left).rstrip())
+    return "\n".join(rest), lost
+
+
+@F.pandas_udf(StructType().add("text", StringType()).add("lost", IntegerType()))
+def _without(text: pd.Series, recurring: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([(None, 0) if t is None else without(t, set(r)) for t, r in zip(text, recurring)],
+                        columns=["text", "lost"]).astype({"text": object, "lost": "int32"})
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 2,
@@ -90,8 +147,9 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Drop each line whose template occurs in ``min_docs`` documents, but for the one with the smallest id.
 
     Returns the rows of ``docs`` with all their columns, the text without those lines, and
-    in ``dropped_col``, if named, how many lines it lost.  Lines of fewer than three words
-    stay, as do lines repeated only within one document.  Null texts stay null; rows without
+    in ``dropped_col``, if named, how many lines it lost in whole or in part.  Passages of more
+    than 50 words go in the same way when they are part of other lines.  Lines of fewer
+    than three words stay, as do lines repeated only within one document.  Null texts stay null; rows without
     an id stay as they are.  A document that loses all its lines keeps an empty text.
     """
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
@@ -99,21 +157,24 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = texts.withColumn("_text_key", F.xxhash64("_text"))
     known = texts.where("_id is not null").select("_id", "_text", "_text_key")
     lines = stored(_lines(known).drop("words"), "line_templates")
-    lines = lines.join(_templated_forms(known, lines, agreement), ["leaf", "form"], "left").withColumn(
+    templated = stored(_templated_forms(known, lines, agreement), "line_templates")
+    lines = lines.join(bounded_broadcast(templated, BROADCAST_LEAVES), ["leaf", "form"], "left").withColumn(
         "template", F.when(F.col("templated"), F.col("leaf")).otherwise(F.col("form")))
     docs_of = lines.select("template", "_id").distinct() if min_docs > 2 else lines
     recurring = docs_of.groupBy("template").agg(
         F.min("_id").alias("first"), F.max("_id").alias("last"), F.count("_id").alias("n")
     ).where(F.expr("first != last") & (F.col("n") >= min_docs)).select("template", "first")
+    recurring = bounded_broadcast(stored(recurring, "line_templates"), BROADCAST_LEAVES)
     dropped = lines.join(recurring, "template").where("_id > first").groupBy("_id", "_text_key").agg(
         F.collect_set("line_no").alias("_dropped"))
     joined = texts.join(dropped, ["_id", "_text_key"], "left")
     loses = F.col("_dropped").isNotNull()
-    rest = F.when(loses, _without(F.when(loses, F.col("_text")), F.coalesce("_dropped", F.array().cast("array<int>")))
-                  ).otherwise(F.col("_text"))
+    cut = _without(F.when(loses, F.col("_text")), F.coalesce("_dropped", F.array().cast("array<int>")))
+    joined = joined.withColumn("_cut", cut)
+    rest = F.when(loses, F.col("_cut.text")).otherwise(F.col("_text"))
     columns: list[Column] = [rest.alias(c) if c == text_col else F.col(f"_row.`{c}`") for c in docs.columns]
     if dropped_col:
-        columns.append(F.coalesce(F.size("_dropped"), F.lit(0)).alias(dropped_col))
+        columns.append(F.col("_cut.lost").alias(dropped_col))
     return joined.select(*columns)
 
 

@@ -28,6 +28,15 @@ def test_templates_recur_whatever_their_fields(spark):
     assert kept[8] is None and kept[9] == "" and kept[None] == "only here once again"
 
 
+def test_passages_recur_within_longer_lines(spark):
+    """Sentences made up for the test."""
+    passage = [" ".join(f"{'abcdefgh'[i]}{'klmnopqr'[j]}" for j in range(8)) + "." for i in range(8)]
+    texts = {1: " ".join(passage), 2: "Now new. " + " ".join(passage) + " An end.", 3: "Some start. " + " ".join(passage[:3]),
+             4: "Yet more. " + " ".join(passage[:4]) + "\n" + " ".join(passage[4:]) + " The close."}
+    kept = lines_of(drop_recurring_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert kept == {1: texts[1], 2: "Now new. An end.", 3: texts[3], 4: "Yet more.\nThe close."}
+
+
 def test_threshold_and_columns(spark, odd_docs, odd_texts):
     df = spark.createDataFrame([(i, f"a line that comes back\ntext number {'abc'[i]} alone", i) for i in range(3)],
                                "doc_id long, text string, line_no int")
