@@ -1,7 +1,8 @@
 """Recurring lines, found by a log-template tree and dropped from all documents but the first.
 
 The tree has a fixed depth: a line is sent down by its number of words, then by its first
-three words.  Words with digits count as variable fields from the start.
+three words.  Words with digits count as variable fields from the start, if most words of the
+line have none; other lines are compared as they are.
 Lines that reach
 the same leaf but differ are compared word by word: a place where one word holds the
 majority keeps that word, every other place is a variable field.  A line that agrees with
@@ -68,6 +69,8 @@ def places(text: str) -> Iterator[tuple[int, str]]:
 def leaf_and_form(words: list[str]) -> tuple[str, str]:
     """The leaf that a line is sent to, and its form with variable fields masked."""
     fixed = [FIELD if DIGIT.search(w) else w for w in words]
+    if 2 * fixed.count(FIELD) >= len(words):
+        return " ".join(words), " ".join(words)
     return f"\n{len(words)} {' '.join(fixed[:LEADING_WORDS])}", " ".join(fixed)
 
 
@@ -107,8 +110,8 @@ def _templated_forms(texts: DataFrame, lines: DataFrame, agreement: float) -> Da
         F.max_by("word", F.struct("votes", "word")).alias("word"), F.max("votes").alias("top"), F.sum("votes").alias("of_all")
     ).where("2 * top > of_all").select("leaf", "place", "word")
     return words.join(template, ["leaf", "place", "word"]).groupBy("leaf", "form").agg(
-        F.count("place").alias("same"), F.first("n").alias("n")
-    ).where(F.col("same") >= F.lit(agreement) * F.col("n")).select("leaf", "form", F.lit(True).alias("templated"))
+        F.count("place").alias("same"), F.count_if(F.col("word") != F.xxhash64(F.lit(FIELD))).alias("fixed"), F.first("n").alias("n")
+    ).where((F.col("same") >= F.lit(agreement) * F.col("n")) & F.expr("2 * fixed > n")).select("leaf", "form", F.lit(True).alias("templated"))
 
 
 def without(text: str, recurring: set[int]) -> tuple[str, int]:

@@ -28,6 +28,13 @@ def test_templates_recur_whatever_their_fields(spark):
     assert kept[8] is None and kept[9] == "" and kept[None] == "only here once again"
 
 
+def test_figures_are_no_template(spark):
+    """Tables made up for the test."""
+    texts = {1: "12 45 7\nRevenue 10 20 30", 2: "2019 3 88\nRevenue 11 21 31", 3: "12 45 7\nRevenue 5 6 7"}
+    kept = lines_of(drop_recurring_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert kept == texts | {3: "Revenue 5 6 7"}
+
+
 def test_passages_recur_within_longer_lines(spark):
     """Sentences made up for the test."""
     passage = [" ".join(f"{'abcdefgh'[i]}{'klmnopqr'[j]}" for j in range(8)) + "." for i in range(8)]
