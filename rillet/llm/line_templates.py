@@ -2,7 +2,7 @@
 
 The tree has a fixed depth: a line is sent down by its number of words, then by its first
 three words.  Words with digits count as variable fields from the start, if most words of the
-line have none; other lines are compared as they are.
+line have none; other lines, and those of fewer than three words, are compared as they are.
 Lines that reach
 the same leaf but differ are compared word by word: a place where one word holds the
 majority keeps that word, every other place is a variable field.  A line that agrees with
@@ -69,7 +69,7 @@ def places(text: str) -> Iterator[tuple[int, str]]:
 def leaf_and_form(words: list[str]) -> tuple[str, str]:
     """The leaf that a line is sent to, and its form with variable fields masked."""
     fixed = [FIELD if DIGIT.search(w) else w for w in words]
-    if 2 * fixed.count(FIELD) >= len(words):
+    if len(words) < LEADING_WORDS or 2 * fixed.count(FIELD) >= len(words):
         return " ".join(words), " ".join(words)
     return f"\n{len(words)} {' '.join(fixed[:LEADING_WORDS])}", " ".join(fixed)
 
@@ -83,7 +83,7 @@ def _lines(texts: DataFrame) -> DataFrame:
                 for i, text in enumerate(part["_text"].to_pylist()):
                     for number, line in places(text):
                         words = line.split()
-                        if len(words) >= LEADING_WORDS:
+                        if words:
                             leaf, masked = leaf_and_form(words)
                             rows.append((i, number, masked, xxh3_64_intdigest(leaf), xxh3_64_intdigest(masked)))
                 if rows:
@@ -151,8 +151,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Returns the rows of ``docs`` with all their columns, the text without those lines, and
     in ``dropped_col``, if named, how many lines it lost in whole or in part.  Passages of more
-    than 50 words go in the same way when they are part of other lines.  Lines of fewer
-    than three words stay, as do lines repeated only within one document.  Null texts stay null; rows without
+    than 50 words go in the same way when they are part of other lines.  Blank lines
+    stay, as do lines repeated only within one document.  Null texts stay null; rows without
     an id stay as they are.  A document that loses all its lines keeps an empty text.
     """
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))

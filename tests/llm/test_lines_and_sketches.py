@@ -23,11 +23,18 @@ def test_templates_recur_whatever_their_fields(spark):
     kept = lines_of(drop_recurring_lines(df))
     assert kept[1] == texts[0][1] and kept[2] == "second text of its own"
     assert kept[3] == texts[2][1] and kept[4] == "fourth one, quite alone"
-    assert kept[5] == "ok then\nok then"                      # too short to count as a template
-    assert kept[6] == texts[5][1] and kept[7] == texts[6][1]  # the same start is not enough
+    assert kept[5] == "ok then\nok then"
+    assert kept[6] == texts[5][1].split("\n")[1] and kept[7] == texts[6][1]  # the same start is not enough
     assert kept[8] is None and kept[9] == "" and kept[None] == "only here once again"
 
 
+def test_short_and_unspaced_lines_recur(spark):
+    """Lines made up for the test."""
+    df = spark.createDataFrame([(1, "Read more\n日本語のテキストです\n\none"), (2, "Read more\n日本語のテキストです\n\ntwo")],
+                               "doc_id long, text string")
+    assert lines_of(drop_recurring_lines(df)) == {1: "Read more\n日本語のテキストです\n\none", 2: "\ntwo"}
+
+
 def test_figures_are_no_template(spark):
     """Tables made up for the test."""
     texts = {1: "12 45 7\nRevenue 10 20 30", 2: "2019 3 88\nRevenue 11 21 31", 3: "12 45 7\nRevenue 5 6 7"}
