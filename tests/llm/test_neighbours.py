@@ -57,4 +57,4 @@ def test_recall_on_a_table_many_times_larger_than_a_block(spark, monkeypatch):
     found = neighbours.nearest_neighbours(df, F.col("vec_id") % 20 == 0).collect()
     hits = sum(len({r.vec_id for r in found if r.query_id == q} & set(exact(range(6000), vectors.astype(np.float64), q, 20)[0]))
                for q in range(0, 6000, 20))
-    assert hits >= 0.9 * len(found) and len(found) == 6000
+    assert hits >= 0.97 * len(found) and len(found) == 6000
