@@ -20,10 +20,10 @@ def encoding():
     return tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-@pytest.mark.parametrize("block_bytes, sent", [(16 << 20, 1_000_000), (20_000, 50)])
-def test_ids_match_tiktoken(spark, odd_docs, odd_texts, encoding, monkeypatch, block_bytes, sent):
+@pytest.mark.parametrize("block_bytes, kept", [(16 << 20, 1_000_000), (20_000, 50)])
+def test_ids_match_tiktoken(spark, odd_docs, odd_texts, encoding, monkeypatch, block_bytes, kept):
     monkeypatch.setattr(word_tokens, "BLOCK_BYTES", block_bytes)
-    monkeypatch.setattr(word_tokens, "SENT_WORDS", sent)
+    monkeypatch.setattr(word_tokens, "KEPT_WORDS", kept)
     found = decode_ids(encode_words(odd_docs)).collect()
     assert len(found) == len(odd_texts)
     for row in found:
