@@ -21,6 +21,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -32,11 +33,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from rillet.llm.common import Kept, documents, tool
-from rillet.llm.tokens import WORDS
+from rillet.llm.tokens import SPACE_BEFORE_WORD, SPACE_INSIDE, WORDS
 from rillet.session import shuffle_partitions
 
 # A block's texts, its different words and their ids are in one task at a time.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 # Words a task remembers the ids of; beyond it starts afresh, and a word may be encoded again.
 KEPT_WORDS = 500_000
 
@@ -92,13 +93,22 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Words(dict):
     """The different words of a block, numbered as they come."""
 
+    def __init__(self) -> None:
+        super().__init__()
+        # What stands between two spaces repeats, so it is cut into words once.
+        self.after_space = Kept(lambda part: self.cut(" " + part), KEPT_WORDS)
+
     def __missing__(self, word: str) -> int:
         number = self[word] = len(self)
         return number
 
+    def cut(self, text: str) -> tuple[int, ...]:
+        return tuple([self[word] for word in WORDS.findall(text)])
+
     def of(self, text: str) -> np.ndarray:
         """The numbers of a text's words, in their places."""
-        return np.fromiter(map(self.__getitem__, WORDS.findall(text)), np.int32)
+        first, *parts = SPACE_BEFORE_WORD.split(text) if SPACE_INSIDE.search(text) else text.split(" ")
+        return np.fromiter(chain(self.cut(first), chain.from_iterable(map(self.after_space.__getitem__, parts))), np.int32)
 
     def dealt(self, buckets: int) -> dict[int, list[str]]:
         """The words by bucket, always in the same order."""
