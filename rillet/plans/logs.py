@@ -15,9 +15,13 @@ from rillet.functions.text import last_folder_name
 from rillet.functions.time import MAX_MILLIS, digits_to_long, floor_millis, millis_to_time, utc_date_string, utc_hhmm
 from rillet.session import run_folder
 from rillet.sinks.files import roll_stream, write_rolling_text
+from rillet.sinks.topics import publish_stream
+from rillet.sources.log_source import read_log
 from rillet.tables import read_table, stream_table
 
 BUCKET_MS = 600_000
+# Input files taken per micro-batch.
+FILES_PER_TRIGGER = 1000
 
 
 def log_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,19 +124,32 @@ def log_time_buckets(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return kept.select("spool_file", "line_no", "day", "bucket", "body")
 
 
-def log_rolling_files(spark: SparkSession, base_dir: str, max_records: int = 1_000_000) -> DataFrame:
-    """Stream log bodies into text files that roll over on a line limit or with the next trigger.
+def log_rolling_files(spark: SparkSession, base_dir: str, max_records: int = 1_000_000, max_bytes: int = 128 << 20) -> DataFrame:
+    """Stream log bodies into text files that roll over on a limit of lines or bytes, or with the next trigger.
 
     Returns one row per written file: ``file``, ``lines`` and ``bytes``.
     """
     out = run_folder(spark, "log_rolling_files")
     roll_stream(stream_table(spark, base_dir, "log_events"), f"{out}/data", f"{out}/checkpoint", "body", "access",
-                max_records)
+                max_records, max_bytes=max_bytes)
     files = spark.read.option("lineSep", "\n").text(f"{out}/data").select(F.col("_metadata.file_path").alias("file"), "value")
     return files.groupBy("file").agg(F.count(F.lit(1)).alias("lines"),
                                      F.sum(F.octet_length("value") + 1).cast("long").alias("bytes"))
 
 
+def log_publish_topic(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Collect the lines of spooled log files into the topic ``web_logs``, each once and in file order, and read it back.
+
+    With ``folder``, a run publishes what came since the last one there.
+    """
+    run = folder or run_folder(spark, "log_publish_topic")
+    publish_stream(stream_table(spark, base_dir, "log_events", max_files_per_trigger=FILES_PER_TRIGGER), f"{run}/log", "web_logs",
+                   "spool_file", "line_no", "body", f"{run}/state")
+    line_no = F.col("headers").getItem("line_no").cast("int")
+    return read_log(spark, f"{run}/log", ["web_logs"]).select(
+        F.col("key").alias("spool_file"), line_no.alias("line_no"), "partition", "offset", F.col("value").alias("body"))
+
+
 # ------------------------------------------------------------- DuckDB SQL ---
 
 _DISTINCT = """

@@ -1,30 +1,37 @@
 """A parallel, resumable source over a partitioned log kept as files.
 
-Layout: ``<path>/topic=<t>/partition=<p>/*.parquet`` with at least the
-columns ``offset``, ``timestamp``, ``key`` and ``value`` (the layout Spark's
-``partitionBy("topic", "partition")`` writes).  Each topic partition is read
-by its own task; the read position is a map ``"topic/partition" -> last
-offset read``, which Spark stores in the stream checkpoint, so a restarted
-query continues after the last committed batch.  Partitions that appear
-while the query runs are picked up at the next trigger and read from their
-start.  End offsets come from Parquet footer statistics, not from the data.
-
-Options: ``path``, ``topics`` (comma-separated; all topics when empty),
-``startingOffsets`` (JSON ``{"topic": {"partition": last_processed_offset}}``)
-and ``maxOffsetsPerTask`` (default 1,000,000): a partition's offset range is
-split into tasks of at most that many offsets, so a hot partition is read by
-several tasks.
+Layout: ``<path>/topic=<t>/partition=<p>/`` with Parquet files (or folders of them) that have at
+least the columns ``offset``, ``timestamp``, ``key`` and ``value``, and may have ``headers``.  That
+is what Spark's ``partitionBy("topic", "partition")`` and ``rillet.sinks.topics.publish_stream``
+write.  Each topic partition is read by tasks of its own; the read position is a map
+``"topic/partition" -> last offset read``, which Spark stores in the stream checkpoint, so a
+restarted query continues after the last committed batch.  Partitions that appear
+while the query runs, or between two runs, are picked up at the next trigger and read from their
+first record.  End offsets come from Parquet footer statistics, which are read once per file.
+
+Options:
+
+* ``path``, and ``topics`` (comma-separated; all topics when empty);
+* ``startingOffsets``: JSON ``{"topic": {"partition": last_processed_offset}}``, stored positions to
+  start after;
+* ``starting``: where to start in partitions without a stored position, ``earliest`` (default) or
+  ``latest``, which skips the records there when the query is first started;
+* ``maxOffsetsPerTask`` (default 1,000,000): a partition's offset range is split into tasks of at
+  most that many offsets, so a hot partition is read by several tasks.
 """
 
 from __future__ import annotations
 
 import json
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 FORMAT = "rillet_log"
-SCHEMA = "topic string, partition int, offset long, timestamp timestamp, key string, value string"
+SCHEMA = ("topic string, partition int, offset long, timestamp timestamp, key string, value string, "
+          "headers map<string,string>")
+EARLIEST, LATEST = "earliest", "latest"
 
 
 def _fs(path: str):
@@ -35,42 +42,56 @@ def _fs(path: str):
     return fs.LocalFileSystem(), path[len("file:"):] if path.startswith("file:") else path
 
 
+def _escaped(name: str) -> str:
+    """A partition value as Spark writes it in a folder name."""
+    return "".join(f"%{ord(c):02X}" if c in '"#%\'*/:=?\\{[]^\x7f' or c < " " else c for c in name)
+
+
 def _partition_dirs(path: str, topics: list[str]) -> dict[str, str]:
     """``"topic/partition" -> folder`` for every partition folder of the chosen topics."""
     from pyarrow.fs import FileSelector, FileType
 
     fs, root = _fs(path)
     if not topics:  # every topic of the log
-        topics = [i.base_name.split("=", 1)[1] for i in fs.get_file_info(FileSelector(root, allow_not_found=True))
+        topics = [unquote(i.base_name.split("=", 1)[1]) for i in fs.get_file_info(FileSelector(root, allow_not_found=True))
                   if i.type == FileType.Directory and i.base_name.startswith("topic=")]
     found = {}
     for t in topics:
-        for info in fs.get_file_info(FileSelector(f"{root}/topic={t}", allow_not_found=True)):
+        for info in fs.get_file_info(FileSelector(f"{root}/topic={_escaped(t)}", allow_not_found=True)):
             if info.type == FileType.Directory and info.base_name.startswith("partition="):
                 found[f"{t}/{info.base_name.split('=', 1)[1]}"] = info.path
     return found
 
 
-def _end_offset(folder: str) -> int:
-    """The largest offset in a partition folder, from Parquet footer statistics."""
+def _last_in_file(fs, path: str) -> int:
+    """The largest offset in a file, from its footer statistics where it has them."""
     import pyarrow.parquet as pq
-    from pyarrow.fs import FileSelector
 
-    fs, _ = _fs(folder)
-    best = -1
-    for info in fs.get_file_info(FileSelector(folder)):
-        if not info.base_name.endswith(".parquet"):
-            continue
-        meta = pq.ParquetFile(info.path, filesystem=fs).metadata
-        col = meta.schema.to_arrow_schema().get_field_index("offset")
-        groups = [meta.row_group(g).column(col).statistics for g in range(meta.num_row_groups)]
-        if all(s is not None and s.has_min_max for s in groups):
-            best = max([best] + [int(s.max) for s in groups])
-        else:  # no footer statistics: read the offset column of this file
-            offsets = pq.read_table(info.path, columns=["offset"], filesystem=fs).column(0)
-            if len(offsets):
-                best = max(best, int(offsets.to_pandas().max()))
-    return best
+    meta = pq.ParquetFile(path, filesystem=fs).metadata
+    col = meta.schema.to_arrow_schema().get_field_index("offset")
+    groups = [meta.row_group(g).column(col).statistics for g in range(meta.num_row_groups)]
+    if all(s is not None and s.has_min_max for s in groups):
+        return max([-1] + [int(s.max) for s in groups])
+    offsets = pq.read_table(path, columns=["offset"], filesystem=fs).column(0)
+    return int(offsets.to_pandas().max()) if len(offsets) else -1
+
+
+class _Ends:
+    """End offsets of partition folders.  Files never change, so each footer is read once."""
+
+    def __init__(self) -> None:
+        self.known: dict[str, int] = {}
+
+    def of(self, folder: str) -> int:
+        from pyarrow.fs import FileSelector
+
+        fs, _ = _fs(folder)
+        files = [i.path for i in fs.get_file_info(FileSelector(folder, recursive=True))
+                 if i.base_name.endswith(".parquet") and not i.base_name.startswith(("_", "."))]
+        for path in files:
+            if path not in self.known:
+                self.known[path] = _last_in_file(fs, path)
+        return max([-1] + [self.known[path] for path in files])
 
 
 class _Range(InputPartition):
@@ -92,17 +113,20 @@ def _read_range(part: _Range):
     import pyarrow.dataset as ds
 
     fs, _ = _fs(part.folder)
-    topic, partition = part.tp.split("/")
+    topic, partition = part.tp.rsplit("/", 1)
     data = ds.dataset(part.folder, format="parquet", filesystem=fs)
+    headers = pa.map_(pa.string(), pa.string())
+    columns = ["offset", "timestamp", "key", "value"] + [n for n in data.schema.names if n == "headers"]
     cond = (ds.field("offset") > part.after) & (ds.field("offset") <= part.upto)
-    for batch in data.to_batches(columns=["offset", "timestamp", "key", "value"], filter=cond):
+    for batch in data.to_batches(columns=columns, filter=cond):
         n = batch.num_rows
         if n == 0:
             continue
         yield pa.RecordBatch.from_arrays(
             [pa.array([topic] * n, pa.string()), pa.array([int(partition)] * n, pa.int32()),
-             batch.column(0).cast(pa.int64()), _as_instant(batch.column(1)), batch.column(2), batch.column(3)],
-            names=["topic", "partition", "offset", "timestamp", "key", "value"])
+             batch.column(0).cast(pa.int64()), _as_instant(batch.column(1)), batch.column(2), batch.column(3),
+             batch.column(4).cast(headers) if len(columns) > 4 else pa.nulls(n, headers)],
+            names=["topic", "partition", "offset", "timestamp", "key", "value", "headers"])
 
 
 def _split(tp: str, folder: str, after: int, upto: int, step: int) -> list[_Range]:
@@ -118,7 +142,21 @@ class _Options:
         self.path = opts["path"]
         self.topics = [t for t in opts.get("topics", "").split(",") if t]
         stored = json.loads(opts.get("startingoffsets", "{}") or "{}")
-        self.start = {f"{t}/{p}": int(o) for t, parts in stored.items() for p, o in parts.items()}
+        self.stored = {f"{t}/{p}": int(o) for t, parts in stored.items() for p, o in parts.items()}
+        self.starting = opts.get("starting", EARLIEST).lower()
+        if self.starting not in (EARLIEST, LATEST):
+            raise ValueError(f"starting must be {EARLIEST} or {LATEST}, not {self.starting!r}")
+        self.ends = _Ends()
+
+    def dirs(self) -> dict[str, str]:
+        return _partition_dirs(self.path, self.topics)
+
+    def latest(self) -> dict[str, int]:
+        return {tp: max(self.ends.of(d), self.stored.get(tp, -1)) for tp, d in self.dirs().items()}
+
+    def start(self) -> dict[str, int]:
+        """The positions that a first run starts after; partitions not named start at their first record."""
+        return {**(self.latest() if self.starting == LATEST else {}), **self.stored}
 
 
 class _BatchReader(DataSourceReader):
@@ -126,9 +164,8 @@ class _BatchReader(DataSourceReader):
         self.opts = opts
 
     def partitions(self):
-        dirs = _partition_dirs(self.opts.path, self.opts.topics)
-        return [r for tp, d in sorted(dirs.items())
-                for r in _split(tp, d, self.opts.start.get(tp, -1), _end_offset(d), self.opts.step)]
+        dirs, start, latest = self.opts.dirs(), self.opts.start(), self.opts.latest()
+        return [r for tp, d in sorted(dirs.items()) for r in _split(tp, d, start.get(tp, -1), latest.get(tp, -1), self.opts.step)]
 
     def read(self, partition):
         return _read_range(partition)
@@ -139,14 +176,13 @@ class _StreamReader(DataSourceStreamReader):
         self.opts = opts
 
     def initialOffset(self) -> dict:
-        return dict(self.opts.start)
+        return self.opts.start()
 
     def latestOffset(self) -> dict:
-        dirs = _partition_dirs(self.opts.path, self.opts.topics)
-        return {tp: max(_end_offset(d), self.opts.start.get(tp, -1)) for tp, d in dirs.items()}
+        return self.opts.latest()
 
     def partitions(self, start: dict, end: dict):
-        dirs = _partition_dirs(self.opts.path, self.opts.topics)
+        dirs = self.opts.dirs()
         return [r for tp, upto in sorted(end.items()) if tp in dirs
                 for r in _split(tp, dirs[tp], int(start.get(tp, -1)), int(upto), self.opts.step)]
 
@@ -189,19 +225,18 @@ def starting_offsets(stored: DataFrame, max_rows: int = 100_000) -> str:
     return json.dumps(out)
 
 
-def read_log_stream(spark: SparkSession, path: str, topics: list[str], stored: DataFrame | None = None) -> DataFrame:
-    """A stream of log records after the stored offsets (earliest for partitions without one)."""
+def _reader(spark: SparkSession, reader, path: str, topics: list[str], stored: DataFrame | None, starting: str):
     spark.dataSource.register(PartitionedLogSource)
-    reader = spark.readStream.format(FORMAT).option("path", path).option("topics", ",".join(topics))
-    if stored is not None:
-        reader = reader.option("startingOffsets", starting_offsets(stored))
-    return reader.load()
+    reader = reader.format(FORMAT).option("path", path).option("topics", ",".join(topics)).option("starting", starting)
+    return reader if stored is None else reader.option("startingOffsets", starting_offsets(stored))
+
+
+def read_log_stream(spark: SparkSession, path: str, topics: list[str], stored: DataFrame | None = None,
+                    starting: str = EARLIEST) -> DataFrame:
+    """A stream of log records after the stored offsets; partitions without one start at ``starting``."""
+    return _reader(spark, spark.readStream, path, topics, stored, starting).load()
 
 
 def read_log(spark: SparkSession, path: str, topics: list[str], stored: DataFrame | None = None) -> DataFrame:
     """The log records after the stored offsets, as a batch."""
-    spark.dataSource.register(PartitionedLogSource)
-    reader = spark.read.format(FORMAT).option("path", path).option("topics", ",".join(topics))
-    if stored is not None:
-        reader = reader.option("startingOffsets", starting_offsets(stored))
-    return reader.load()
+    return _reader(spark, spark.read, path, topics, stored, EARLIEST).load()

@@ -70,7 +70,7 @@ def test_rejected_values_and_topic_rows_are_written(spark, sf, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     kept = topics.page_status_success_etl(spark, sf, out)
     published = spark.read.parquet(f"{out}/topic")
-    assert set(published.columns) == {"topic", "partition", "value"}
+    assert set(published.columns) == {"topic", "partition", "value", "batch"}
     assert sorted(r.value for r in published.collect()) == sorted(r.json for r in kept.collect())
     assert spark.read.parquet(f"{out}/quarantine").filter("value is not null").count() > 0
 
