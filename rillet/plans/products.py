@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.operators.joins import bounded_broadcast
+from rillet.operators.pairs import count_pairs
 from rillet.operators.partitioning import partition_custom, with_partition_id
 from rillet.operators.routing import union_all_checked, union_distinct_sql
 from rillet.tables import read_table
 
+# Products whose numbers of buyers are broadcast (a name and a number each); beyond it they are shuffled.
+MAX_BROADCAST_PRODUCTS = 200_000
 COLUMNS = ["seq", "channel", "user_id", "product", "amount"]
 
 
@@ -36,6 +40,21 @@ def product_orders_union_distinct(spark: SparkSession, base_dir: str) -> DataFra
     return union_distinct_sql(spark, {"orders_a": a, "orders_b": b}, ["user_id", "product", "amount"])
 
 
+def product_basket_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which two products the same users buy, and how much more often than chance (``lift``).
+
+    A user bought a product if one of their lines for it has an amount above 0.
+    """
+    bought = product_orders(spark, base_dir).where("amount > 0").select("user_id", "product").distinct()
+    users = bought.agg(F.count_distinct("user_id")).first()[0]
+    buyers = bounded_broadcast(bought.groupBy("product").agg(F.count(F.lit(1)).alias("n")), MAX_BROADCAST_PRODUCTS)
+    a = buyers.select(F.col("product").alias("item_a"), F.col("n").alias("buyers_a"))
+    b = buyers.select(F.col("product").alias("item_b"), F.col("n").alias("buyers_b"))
+    lift = F.col("together") * F.lit(float(users)) / (F.col("buyers_a").cast("double") * F.col("buyers_b"))
+    return count_pairs(bought, "user_id", "product").join(a, "item_a").join(b, "item_b").select(
+        F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), F.col("together").alias("users"), lift.alias("lift"))
+
+
 def partition_custom_by_key(spark: SparkSession, base_dir: str, num_partitions: int = 8) -> DataFrame:
     """Place each order line in partition ``user_id mod n`` and report the partition it sits in."""
     p = product_orders(spark, base_dir).select("seq", "user_id")
@@ -60,3 +79,13 @@ SELECT user_id, product, amount FROM product_orders WHERE channel = 'b' AND amou
 CUSTOM_PARTITION_SQL = """
 SELECT seq, user_id, CAST(user_id % 8 AS INTEGER) AS partition FROM product_orders
 """
+
+BASKET_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT user_id, product FROM product_orders WHERE amount > 0),
+n AS (SELECT product, count(*) AS buyers FROM b GROUP BY product)
+SELECT x.product AS product_a, y.product AS product_b, count(*) AS users,
+       count(*) * (SELECT count(DISTINCT user_id) FROM b) / CAST(any_value(nx.buyers) * any_value(ny.buyers) AS DOUBLE) AS lift
+FROM b x JOIN b y ON x.user_id = y.user_id AND x.product < y.product
+JOIN n nx ON nx.product = x.product JOIN n ny ON ny.product = y.product
+GROUP BY x.product, y.product
+"""

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.parsing import parse_id_count
+from rillet.functions.time import MAX_MILLIS, floor_millis, millis_to_time
+from rillet.plans.orders import validate_orders
 from rillet.session import run_folder
 from rillet.sinks.tables import KeyedTable
 from rillet.streaming.jobs import (
@@ -75,6 +77,32 @@ def order_first_arrivals(spark: SparkSession, base_dir: str, folder: str | None
     return table.read().select("order_id", "seq", "user_id", "money", "event_time")
 
 
+def order_revenue_minutes(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Orders, buyers and revenue per minute of event time from the raw order stream, each valid order once.
+
+    The order of an id is its valid record with the smallest ``seq``, whatever the order in which records come: when an
+    earlier one arrives, it replaces the later one, and the minutes are counted from the table of orders.  Each
+    micro-batch handles only the orders in it; Spark keeps the first record of each id as state.
+    Invalid records are written to ``<folder>/quarantine``.  With ``folder``, a run goes on where the last one there stopped.
+    """
+    run = folder or run_folder(spark, "order_revenue_minutes")
+
+    def checked() -> DataFrame:
+        raw = stream_table(spark, base_dir, "order_events", max_files_per_trigger=FILES_PER_TRIGGER)
+        held = F.when(F.col("event_time").between(-MAX_MILLIS, MAX_MILLIS), F.col("event_time"))
+        return validate_orders(raw.withColumn("_given", F.col("event_time")).withColumn("event_time", held))
+
+    bad = checked().where("not valid").withColumn("event_time", F.col("_given")).drop("_given", "valid")
+    run_available(bad, f"{run}/quarantine")
+    record = F.struct("seq", "user_id", "money", floor_millis("event_time", 60_000).alias("minute"))
+    firsts = checked().where("valid").groupBy("order_id").agg(F.min(record).alias("first"))
+    orders = KeyedTable(spark, f"{run}/orders", ["order_id"], compact_every=10)
+    run_batches(firsts, orders.upsert, f"{run}/checkpoint", output_mode="update")
+    return (orders.read().groupBy(millis_to_time("first.minute").alias("minute_start"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.count_distinct("first.user_id").alias("buyers"),
+                 F.sum("first.money").alias("revenue")))
+
+
 def word_frequency_changelog_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """The retract changelog of word frequency sums, computed on a stream one micro-batch at a time."""
     run = folder or run_folder(spark, "word_frequency_changelog_stream")
@@ -389,3 +417,15 @@ SELECT word, count(*) AS count, word || ':::' || CAST(count(*) AS VARCHAR) AS me
 UPSERT_TABLE_SQL = """
 SELECT word, CAST(sum(frequency) AS BIGINT) AS frequency, max(seq) AS updated_seq FROM word_tallies GROUP BY word
 """
+
+REVENUE_MINUTES_SQL = """
+WITH v AS (
+  SELECT DISTINCT * FROM order_events
+  WHERE regexp_full_match(order_id, '[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}')
+    AND user_id IS NOT NULL AND money BETWEEN 0 AND 100
+    AND event_time BETWEEN -9223372036854775 AND 9223372036854775
+), f AS (SELECT DISTINCT ON (order_id) * FROM v ORDER BY order_id, seq)
+SELECT make_timestamp(CAST(floor(event_time / 60000) AS BIGINT) * 60000000) AS minute_start, count(*) AS orders,
+       count(DISTINCT user_id) AS buyers, CAST(sum(money) AS BIGINT) AS revenue
+FROM f GROUP BY 1
+"""

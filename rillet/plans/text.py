@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.text import contains_token, parent_folder, tokenize_space, tokenize_whitespace
@@ -22,6 +22,7 @@ from rillet.sinks.files import read_text_with_files, write_rolling_text, write_t
 from rillet.tables import read_table
 
 BLOCK_LINES = 1024
+INDEX_FOLDERS = 16
 
 
 def lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,6 +67,39 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
                        F.regexp_extract("value", pattern, 2).cast("long").alias("count"))
 
 
+def write_word_index(df: DataFrame, path: str, folders: int = INDEX_FOLDERS) -> None:
+    """Write an inverted index of ``file_path, line_no, value``: per word and file, how often and on which lines.
+
+    Words are dealt to ``folders`` folders by a hash and sorted inside, so that a search for one word opens the files
+    of one folder and reads the parts of them that may hold it.
+    """
+    tokens = df.select("file_path", "line_no", F.explode(tokenize_whitespace("value")).alias("word"))
+    # Counting by line first keeps a word that fills a file from piling up.
+    by_line = tokens.groupBy("word", "file_path", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    index = by_line.groupBy("word", "file_path").agg(
+        F.sum("n").alias("occurrences"), F.array_sort(F.collect_list("line_no")).alias("line_nos"))
+    folder = _index_folder(F.col("word"), folders)
+    (index.withColumn("folder", folder).repartitionByRange("folder", "word", "file_path")
+     .sortWithinPartitions("folder", "word", "file_path").write.partitionBy("folder").parquet(path))
+
+
+def _index_folder(word: Column, folders: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(folders)).cast("int")
+
+
+def find_word(spark: SparkSession, path: str, word: str, folders: int = INDEX_FOLDERS) -> DataFrame:
+    """The files that hold ``word``, from an index that ``write_word_index`` wrote with as many ``folders``."""
+    index = spark.read.parquet(path)
+    return index.where((F.col("folder") == _index_folder(F.lit(word), folders)) & (F.col("word") == F.lit(word))).drop("folder")
+
+
+def word_file_index(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For every word, the files that hold it, how often, and on which lines; written as a search index."""
+    out = out_dir or run_folder(spark, "word_file_index")
+    write_word_index(lines(spark, base_dir), out)
+    return spark.read.parquet(out).drop("folder")
+
+
 def word_count_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Word count over every text file in a folder, plain or gzip, written as a word-count folder."""
     counts = space_word_count(read_text_with_files(spark, input_dir))
@@ -238,3 +272,12 @@ WITH c AS (SELECT word, count(*) AS count FROM (SELECT unnest({_WS_TOKENS}) AS w
 SELECT CAST(row_number() OVER (ORDER BY count DESC, word ASC) AS INTEGER) AS rank, word, count
 FROM c ORDER BY count DESC, word ASC LIMIT 100
 """
+
+WORD_INDEX_SQL = r"""
+WITH t AS (
+  SELECT file_path, line_no,
+         unnest(regexp_extract_all(value, '[^\p{Zs}\t\n\x0B\f\r\x1C-\x1F\x{85}\x{2028}\x{2029}]+')) AS word
+  FROM text_lines)
+SELECT word, file_path, count(*) AS occurrences, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM t GROUP BY word, file_path
+"""
