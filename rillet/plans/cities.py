@@ -17,6 +17,9 @@ from rillet.streaming.runner import run_available
 from rillet.streaming.stateful import running_max_with_state
 from rillet.tables import read_table, stream_table
 
+# Input files taken per micro-batch.
+FILES_PER_TRIGGER = 1000
+
 
 def city_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "city_values")
@@ -53,7 +56,7 @@ def city_running_max_stateful(spark: SparkSession, base_dir: str, folder: str |
     and survives restarts from the same checkpoint.
     """
     run = folder or run_folder(spark, "custom_stateful_function")
-    stream = stream_table(spark, base_dir, "city_values", max_files_per_trigger=1000)
+    stream = stream_table(spark, base_dir, "city_values", max_files_per_trigger=FILES_PER_TRIGGER)
     out = running_max_with_state(stream, "city", "seq", "value").withColumnRenamed("key", "city")
     run_available(out, run)
     return spark.read.parquet(f"{run}/data").select("seq", "city", "value", "max_value", "records")

@@ -5,7 +5,9 @@ group.  State is saved in the state store at every micro-batch and comes back
 after a restart from the same checkpoint.  Within a micro-batch a key's
 records are sorted by ``seq``; across micro-batches the input must arrive in
 ``seq`` order per key (true for a log partition or a file stream in arrival
-order).  Each processor works on whole pandas columns, not record by record.
+order).  A key's last ``seq`` is part of its state, and a record that comes behind it
+stops the stream with an error, since the results already given would be wrong.
+Each processor works on whole pandas columns, not record by record.
 This path needs the RocksDB state store provider.
 """
 
@@ -18,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from rillet.streaming.runner import require_order
+
 RUNNING_MAX_SCHEMA = "seq long, key string, value long, max_value long, records long"
 RUNNING_SUM_SCHEMA = "seq long, key string, value long, total long"
 COUNT_WINDOW_SCHEMA = "seq long, key string, n long, readings int, total long"
@@ -25,19 +29,33 @@ SEQUENCE_SCHEMA = "seq long, key string, value long"
 KEYED_LIST_SCHEMA = "key string, items array<string>, records long"
 
 
-def _sorted_rows(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    return pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable").reset_index(drop=True)
+class InOrderProcessor(StatefulProcessor):
+    """A processor that is handed each key's records in ``seq`` order, or stops the stream."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", "seq long")
+
+    def in_order(self, rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
+        """The key's records of this micro-batch, sorted by ``seq``."""
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable").reset_index(drop=True)
+        require_order(self.last.get()[0] if self.last.exists() else None, int(pdf["seq"].iloc[0]), "seq")
+        self.last.update((int(pdf["seq"].iloc[-1]),))
+        return pdf
 
+    def close(self) -> None:
+        pass
 
-class RunningMaxProcessor(StatefulProcessor):
+
+class RunningMaxProcessor(InOrderProcessor):
     """Per record: the key's largest non-null value so far and how many records it has seen."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
         self.best = handle.getValueState("best", "value long")
         self.seen = handle.getValueState("seen", "records long")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows)
+        pdf = self.in_order(rows)
         best = self.best.get()[0] if self.best.exists() else None
         seen = self.seen.get()[0] if self.seen.exists() else 0
         values = pdf["value"].astype("Int64")
@@ -57,18 +75,16 @@ class RunningMaxProcessor(StatefulProcessor):
         self.seen.update((seen + len(pdf),))
         yield out
 
-    def close(self) -> None:
-        pass
 
-
-class RunningSumProcessor(StatefulProcessor):
+class RunningSumProcessor(InOrderProcessor):
     """Per record: the key's sum of non-null values so far (null while there is none)."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
         self.total = handle.getValueState("total", "total long")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows)
+        pdf = self.in_order(rows)
         prior = self.total.get()[0] if self.total.exists() else None
         values = pdf["value"].astype("Int64")
         running = values.fillna(0).cumsum() + (prior or 0)
@@ -82,11 +98,8 @@ class RunningSumProcessor(StatefulProcessor):
             self.total.update((int(last),))
         yield out
 
-    def close(self) -> None:
-        pass
-
 
-class CountWindowProcessor(StatefulProcessor):
+class CountWindowProcessor(InOrderProcessor):
     """Count windows: on every ``slide``-th record of a key, the sum of its last ``size`` records.
 
     ``slide == size`` gives tumbling windows; an incomplete last group emits
@@ -97,10 +110,11 @@ class CountWindowProcessor(StatefulProcessor):
         self.size, self.slide = size, slide
 
     def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
         self.state = handle.getValueState("window", "seen long, tail array<bigint>")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows)
+        pdf = self.in_order(rows)
         seen, tail = (0, [])
         if self.state.exists():
             got = self.state.get()
@@ -121,18 +135,16 @@ class CountWindowProcessor(StatefulProcessor):
         if len(out):
             yield out
 
-    def close(self) -> None:
-        pass
-
 
-class SequenceDedupProcessor(StatefulProcessor):
+class SequenceDedupProcessor(InOrderProcessor):
     """Keep a record only if its sequence number is above every earlier one of its key."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
         self.high = handle.getValueState("high", "value long")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows)
+        pdf = self.in_order(rows)
         high = self.high.get()[0] if self.high.exists() else None
         values = pdf["value"].astype("int64")
         earlier = values.cummax().shift(1)
@@ -144,9 +156,6 @@ class SequenceDedupProcessor(StatefulProcessor):
         if len(out):
             yield out[["seq", "key", "value"]]
 
-    def close(self) -> None:
-        pass
-
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -158,7 +167,7 @@ def use_rocksdb_state(spark) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-class KeyedListProcessor(StatefulProcessor):
+class KeyedListProcessor(InOrderProcessor):
     """Keyed list state: append each record's value in arrival order; emit the key's whole list.
 
     The list is the key's history, so it grows with it; the emitted row holds
@@ -166,18 +175,16 @@ class KeyedListProcessor(StatefulProcessor):
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
         self.items = handle.getListState("items", "item string")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows)
+        pdf = self.in_order(rows)
         new = [None if pd.isna(v) else str(v) for v in pdf["value"]]
         self.items.appendList([(v,) for v in new])
         items = [row[0] for row in self.items.get()]
         yield pd.DataFrame({"key": [key[0]], "items": [items], "records": [len(items)]})
 
-    def close(self) -> None:
-        pass
-
 
 def _apply(stream: DataFrame, key, seq: str, value: str, processor: StatefulProcessor, schema: str) -> DataFrame:
     use_rocksdb_state(stream.sparkSession)

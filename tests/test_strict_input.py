@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.json import decode_page_status
 from rillet.functions.parsing import is_uuid_text, parse_access_log, parse_id_count
-from rillet.plans import logs, text, topics
+from rillet.plans import cities, logs, streams, text, topics
 from rillet.plans.streams import order_first_arrivals, order_money_windows_stream, order_totals_resumable, \
     order_window_stats_exact_stream, order_windows_allowed_lateness_stream
 from rillet.tables import SCHEMAS
@@ -77,20 +77,40 @@ def test_rejected_values_and_topic_rows_are_written(spark, sf, scratch_dir):
 
 @pytest.fixture()
 def newest_first(spark, sf, scratch_dir, monkeypatch):
-    """The orders in four files, the newest orders in the oldest file, one file to a micro-batch."""
-    from rillet.plans import streams
-
+    """Tables in four files each, the newest records in the oldest file, one file to a micro-batch."""
     monkeypatch.setattr(streams, "FILES_PER_TRIGGER", 1)
-    table = pq.read_table(os.path.join(sf, "order_events.parquet")).sort_by("seq")
-    folder, size = os.path.join(scratch_dir, "order_events.parquet"), table.num_rows // 4 + 1
-    os.makedirs(folder)
-    for i in range(4):
-        path = os.path.join(folder, f"part-{i}.parquet")
-        pq.write_table(pa.table(table.slice((3 - i) * size, size)), path)
-        os.utime(path, (1_700_000_000 + 60 * i,) * 2)
+    monkeypatch.setattr(cities, "FILES_PER_TRIGGER", 1)
+    for name, order in {"order_events": "seq", "sensor_lines": "seq", "city_values": "seq", "topic_records": "offset"}.items():
+        table = pq.read_table(os.path.join(sf, f"{name}.parquet")).sort_by(order)
+        folder, size = os.path.join(scratch_dir, f"{name}.parquet"), table.num_rows // 4 + 1
+        os.makedirs(folder)
+        for i in range(4):
+            path = os.path.join(folder, f"part-{i}.parquet")
+            pq.write_table(pa.table(table.slice((3 - i) * size, size)), path)
+            os.utime(path, (1_700_000_000 + 60 * i,) * 2)
     return scratch_dir
 
 
+@pytest.mark.parametrize("job", [
+    streams.order_running_total_stream, streams.order_keyed_list_stream, streams.sensor_count_tumbling_stream,
+    streams.sensor_count_sliding_stream, streams.producer_retry_dedup_stream, cities.city_running_max_stateful])
+def test_keyed_streams_refuse_records_out_of_order(spark, newest_first, job):
+    with pytest.raises(Exception, match="must arrive in the order of seq"):
+        job(spark, newest_first).collect()
+
+
+def test_revenue_is_the_same_when_earlier_orders_come_later(spark, sf, newest_first, scratch_dir):
+    run = os.path.join(scratch_dir, "run")
+    found = sorted(streams.order_revenue_minutes(spark, newest_first, run).collect())
+    assert found == sorted(streams.order_revenue_minutes(spark, sf).collect())
+    bad = spark.read.parquet(f"{run}/quarantine/data")
+    orders = spark.read.parquet(f"{sf}/order_events.parquet")
+    assert bad.count() > 0 and bad.where("reason is null").count() == 0
+    assert bad.join(orders, "seq", "left_anti").count() == 0
+    # A restart finds nothing new.
+    assert found == sorted(streams.order_revenue_minutes(spark, newest_first, run).collect())
+
+
 def test_streams_lose_nothing_when_files_come_in_reverse(spark, sf, newest_first):
     from rillet.plans.orders import order_dedup_first_arrival, order_user_totals
 
