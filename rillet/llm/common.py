@@ -19,14 +19,23 @@ PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                    0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
 
+# Longer words are rare, but text without spaces is one word, and keeping it would keep whole documents.
+LONGEST_KEPT = 64
+
+
 class Kept(dict):
-    """Results of ``make`` by argument, started afresh when ``limit`` of them are kept."""
+    """Results of ``make`` by argument, started afresh when ``limit`` of them are kept.
+
+    Results of arguments longer than ``LONGEST_KEPT`` are not kept, which bounds the bytes.
+    """
 
     def __init__(self, make: Callable, limit: int):
         super().__init__()
         self.make, self.limit = make, limit
 
     def __missing__(self, key):
+        if len(key) > LONGEST_KEPT:
+            return self.make(key)
         if len(self) >= self.limit:
             self.clear()
         value = self[key] = self.make(key)

@@ -1,17 +1,17 @@
 """Recurring lines, found by a log-template tree and dropped from all documents but the first.
 
-The tree has a fixed depth: a line is sent down by its number of words, then by its first
-three words.  Words with digits count as variable fields from the start, if most words of the
-line have none; other lines, and those of fewer than three words, are compared as they are.
-Lines that reach
-the same leaf but differ are compared word by word: a place where one word holds the
-majority keeps that word, every other place is a variable field.  A line that agrees with
-this template in most of its words belongs to it; any other line is its own template.
-
-Sentences of longer lines go down the tree as well.  A run of recurring sentences with more
+A line that is equal in two documents recurs.  So that lines which differ in a name or a number are found
+too, each line is sent down a tree of fixed depth: by its number of words, then by its first three words, where
+words with digits count as variable fields.  The lines that reach a leaf are compared word by word: a
+place where one word holds the majority keeps that word, every other place is a variable field.  A line
+belongs to this template if it agrees with most of its fixed words.  Two such lines may well say
+different things, so a template recurs only if many documents hold it.
+
+Sentences of longer lines are compared as well.  A run of recurring sentences with more
 than 50 words is a recurring passage, wherever its lines begin and end.
 
-Everything is counted in grouped tables of hashes, so no leaf has to fit in one task.
+Everything is counted in grouped tables of hashes, so no leaf has to fit in one task.  Each text is parsed
+once for them.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 from xxhash import xxh3_64_intdigest
 
+from rillet.functions.text import tokenize_whitespace
 from rillet.llm.common import documents, stored
 from rillet.operators.joins import bounded_broadcast
 
@@ -37,8 +38,10 @@ SENTENCE_END = re.compile(r"[.!?][\"')\]]*\s+|[。！？]\s*")
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese stand without spaces; two letters count as a word.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
 PASSAGE_WORDS = 50
-# Leaves with more than one form, their templated forms and recurring templates are broadcast up to
-# this number (8 or 16 bytes each), and shuffled beyond.
+# Documents that must hold a template before lines that are merely alike are dropped.
+TEMPLATE_DOCS = 10
+# Leaves to look at, templated forms and recurring lines are broadcast up to this number (8 or 16 bytes
+# each), and shuffled beyond.
 BROADCAST_LEAVES = 500_000
 
 
@@ -55,63 +58,82 @@ def length(text: str) -> int:
     return len(text.split()) + (0 if text.isascii() else len(UNSPACED.findall(text)) // 2)
 
 
-def places(text: str) -> Iterator[tuple[int, str]]:
-    """Lines, numbered down from -1, and the sentences of lines that have several, numbered up from 0."""
-    count = 0
-    for number, line in enumerate(text.split("\n")):
-        yield -1 - number, line
-        parts = sentences(line)
-        if len(parts) > 1:
-            yield from enumerate(parts, count)
-            count += len(parts)
+def leaf(words: list[str]) -> int | None:
+    """A hash of the leaf that a line is sent to; None for lines that are too short for a template."""
+    if len(words) <= LEADING_WORDS:
+        return None
+    first = [FIELD if DIGIT.search(w) else w for w in words[:LEADING_WORDS]]
+    return signed(xxh3_64_intdigest(f"{len(words)} {' '.join(first)}"))
 
 
-def leaf_and_form(words: list[str]) -> tuple[str, str]:
-    """The leaf that a line is sent to, and its form with variable fields masked."""
-    fixed = [FIELD if DIGIT.search(w) else w for w in words]
-    if len(words) < LEADING_WORDS or 2 * fixed.count(FIELD) >= len(words):
-        return " ".join(words), " ".join(words)
-    return f"\n{len(words)} {' '.join(fixed[:LEADING_WORDS])}", " ".join(fixed)
+def signed(value: int) -> int:
+    return value - (1 << 64) if value >> 63 else value
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """One row per line or sentence: its words with variable fields masked, its leaf, and a hash of its masked form."""
+    """Hashes of all lines, numbered down from -1, and of the sentences of lines that have several, numbered up from 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
-                part, rows = batch.slice(at, 512), []
+                part = batch.slice(at, 512)
+                of, numbers, leaves, forms = [], [], [], []
                 for i, text in enumerate(part["_text"].to_pylist()):
-                    for number, line in places(text):
+                    count = 0
+                    for number, line in enumerate(text.split("\n")):
                         words = line.split()
-                        if words:
-                            leaf, masked = leaf_and_form(words)
-                            rows.append((i, number, masked, xxh3_64_intdigest(leaf), xxh3_64_intdigest(masked)))
-                if rows:
-                    of, numbers, lines, leaves, forms = zip(*rows)
+                        if not words:
+                            continue
+                        numbers.append(-1 - number)
+                        leaves.append(leaf(words))
+                        forms.append(xxh3_64_intdigest(" ".join(words)))
+                        parts = sentences(line)
+                        if len(parts) > 1:
+                            numbers += range(count, count + len(parts))
+                            leaves += [None] * len(parts)
+                            forms += [xxh3_64_intdigest(" ".join(p.split())) for p in parts]
+                            count += len(parts)
+                    of += [i] * (len(numbers) - len(of))
+                if numbers:
                     own = part.select(["_id", "_text_key"]).take(pa.array(of))
                     yield pa.RecordBatch.from_arrays(
-                        [own["_id"], own["_text_key"], pa.array(numbers, pa.int32()), pa.array(lines),
-                         *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (leaves, forms))],
-                        ["_id", "_text_key", "line_no", "words", "leaf", "form"])
-
-    return texts.where("_text is not null").select(F.col("_id").cast("long"), "_text_key", "_text").mapInArrow(
-        run, "_id long, _text_key long, line_no int, words string, leaf long, form long")
-
-
-def _templated_forms(texts: DataFrame, lines: DataFrame, agreement: float) -> DataFrame:
-    """Masked forms that belong to the template of their leaf."""
-    leaves = stored(lines.groupBy("leaf").agg(F.min("form").alias("a"), F.max("form").alias("b")).where("a != b"),
-                    "line_templates").select("leaf")
-    forms = _lines(texts).join(bounded_broadcast(leaves, BROADCAST_LEAVES), "leaf").groupBy("leaf", "form").agg(
-        F.split(F.first("words"), " ").alias("words"))
-    words = stored(forms.select("leaf", "form", F.size("words").alias("n"), F.posexplode("words").alias("place", "word")
-                                ).withColumn("word", F.xxhash64("word")), "line_templates")
+                        [own["_id"], own["_text_key"], pa.array(numbers, pa.int32()), pa.array(leaves, pa.int64()),
+                         pa.array(np.array(forms, np.uint64).view(np.int64))], ["_id", "_text_key", "line_no", "leaf", "form"])
+
+    return texts.where("_text is not null").select("_id", "_text_key", "_text").mapInArrow(
+        run, "_id long, _text_key long, line_no int, leaf long, form long")
+
+
+def _templated_forms(texts: DataFrame, lines: DataFrame, agreement: float, template_docs: int) -> DataFrame:
+    """``leaf, form`` of the lines that belong to the template of a leaf with enough lines for it."""
+    leaves = lines.where("leaf is not null").groupBy("leaf").agg(
+        F.min("form").alias("a"), F.max("form").alias("b"), F.count(F.lit(1)).alias("n")
+    ).where((F.col("a") != F.col("b")) & (F.col("n") >= template_docs)).select("leaf")
+    leaves = bounded_broadcast(stored(leaves, "line_templates"), BROADCAST_LEAVES)
+    # One line stands for all that are equal.
+    examples = lines.join(leaves, "leaf").groupBy("leaf", "form").agg(F.min(F.struct("_id", "_text_key", "line_no")).alias("at"))
+    asked = examples.select("leaf", "form", "at.*").withColumnsRenamed({"_id": "_doc", "_text_key": "_key"})
+    found = asked.join(texts, (F.col("_doc") == F.col("_id")) & (F.col("_key") == F.col("_text_key")))
+    line = F.get(F.split("_text", "\n"), -1 - F.col("line_no"))
+    # Repeated rows of a document give the same line again.
+    words = stored(found.select("leaf", "form", F.posexplode(tokenize_whitespace(line)).alias("place", "word"))
+                   .select("leaf", "form", "place", F.xxhash64("word").alias("word")).distinct(), "line_templates")
     template = words.groupBy("leaf", "place", "word").agg(F.count("form").alias("votes")).groupBy("leaf", "place").agg(
-        F.max_by("word", F.struct("votes", "word")).alias("word"), F.max("votes").alias("top"), F.sum("votes").alias("of_all")
-    ).where("2 * top > of_all").select("leaf", "place", "word")
-    return words.join(template, ["leaf", "place", "word"]).groupBy("leaf", "form").agg(
-        F.count("place").alias("same"), F.count_if(F.col("word") != F.xxhash64(F.lit(FIELD))).alias("fixed"), F.first("n").alias("n")
-    ).where((F.col("same") >= F.lit(agreement) * F.col("n")) & F.expr("2 * fixed > n")).select("leaf", "form", F.lit(True).alias("templated"))
+        F.max_by("word", F.struct("votes", "word")).alias("fixed"), F.max("votes").alias("top"), F.sum("votes").alias("of_all")
+    ).where("2 * top > of_all").select("leaf", "place", "fixed")
+    return words.join(template, ["leaf", "place"], "left").groupBy("leaf", "form").agg(
+        F.count_if(F.col("word") == F.col("fixed")).alias("same"), F.count("fixed").alias("fixed"), F.count("place").alias("n")
+    ).where((F.col("same") >= F.lit(agreement) * F.col("fixed")) & F.expr("2 * fixed > n")).select("leaf", "form")
+
+
+def _recurring(rows: DataFrame, key: str, min_docs: int) -> DataFrame:
+    """``key`` and its smallest id, for each value that at least ``min_docs`` documents hold."""
+    ids = F.min("_id").alias("first"), F.max("_id").alias("last")
+    if min_docs > 2:
+        found = rows.select(key, "_id").distinct().groupBy(key).agg(*ids, F.count("_id").alias("n")).where(F.col("n") >= min_docs)
+    else:
+        found = rows.groupBy(key).agg(*ids)
+    found = found.where("first != last").select(key, "first")
+    return bounded_broadcast(stored(found, "line_templates"), BROADCAST_LEAVES)
 
 
 def without(text: str, recurring: set[int]) -> tuple[str, int]:
@@ -146,8 +168,8 @@ def _without(text: pd.Series, recurring: pd.Series) -> pd.DataFrame:
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 2,
-                         agreement: float = 0.8, dropped_col: str | None = None) -> DataFrame:
-    """Drop each line whose template occurs in ``min_docs`` documents, but for the one with the smallest id.
+                         agreement: float = 0.8, dropped_col: str | None = None, template_docs: int = TEMPLATE_DOCS) -> DataFrame:
+    """Drop each line that ``min_docs`` documents hold, or whose template ``template_docs`` hold, but for the smallest id.
 
     Returns the rows of ``docs`` with all their columns, the text without those lines, and
     in ``dropped_col``, if named, how many lines it lost in whole or in part.  Passages of more
@@ -159,17 +181,13 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = row.select("_row", F.col(f"_row.`{id_col}`").cast("long").alias("_id"), F.col(f"_row.`{text_col}`").alias("_text"))
     texts = texts.withColumn("_text_key", F.xxhash64("_text"))
     known = texts.where("_id is not null").select("_id", "_text", "_text_key")
-    lines = stored(_lines(known).drop("words"), "line_templates")
-    templated = stored(_templated_forms(known, lines, agreement), "line_templates")
-    lines = lines.join(bounded_broadcast(templated, BROADCAST_LEAVES), ["leaf", "form"], "left").withColumn(
-        "template", F.when(F.col("templated"), F.col("leaf")).otherwise(F.col("form")))
-    docs_of = lines.select("template", "_id").distinct() if min_docs > 2 else lines
-    recurring = docs_of.groupBy("template").agg(
-        F.min("_id").alias("first"), F.max("_id").alias("last"), F.count("_id").alias("n")
-    ).where(F.expr("first != last") & (F.col("n") >= min_docs)).select("template", "first")
-    recurring = bounded_broadcast(stored(recurring, "line_templates"), BROADCAST_LEAVES)
-    dropped = lines.join(recurring, "template").where("_id > first").groupBy("_id", "_text_key").agg(
-        F.collect_set("line_no").alias("_dropped"))
+    lines = stored(_lines(known), "line_templates")
+    place = ["_id", "_text_key", "line_no"]
+    dropped = lines.join(_recurring(lines, "form", min_docs), "form").where("_id > first").select(place)
+    templated = bounded_broadcast(stored(_templated_forms(known, lines, agreement, template_docs), "line_templates"), BROADCAST_LEAVES)
+    alike = lines.where("leaf is not null").join(templated, ["leaf", "form"])
+    dropped = dropped.union(alike.join(_recurring(alike, "leaf", template_docs), "leaf").where("_id > first").select(place))
+    dropped = dropped.groupBy("_id", "_text_key").agg(F.collect_set("line_no").alias("_dropped"))
     joined = texts.join(dropped, ["_id", "_text_key"], "left")
     loses = F.col("_dropped").isNotNull()
     cut = _without(F.when(loses, F.col("_text")), F.coalesce("_dropped", F.array().cast("array<int>")))

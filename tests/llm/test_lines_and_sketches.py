@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ def test_templates_recur_whatever_their_fields(spark):
              (6, "ok then\nplease write to people you have never met yourself"),
              (7, "twice in one text\ntwice in one text"), (8, None), (9, ""), (None, "only here once again")]
     df = spark.createDataFrame(texts, "doc_id long, text string")
-    kept = lines_of(drop_recurring_lines(df))
+    kept = lines_of(drop_recurring_lines(df, template_docs=2))
     assert kept[1] == texts[0][1] and kept[2] == "second text of its own"
     assert kept[3] == texts[2][1] and kept[4] == "fourth one, quite alone"
     assert kept[5] == "ok then\nok then"
@@ -38,10 +39,33 @@ def test_short_and_unspaced_lines_recur(spark):
 def test_figures_are_no_template(spark):
     """Tables made up for the test."""
     texts = {1: "12 45 7\nRevenue 10 20 30", 2: "2019 3 88\nRevenue 11 21 31", 3: "12 45 7\nRevenue 5 6 7"}
-    kept = lines_of(drop_recurring_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    kept = lines_of(drop_recurring_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), template_docs=2))
     assert kept == texts | {3: "Revenue 5 6 7"}
 
 
+def test_lines_that_say_something_else_stay(spark):
+    """Lines made up for the test: few documents share their templates, so they are no boilerplate."""
+    texts = {1: "The court found for the plaintiff Jones on all counts.", 2: "The court found for the plaintiff Smith on all counts.",
+             3: "Revenue for 2019 was 52 million after costs.", 4: "Revenue for 2020 was 61 million after costs."}
+    assert lines_of(drop_recurring_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))) == texts
+    many = {i: f"Page {i} of this book was printed by {name}.\nBody {name}" for i, name in enumerate("ABCDEFGHIJKL")}
+    kept = lines_of(drop_recurring_lines(spark.createDataFrame(list(many.items()), "doc_id long, text string")))
+    assert kept == {i: many[i] if i == 0 else many[i].split("\n")[1] for i in many}
+
+
+def test_equal_lines_match_brute_force(spark):
+    """Random lines of few words, so that many recur, and none has a template in enough documents."""
+    rng = random.Random(6)
+    texts = {i: "\n".join(" ".join(rng.choice("abcd") for _ in range(rng.randint(0, 5))) for _ in range(6)) for i in range(60)}
+    first = {}
+    for i, text in texts.items():
+        for line in text.split("\n"):
+            first.setdefault(line, i)
+    want = {i: "\n".join(x for x in text.split("\n") if not x or first[x] == i) for i, text in texts.items()}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    assert lines_of(drop_recurring_lines(df, template_docs=1000)) == want
+
+
 def test_passages_recur_within_longer_lines(spark):
     """Sentences made up for the test."""
     passage = [" ".join(f"{'abcdefgh'[i]}{'klmnopqr'[j]}" for j in range(8)) + "." for i in range(8)]
