@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +60,14 @@ def tool(make: Callable, *args):
     return _tool[key]
 
 
+def forget_tools() -> None:
+    """Let go of what an earlier job kept in this Python worker; for jobs that need no tool."""
+    if _tool:
+        _tool.clear()
+        gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, "documents"))
 

@@ -11,26 +11,29 @@ labelled documents.
 from __future__ import annotations
 
 import pickle
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.common import documents, tool
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 UNITS, WINDOW = 16, 16
 # Stretches that go through the network together; their states fit the processor's cache.
 BATCH = 512
 # The sample for training: documents in all, and words of each, spread over the whole text.
 SAMPLE_DOCS, SAMPLE_WORDS = 4_000, 64
-MAX_LANGUAGES = 1_000
-KEPT_WORDS = 250_000
+# More labels than there are languages in the world point to a wrong column.
+MAX_LANGUAGES = 10_000
+KEPT_WORDS, KEPT_CHARS = 250_000, 10_000_000
+# Texts that are in a task's memory as Python strings at a time.
+TEXTS = 512
 # Characters of text that are cut into words at a time.
 TEXT_CHARS = 1_000_000
 
@@ -157,6 +160,7 @@ class Identifier:
 
     def _forget(self) -> None:
         self.row: dict[str, int] = {}
+        self.chars = 0
         self.sums = np.zeros((0, len(self.network.languages)))
 
     def _learn(self, words: list[str]) -> None:
@@ -168,6 +172,7 @@ class Identifier:
             windows = Windows.of(list(stretches))
             found = self.network.probabilities(self.network.states(windows)) * windows.mask[..., None]
             np.add.at(sums, list(numbers), found.sum(axis=1))
+        self.chars += sum(map(len, words))
         self.row.update(zip(words, range(len(self.row), len(self.row) + len(words))))
         self.sums = np.concatenate([self.sums, sums])
 
@@ -184,8 +189,8 @@ class Identifier:
         return languages, scores
 
     def _identify(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        words = [words_of(t) if t and LETTER.search(t) else [] for t in texts]
-        if len(self.row) > KEPT_WORDS:
+        words = [words_of(t) if t and self.network.languages and LETTER.search(t) else [] for t in texts]
+        if len(self.row) > KEPT_WORDS or self.chars > KEPT_CHARS:
             self._forget()
         new = set().union(*words).difference(self.row)
         if new:
@@ -212,14 +217,16 @@ def train_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Train on about ``sample_docs`` labelled documents, as many of each language as there are.
 
     The sample is drawn by a hash of the id.  Of each document, ``sample_words`` words are
-    taken, evenly over the whole text.  At most ``MAX_LANGUAGES`` languages are learned, the
-    most frequent ones.  Rows without a text or a label are passed over.
+    taken, evenly over the whole text.  Every language is learned.  Rows without a text or a label
+    are passed over; where none is left, the network knows no language and calls every text ``und``.
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label")).where(
         "text is not null and label is not null")
-    counts = known.groupBy("label").agg(F.count("label").alias("n")).orderBy(F.desc("n"), "label").limit(MAX_LANGUAGES).collect()
+    counts = known.groupBy("label").agg(F.count("label").alias("n")).limit(MAX_LANGUAGES + 1).collect()
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"{label_col} holds more than {MAX_LANGUAGES} different values")
     if not counts:
-        raise ValueError("there is no labelled document to learn from")
+        return ByteGru([])
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["label"], sample_docs / len(counts) / r["n"])])
     drawn = known.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < share[F.col("label")] * 1_000_000)
 
@@ -259,7 +266,11 @@ def language_of(spark: SparkSession, network: ByteGru):
     def found(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         identifier = tool(_loaded, sent.value)
         for batch in texts:
-            languages, scores = identifier.identify(batch.to_pylist())
+            languages, scores = [], []
+            for at in range(0, len(batch), TEXTS):
+                part = identifier.identify(batch.slice(at, TEXTS).to_pylist())
+                languages += part[0]
+                scores += part[1]
             yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
                                              ["lang_pred", "score"])
 

@@ -28,7 +28,7 @@ from pyspark.sql.types import IntegerType, StringType, StructType
 from xxhash import xxh3_64_intdigest
 
 from rillet.functions.text import tokenize_whitespace
-from rillet.llm.common import documents, stored
+from rillet.llm.common import documents, forget_tools, stored
 from rillet.operators.joins import bounded_broadcast
 
 LEADING_WORDS = 3
@@ -62,7 +62,9 @@ def leaf(words: list[str]) -> int | None:
     """A hash of the leaf that a line is sent to; None for lines that are too short for a template."""
     if len(words) <= LEADING_WORDS:
         return None
-    first = [FIELD if DIGIT.search(w) else w for w in words[:LEADING_WORDS]]
+    first = words[:LEADING_WORDS]
+    if DIGIT.search("".join(first)):
+        first = [FIELD if DIGIT.search(w) else w for w in first]
     return signed(xxh3_64_intdigest(f"{len(words)} {' '.join(first)}"))
 
 
@@ -73,6 +75,7 @@ def signed(value: int) -> int:
 def _lines(texts: DataFrame) -> DataFrame:
     """Hashes of all lines, numbered down from -1, and of the sentences of lines that have several, numbered up from 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_tools()
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
@@ -85,12 +88,16 @@ def _lines(texts: DataFrame) -> DataFrame:
                             continue
                         numbers.append(-1 - number)
                         leaves.append(leaf(words))
-                        forms.append(xxh3_64_intdigest(" ".join(words)))
+                        joined = " ".join(words)
+                        forms.append(xxh3_64_intdigest(joined))
                         parts = sentences(line)
                         if len(parts) > 1:
                             numbers += range(count, count + len(parts))
                             leaves += [None] * len(parts)
-                            forms += [xxh3_64_intdigest(" ".join(p.split())) for p in parts]
+                            if joined == line:      # single spaces: nothing to even out but the one at each end
+                                forms += [xxh3_64_intdigest(p.rstrip()) for p in parts]
+                            else:
+                                forms += [xxh3_64_intdigest(" ".join(p.split())) for p in parts]
                             count += len(parts)
                     of += [i] * (len(numbers) - len(of))
                 if numbers:
@@ -138,6 +145,9 @@ def _recurring(rows: DataFrame, key: str, min_docs: int) -> DataFrame:
 
 def without(text: str, recurring: set[int]) -> tuple[str, int]:
     """A text without its recurring lines and passages, and how many lines lost something."""
+    if max(recurring) < 0:      # whole lines only
+        kept = [line for number, line in enumerate(text.split("\n"), 1) if -number not in recurring]
+        return "\n".join(kept), len(recurring)
     lines, run, words, count = [], [], 0, 0
     gone: set[tuple[int, int]] = set()
     for number, line in enumerate(text.split("\n")):

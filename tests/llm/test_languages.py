@@ -40,5 +40,22 @@ def test_odd_texts(odd_docs, odd_texts):
         letters = any(c.isalpha() for c in text or "")
         assert (rows[3 * i].lang_pred != "und") == letters and 0 <= rows[3 * i].score <= 1
     assert with_language(odd_docs.limit(0), ByteGru(["en"])).count() == 0
-    with pytest.raises(ValueError):
-        train_languages(odd_docs.where("lang is null"))
+
+
+def test_numerals_are_no_letters(spark):
+    df = spark.createDataFrame([(1, "½"), (2, "12 ²"), (3, "7 Ⅷ"), (4, "é")], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in with_language(df, ByteGru(["fr"])).collect()}
+    assert found == {1: "und", 2: "und", 3: "und", 4: "fr"}
+
+
+def test_tables_without_labels(spark, odd_docs, odd_texts):
+    """Nothing to learn from: no language is known."""
+    for rows in (odd_docs.where("lang is null"), odd_docs.limit(0)):
+        network = train_languages(rows)
+        assert {(r.lang_pred, r.score) for r in with_language(odd_docs, network).collect()} == {("und", 0.0)}
+
+
+def test_every_language_is_learned(spark):
+    """More labels than a few, each on one text made up for the test."""
+    df = spark.createDataFrame([(i, f"word{i} text", f"l{i}") for i in range(1200)], "doc_id long, text string, lang string")
+    assert len(train_languages(df, sample_docs=10).languages) == 1200
