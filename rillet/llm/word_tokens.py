@@ -20,8 +20,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -33,13 +32,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from rillet.llm.common import Kept, documents, tool
-from rillet.llm.tokens import SPACE_BEFORE_WORD, SPACE_INSIDE, WORDS
+from rillet.llm.tokens import WORDS
 from rillet.session import shuffle_partitions
 
 # A block's texts, its different words and their ids are in one task at a time.
 BLOCK_BYTES = 8 << 20
 # Words a task remembers the ids of; beyond it starts afresh, and a word may be encoded again.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 
 
 def pack(table: pa.Table) -> bytes:
@@ -93,29 +92,21 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Words(dict):
     """The different words of a block, numbered as they come."""
 
-    def __init__(self) -> None:
-        super().__init__()
-        # What stands between two spaces repeats, so it is cut into words once.
-        self.after_space = Kept(lambda part: self.cut(" " + part), KEPT_WORDS)
-
     def __missing__(self, word: str) -> int:
         number = self[word] = len(self)
         return number
 
-    def cut(self, text: str) -> tuple[int, ...]:
-        return tuple([self[word] for word in WORDS.findall(text)])
-
     def of(self, text: str) -> np.ndarray:
         """The numbers of a text's words, in their places."""
-        first, *parts = SPACE_BEFORE_WORD.split(text) if SPACE_INSIDE.search(text) else text.split(" ")
-        return np.fromiter(chain(self.cut(first), chain.from_iterable(map(self.after_space.__getitem__, parts))), np.int32)
+        return np.fromiter(map(self.__getitem__, WORDS.findall(text)), np.int32)
+
 
-    def dealt(self, buckets: int) -> dict[int, list[str]]:
-        """The words by bucket, always in the same order."""
-        out: dict[int, list[str]] = {}
-        for word in sorted(self):
-            out.setdefault(crc32(word.encode()) % buckets, []).append(word)
-        return out
+def dealt(words: Iterable[str], buckets: int) -> dict[int, list[str]]:
+    """Different words by bucket, always in the same order."""
+    out: dict[int, list[str]] = {}
+    for word in sorted(words):
+        out.setdefault(crc32(word.encode()) % buckets, []).append(word)
+    return out
 
 
 def _ask(buckets: int) -> Callable:
@@ -123,10 +114,10 @@ def _ask(buckets: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, texts in zip(batch["block"].to_pylist(), batch["texts"]):
-                known = Words()
+                known: set[str] = set()
                 for text in unpack(texts.as_py())["text"].to_pylist():
-                    known.of(text)
-                for bucket, words in known.dealt(buckets).items():
+                    known.update(WORDS.findall(text))
+                for bucket, words in dealt(known, buckets).items():
                     yield pa.RecordBatch.from_pydict({"block": [block], "bucket": pa.array([bucket], pa.int32()),
                                                       "words": pa.array([pack(pa.table({"word": words}))], pa.binary())})
     return run
@@ -144,7 +135,7 @@ def _assemble(buckets: int) -> Callable:
             found = [pa.array([], pa.list_(pa.int32()))]
             order = np.empty(len(known), np.int64)
             at = 0
-            for bucket, words in known.dealt(buckets).items():
+            for bucket, words in dealt(known, buckets).items():
                 order[[known[w] for w in words]] = np.arange(at, at + len(words))
                 at += len(words)
                 found.append(unpack(ids[bucket].as_py())["ids"].combine_chunks())
@@ -170,12 +161,12 @@ def encode_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tool(_encoder, table.value)
-        ids = Kept(lambda word: np.array(encoder.encode_ordinary(word), np.int32), KEPT_WORDS)
+        ids = Kept(lambda word: np.array(encoder.encode_ordinary(word), "<i4").tobytes(), KEPT_WORDS)
         for batch in batches:
             for row in range(batch.num_rows):
                 found = [ids[word] for word in unpack(batch["words"][row].as_py())["word"].to_pylist()]
-                ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
-                answer = pa.table({"ids": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found)))})
+                ends = pa.array(np.cumsum([0, *map(len, found)]) // 4, pa.int32())
+                answer = pa.table({"ids": pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(found), "<i4")))})
                 part = batch.slice(row, 1)
                 yield pa.RecordBatch.from_arrays([part["block"], part["bucket"], pa.array([pack(answer)], pa.binary())],
                                                  ["block", "bucket", "ids"])
