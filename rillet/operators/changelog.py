@@ -54,3 +54,17 @@ def apply_changelog(changes: DataFrame, key: str, seq: str) -> DataFrame:
                                                          if c not in (seq, "is_add", key)])).alias("_l")
     return (changes.groupBy(key).agg(last).filter(F.col("_l.is_add"))
                    .select(key, "_l.*").drop(seq, "is_add"))
+
+
+def snapshot_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """What changed between two states of a table: ``key, change`` (insert, update or delete) and the values.
+
+    A deleted row has the values it had before.  Null equals null.  ``key`` is unique in both and never null.
+    """
+    values = [c for c in after.columns if c != key]
+    was = before.select(key, F.struct(*values).alias("_was"))
+    now = after.select(key, F.struct(*values).alias("_now"))
+    change = (F.when(F.col("_was").isNull(), "insert").when(F.col("_now").isNull(), "delete")
+              .when(~F.col("_was").eqNullSafe(F.col("_now")), "update"))
+    return (was.join(now, key, "full_outer").withColumn("change", change).where("change is not null")
+            .select(key, "change", F.coalesce("_now", "_was").alias("_row")).select(key, "change", "_row.*"))

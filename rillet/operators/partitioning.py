@@ -20,9 +20,14 @@ def rebalance(df: DataFrame, num_partitions: int) -> DataFrame:
     return df.repartition(num_partitions)
 
 
-def partition_random(df: DataFrame, num_partitions: int, row_key: str, seed: int = 0) -> DataFrame:
-    """Spread rows uniformly by a seeded hash of a unique row key; stable on retry."""
-    return df.repartition(num_partitions, F.xxhash64(F.col(row_key), F.lit(seed)))
+def partition_random(df: DataFrame, num_partitions: int, row_key: str, seed: int = 0,
+                     partition: str = "partition") -> DataFrame:
+    """Spread rows uniformly at random; ``partition`` tells where each row went.
+
+    The draw is a seeded hash of a unique row key, so a task that runs again places its rows as before.
+    """
+    draw = F.pmod(F.xxhash64(F.col(row_key), F.lit(seed)), F.lit(num_partitions)).cast("int")
+    return partition_custom(df.withColumn(partition, draw), F.col(partition), num_partitions)
 
 
 def gather(df: DataFrame) -> DataFrame:

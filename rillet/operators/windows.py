@@ -100,16 +100,15 @@ def count_window_sliding(df: DataFrame, key: str, seq: str, value: str, size: in
                          num_chunks: int | None = None) -> DataFrame:
     """On every ``slide``-th record of a key, the sum of its last ``size`` records (fewer at the start).
 
-    ``sum(n-size+1 .. n) = S(n) - S(n-size)`` with ``S`` the running sum; the
-    earlier prefix comes from an equi-join on ``(key, n - size)``.
+    Each record is sent to the results that it belongs to, and these are summed before they are shuffled.
     """
-    numbered = running_aggregates(df, [key], [seq], [Running("_n", "count"), Running("_s", "sum", value)],
-                                  num_chunks=num_chunks)
-    emits = numbered.filter(F.col("_n") % slide == 0)
-    earlier = (numbered.filter((F.col("_n") + size) % slide == 0)
-                       .select(key, (F.col("_n") + size).alias("_n"), F.col("_s").alias("_before")))
-    joined = emits.join(earlier, [key, "_n"], "left")
-    return joined.select(
-        seq, key,
-        F.least(F.col("_n"), F.lit(size)).cast("int").alias("readings"),
-        (F.col("_s") - F.coalesce(F.col("_before"), F.lit(0))).cast("long").alias("total_count"))
+    numbered = running_aggregates(df, [key], [seq], [Running("_n", "count")], num_chunks=num_chunks)
+    first = F.ceil(F.col("_n") / slide).cast("long") * slide
+    last = F.floor((F.col("_n") + (size - 1)) / slide).cast("long") * slide
+    ends = F.when(first <= last, F.sequence(first, last, F.lit(slide).cast("long")))
+    return (numbered.select(key, seq, value, "_n", F.explode(ends).alias("_end"))
+                    .groupBy(key, "_end")
+                    .agg(F.max(F.when(F.col("_n") == F.col("_end"), F.col(seq))).alias(seq),
+                         F.count(F.lit(1)).cast("int").alias("readings"), F.sum(value).cast("long").alias("total_count"))
+                    .where(F.col(seq).isNotNull())      # the record that would have closed the window never came
+                    .select(seq, key, "readings", "total_count"))

@@ -22,8 +22,9 @@ from rillet.functions.time import floor_millis, millis_to_time, utc_clock
 from rillet.operators.aggregates import keyed_totals
 from rillet.operators.lateness import ALLOWED, ON_TIME, TOO_LATE, lateness_classes
 from rillet.operators.ordered import Running, running_aggregates
-from rillet.operators.partitioning import gather, partition_profile
+from rillet.operators.partitioning import gather, partition_profile, partition_random
 from rillet.operators.routing import route_by_tag
+from rillet.operators.scores import with_scores
 from rillet.operators.udfs import apply_in_order
 from rillet.session import run_folder, shuffle_partitions
 from rillet.tables import read_table
@@ -129,9 +130,11 @@ def order_windows_allowed_lateness(spark: SparkSession, base_dir: str, too_late_
     total and ``emissions`` the number of results emitted.  Records too late even
     for that are written to a side output.
     """
-    c = _classified(spark, base_dir, DELAY_MS, LATENESS_MS)
-    order_too_late_records(spark, base_dir).write.parquet(
-        too_late_path or run_folder(spark, "order_windows_allowed_lateness") + "/too_late")
+    run = run_folder(spark, "order_windows_allowed_lateness")
+    classified = _classified(spark, base_dir, DELAY_MS, LATENESS_MS)
+    classified.write.parquet(f"{run}/classes")      # two outputs follow; classify once
+    c = spark.read.schema(classified.schema).parquet(f"{run}/classes")
+    _too_late(c).write.parquet(too_late_path or f"{run}/too_late")
     kept = c.filter(F.col("class") != TOO_LATE)
     return (kept.groupBy("user_id", "window_start_ms", "window_end_ms")
                 .agg(F.sum("money").alias("money"),
@@ -142,9 +145,11 @@ def order_windows_allowed_lateness(spark: SparkSession, base_dir: str, too_late_
 
 def order_too_late_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Side output of the allowed-lateness job: records too late even for 3 s of lateness."""
-    c = _classified(spark, base_dir, DELAY_MS, LATENESS_MS)
-    return (c.filter(F.col("class") == TOO_LATE)
-             .select("seq", "order_id", "user_id", "money", "event_time"))
+    return _too_late(_classified(spark, base_dir, DELAY_MS, LATENESS_MS))
+
+
+def _too_late(classified: DataFrame) -> DataFrame:
+    return classified.filter(F.col("class") == TOO_LATE).select("seq", "order_id", "user_id", "money", "event_time")
 
 
 # ------------------------------------------------------ keyed aggregations ---
@@ -186,6 +191,17 @@ def order_dedup_first_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     return first_arrivals(orders(spark, base_dir))
 
 
+def order_customer_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score customers from 1 to 5 by how recently, how often and for how much they ordered, against all others.
+
+    Only valid records count, and of those with the same order id only the first to arrive.
+    """
+    firsts = first_arrivals(validate_orders(orders(spark, base_dir)).where("valid"))
+    customers = firsts.groupBy("user_id").agg(
+        F.max("event_time").alias("last_event_time"), F.count(F.lit(1)).alias("orders"), F.sum("money").alias("revenue"))
+    return with_scores(customers, {"recency": "last_event_time", "frequency": "orders", "monetary": "revenue"})
+
+
 # --------------------------------------------------- validation & routing ---
 
 def validate_orders(df: DataFrame) -> DataFrame:
@@ -253,6 +269,11 @@ def order_distinct_users_approx(spark: SparkSession, base_dir: str, rsd: float =
 
 # ------------------------------------------------------- distribution & UDF ---
 
+def order_random_spread(spark: SparkSession, base_dir: str, partitions: int = 8) -> DataFrame:
+    """Spread all orders at random over partitions, so that a hot user's orders load all of them alike."""
+    return partition_random(orders(spark, base_dir).select("seq", "user_id"), partitions, "seq")
+
+
 def order_partition_skew_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per processing partition when hashed by user (hot user skew) and after rebalancing."""
     n = shuffle_partitions(spark)
@@ -412,6 +433,21 @@ WITH r AS (SELECT DISTINCT * FROM order_events), v AS (
 SELECT seq, reason IS NULL AS valid, reason FROM v
 """
 
+CUSTOMER_SCORES_SQL = """
+WITH v AS (
+  SELECT * FROM order_events
+  WHERE regexp_full_match(order_id, '[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}')
+    AND user_id IS NOT NULL AND event_time IS NOT NULL AND money BETWEEN 0 AND 100
+), f AS (SELECT DISTINCT ON (order_id) * FROM v ORDER BY order_id, seq),
+u AS (
+  SELECT user_id, max(event_time) AS last_event_time, count(*) AS orders, CAST(sum(money) AS BIGINT) AS revenue
+  FROM f GROUP BY user_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_event_time) - 1) // count(*) OVER () AS INTEGER) AS recency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS INTEGER) AS monetary
+FROM u
+"""
+
 ODD_EVEN_SQL = """
 SELECT DISTINCT seq, money, CASE WHEN money % 2 = 0 THEN 'even' ELSE 'odd' END AS tag
 FROM order_events WHERE money IS NOT NULL

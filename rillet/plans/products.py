@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.joins import bounded_broadcast
@@ -55,6 +55,33 @@ def product_basket_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), F.col("together").alias("users"), lift.alias("lift"))
 
 
+def product_recommendations(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Up to ``k`` products per buyer that they have not bought, judged by what buyers of the same products also buy.
+
+    Two products are as alike as the cosine of their sets of buyers.  A product's score is the sum of its likeness to
+    each product that the user bought.
+    """
+    bought = product_orders(spark, base_dir).where("amount > 0").select("user_id", "product").distinct()
+    buyers = bounded_broadcast(bought.groupBy("product").agg(F.count(F.lit(1)).alias("n")), MAX_BROADCAST_PRODUCTS)
+    a = buyers.select(F.col("product").alias("item_a"), F.col("n").alias("n_a"))
+    b = buyers.select(F.col("product").alias("item_b"), F.col("n").alias("n_b"))
+    cosine = F.col("together") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))
+    # Decimals add up to the same sum in any order, so ties stay ties.
+    alike = count_pairs(bought, "user_id", "product").join(a, "item_a").join(b, "item_b").select(
+        "item_a", "item_b", cosine.cast("decimal(18,17)").alias("likeness"))
+    both_ways = alike.select(F.inline(F.array(
+        F.struct(F.col("item_a").alias("product"), F.col("item_b").alias("other"), "likeness"),
+        F.struct(F.col("item_b").alias("product"), F.col("item_a").alias("other"), "likeness"))))
+    both_ways = bounded_broadcast(both_ways, MAX_BROADCAST_PRODUCTS)
+    offers = bought.join(both_ways, "product").select("user_id", F.col("other").alias("product"), "likeness", F.lit(False).alias("owned"))
+    owned = bought.select("user_id", "product", F.lit(0).cast("decimal(18,17)").alias("likeness"), F.lit(True).alias("owned"))
+    scored = (offers.unionByName(owned).groupBy("user_id", "product")
+              .agg(F.round(F.sum("likeness"), 6).cast("double").alias("score"), F.bool_or("owned").alias("owned"))
+              .where("not owned and score > 0"))
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "product")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("user_id", "rank", "product", "score")
+
+
 def partition_custom_by_key(spark: SparkSession, base_dir: str, num_partitions: int = 8) -> DataFrame:
     """Place each order line in partition ``user_id mod n`` and report the partition it sits in."""
     p = product_orders(spark, base_dir).select("seq", "user_id")
@@ -89,3 +116,18 @@ FROM b x JOIN b y ON x.user_id = y.user_id AND x.product < y.product
 JOIN n nx ON nx.product = x.product JOIN n ny ON ny.product = y.product
 GROUP BY x.product, y.product
 """
+
+RECOMMENDATIONS_SQL = """
+WITH b AS (SELECT DISTINCT user_id, product FROM product_orders WHERE amount > 0),
+n AS (SELECT product, count(*) AS buyers FROM b GROUP BY product),
+l AS (
+  SELECT x.product, y.product AS other, count(*) / sqrt(any_value(nx.buyers) * any_value(ny.buyers)) AS likeness
+  FROM b x JOIN b y ON x.user_id = y.user_id AND x.product <> y.product
+  JOIN n nx ON nx.product = x.product JOIN n ny ON ny.product = y.product
+  GROUP BY ALL
+), s AS (
+  SELECT b.user_id, l.other AS product, round(sum(l.likeness), 6) AS score FROM b JOIN l ON l.product = b.product GROUP BY ALL
+)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product) AS INTEGER) AS rank, product, score
+FROM s ANTI JOIN b USING (user_id, product) WHERE score > 0 QUALIFY rank <= 5
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.parsing import parse_id_count
+from rillet.operators.series import slot_series
 from rillet.operators.windows import (
     count_window_sliding,
     count_window_tumbling,
@@ -82,6 +83,12 @@ def sensor_count_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_window_sliding(readings(spark, base_dir), "sensor_id", "seq", "count", 5, 3)
 
 
+def sensor_traffic_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Traffic per sensor in slots of 5 minutes without gaps, with the average over the last hour."""
+    series = slot_series(readings(spark, base_dir), "sensor_id", "arrival_time", "count", 300, 12)
+    return series.withColumnsRenamed({"total": "total_count", "average": "hour_average"})
+
+
 def sensor_processing_time_stamp(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the sensor lines and stamp each with the wall-clock time of its micro-batch.
 
@@ -157,6 +164,17 @@ SELECT sensor_id, CAST(min(arrival_time) AS TIMESTAMP) AS session_start,
 FROM s GROUP BY sensor_id, sid_no
 """
 
+TRAFFIC_SERIES_SQL = READINGS_SQL + """
+, s AS (
+  SELECT sensor_id, CAST(floor(epoch_us(arrival_time) / 300000000) AS BIGINT) AS slot, count(*) AS n, sum(count) AS total
+  FROM readings GROUP BY ALL
+), a AS (SELECT sensor_id, unnest(range(min(slot), max(slot) + 1)) AS slot FROM s GROUP BY sensor_id)
+SELECT sensor_id, make_timestamp(slot * 300000000) AS slot_start, coalesce(n, 0) AS readings,
+       CAST(coalesce(total, 0) AS BIGINT) AS total_count,
+       avg(coalesce(total, 0)) OVER (PARTITION BY sensor_id ORDER BY slot ROWS 11 PRECEDING) AS hour_average
+FROM a LEFT JOIN s USING (sensor_id, slot)
+"""
+
 COUNT_TUMBLING_SQL = READINGS_SQL + """
 , n AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY seq) AS rn FROM readings)
 SELECT sensor_id, CAST((rn - 1) // 5 + 1 AS BIGINT) AS group_no, max(seq) AS last_seq,

@@ -17,7 +17,7 @@ from rillet.functions.text import contains_token, parent_folder, tokenize_space,
 from rillet.operators.aggregates import explode_tokens, heavy_hitters, keyed_reduce, top_k, word_count
 from rillet.operators.ordered import Running, running_aggregates
 from rillet.operators.udfs import flat_map
-from rillet.session import run_folder
+from rillet.session import checkpoint_root, run_folder
 from rillet.sinks.files import read_text_with_files, write_rolling_text, write_text_files
 from rillet.tables import read_table
 
@@ -100,6 +100,28 @@ def word_file_index(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return spark.read.parquet(out).drop("folder")
 
 
+def file_keywords(df: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most telling words of every file: frequent in it, and found in few others.
+
+    A word scores its occurrences times ``ln((files + 1) / files with the word)``, rounded to 6 decimals; ties go by
+    word.  Files without words have no row.
+    """
+    checkpoint_root(df.sparkSession)
+    counts = (df.select("file_path", F.explode(tokenize_whitespace("value")).alias("word"))
+              .groupBy("file_path", "word").agg(F.count(F.lit(1)).alias("occurrences")).checkpoint())
+    files = counts.select("file_path").distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_files"))
+    score = F.round(F.col("occurrences") * F.log(F.lit(float(files + 1)) / F.col("_files")), 6)
+    best = Window.partitionBy("file_path").orderBy(F.desc("score"), "word")
+    return (counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best))
+            .where(F.col("rank") <= k).select("file_path", "rank", "word", "occurrences", "score"))
+
+
+def text_file_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Describe every text file by its ten most telling words."""
+    return file_keywords(lines(spark, base_dir))
+
+
 def word_count_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Word count over every text file in a folder, plain or gzip, written as a word-count folder."""
     counts = space_word_count(read_text_with_files(spark, input_dir))
@@ -281,3 +303,16 @@ WITH t AS (
 SELECT word, file_path, count(*) AS occurrences, list_sort(list(DISTINCT line_no)) AS line_nos
 FROM t GROUP BY word, file_path
 """
+
+FILE_KEYWORDS_SQL = r"""
+WITH t AS (
+  SELECT file_path, unnest(regexp_extract_all(value, '[^\p{Zs}\t\n\x0B\f\r\x1C-\x1F\x{85}\x{2028}\x{2029}]+')) AS word
+  FROM text_lines
+), c AS (SELECT file_path, word, count(*) AS occurrences FROM t GROUP BY ALL),
+s AS (
+  SELECT *, round(occurrences * ln(((SELECT count(DISTINCT file_path) FROM c) + 1) / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM c)
+SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, occurrences, score
+FROM s QUALIFY rank <= 10
+"""
