@@ -8,8 +8,9 @@ A page whose payload another page has too becomes a short ``revisit`` record.
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +21,12 @@ from rillet.session import run_folder
 from rillet.tables import table_path
 
 LINE = "\r\n"
+BLANK = b"\r\n\r\n"
 # Characters per HTTP chunk and per record.
 CHUNK_CHARS, RECORD_CHARS = 16_384, 65_536
 RECORDS_PER_FILE = 5_000
+# Bytes of records that a task hands on together.
+BATCH_BYTES = 8 << 20
 
 
 def payload_digest(payload: Column) -> Column:
@@ -98,17 +102,32 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
         "maxRecordsPerFile", RECORDS_PER_FILE).option("mapreduce.output.basename", "pages.warc").text(path)
 
 
-def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (names in lower case) and block of each record of one uncompressed file."""
-    at = 0
-    while (at := data.find(b"WARC/", at)) >= 0:
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode(errors="replace").split("\r\n")[1:]
+def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields (names in lower case) and block of each record of one uncompressed file, one record at a time.
+
+    ``pieces`` are what stands between the blank lines of the file, in order.  A blank line ends each header and each
+    record, and may also stand within a block.
+    """
+    pieces, head = iter(pieces), b""
+    while True:
+        while not head:
+            piece = next(pieces, None)
+            if piece is None:
+                return
+            head = piece.lstrip(b"\r\n")
+        lines = head.decode(errors="replace").split("\r\n")[1:]
         fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        at = end + 4 + int(fields["content-length"])
-        if at > len(data):
-            raise ValueError(f"record {fields.get('warc-record-id')} is cut off")
-        yield fields, data[end + 4:at]
+        size, found, parts = int(fields["content-length"]), 0, []
+        while found < size:
+            piece = next(pieces, None)
+            if piece is None:
+                raise ValueError(f"record {fields.get('warc-record-id')} is cut off")
+            parts += [BLANK, piece] if parts else [piece]
+            found += len(piece) + (len(BLANK) if len(parts) > 1 else 0)
+        data = b"".join(parts)
+        yield fields, data[:size]
+        # A block that ends with a line break runs into the blank line after it, and so into the next header.
+        head = data[size:].lstrip(b"\r\n")
 
 
 def http_payload(block: bytes) -> bytes:
@@ -134,36 +153,26 @@ RECORD_TYPES = ("record_id string, record_type string, url string, digest string
 
 
 def _file_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Records of whole files; ``data`` is the payload, or the block of a record that is one of several segments."""
-    for batch in batches:
-        for content in batch["content"]:
-            data, rows = content.as_py(), []
-            if data[:2] == b"\x1f\x8b":
-                data = _gunzip(data)
-            for fields, block in parse_records(data):
-                segment = int(fields.get("warc-segment-number", 0))
-                origin = fields.get("warc-segment-origin-id")
-                length = [int(x.split(b":")[1]) for x in block.split(b"\r\n\r\n", 1)[0].lower().split(b"\r\n")
-                          if x.startswith(b"content-length:")] if fields["warc-type"] == "revisit" else []
-                rows.append((origin or fields["warc-record-id"], fields["warc-type"], fields.get("warc-target-uri"),
-                             fields.get("warc-payload-digest"), fields.get("warc-refers-to"), segment,
-                             int(fields.get("warc-segment-total-length", 0)) or None, length[0] if length else None,
-                             block if segment else http_payload(block)))
-                if len(rows) == 256:
-                    yield _records(rows)
-                    rows = []
-            if rows:
+    """Records of files; ``data`` is the payload, or the block of a record that is one of several segments."""
+    pieces = ((path.as_py(), piece.as_py()) for batch in batches for path, piece in zip(batch["path"], batch["piece"]))
+    rows, held = [], 0
+    for _, file in groupby(pieces, key=itemgetter(0)):
+        for fields, block in parse_records(piece for _, piece in file):
+            segment = int(fields.get("warc-segment-number", 0))
+            origin = fields.get("warc-segment-origin-id")
+            length = [int(x.split(b":")[1]) for x in block.split(BLANK, 1)[0].lower().split(b"\r\n")
+                      if x.startswith(b"content-length:")] if fields["warc-type"] == "revisit" else []
+            whole = fields["warc-type"] in ("response", "revisit") and not segment
+            rows.append((origin or fields["warc-record-id"], fields["warc-type"], fields.get("warc-target-uri"),
+                         fields.get("warc-payload-digest"), fields.get("warc-refers-to"), segment,
+                         int(fields.get("warc-segment-total-length", 0)) or None, length[0] if length else None,
+                         http_payload(block) if whole else block))
+            held += len(block)
+            if len(rows) == 256 or held > BATCH_BYTES:
                 yield _records(rows)
-
-
-def _gunzip(data: bytes) -> bytes:
-    """Contents of all gzip members of a file."""
-    parts = []
-    while data:
-        member = zlib.decompressobj(31)
-        parts.append(member.decompress(data) + member.flush())
-        data = member.unused_data
-    return b"".join(parts)
+                rows, held = [], 0
+    if rows:
+        yield _records(rows)
 
 
 def _records(rows: list[tuple]) -> pa.RecordBatch:
@@ -191,11 +200,18 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Responses and revisits of the WARC files under ``path``, plain or gzipped.
 
     Returns ``record_id``, ``record_type``, ``url``, ``digest``, ``refers_to``, ``declared``
-    (bytes of the payload that a revisit stands for) and ``payload``.  A file has to fit in
-    one task's memory.  Missing segments are an error.
+    (bytes of the payload that a revisit stands for) and ``payload``.  Files may be of any size: a
+    task holds some records at a time.  Missing segments are an error.
     """
-    records = spark.read.format("binaryFile").option("pathGlobFilter", "*warc*").load(path).select(
-        "content").mapInArrow(_file_records, RECORD_TYPES)
+    def pieces(names: str) -> DataFrame:
+        text = spark.read.option("lineSep", LINE + LINE).option("pathGlobFilter", names).text(path)
+        return text.select(F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("piece"),
+                           F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("at"))
+
+    # Spark reads a gzipped file from start to end in one task. It cuts a plain one anywhere, so its parts are put in order first.
+    plain = pieces("{*warc,*warc*[!z]}").repartition("path").sortWithinPartitions("path", "start", "at")
+    zipped = pieces("*warc*.gz")
+    records = zipped.select("path", "piece").unionByName(plain.select("path", "piece")).mapInArrow(_file_records, RECORD_TYPES)
     # Most records are whole. Segments are the only ones that are grouped.
     records = stored(records.where("record_type in ('response', 'revisit', 'continuation')"), "warc")
     segments = records.where("segment > 0").groupBy("record_id").agg(

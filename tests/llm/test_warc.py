@@ -58,9 +58,29 @@ def test_segments_in_other_files(spark, tmp_path):
         read_archive(spark, str(tmp_path)).collect()
 
 
+def test_blank_lines_in_and_around_blocks():
+    blocks = [b"", b"\r\n", b"\r\n\r\n", b"a\r\n", b"a\r\n\r", b"\r\n\r\n\r\nb", b"c\r\n\r\nWARC/1.1\r\n\r\n", b"\xff\x00", b""]
+    data = b"".join(record("response", f"<{i}>", b) for i, b in enumerate(blocks))
+    assert [block for _, block in parse_records(data.split(b"\r\n\r\n"))] == blocks
+
+
+def test_plain_file_read_in_many_parts(spark, tmp_path):
+    """A file that is much longer than what one task reads of it, with bytes that are not text."""
+    bodies = [bytes([i % 256]) * (i * 7 % 400) + b"\r\n\r\n" * (i % 3) for i in range(600)]
+    (tmp_path / "a.warc").write_bytes(b"".join(
+        record("response", f"<{i}>", b"HTTP/1.1 200 OK\r\n\r\n" + body) for i, body in enumerate(bodies)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = {r.record_id: bytes(r.payload) for r in read_archive(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {f"<{i}>": body for i, body in enumerate(bodies)}
+
+
 def test_cut_off_record():
     with pytest.raises(ValueError, match="cut off"):
-        list(parse_records(record("response", "<r>", b"12345")[:-8]))
+        list(parse_records(record("response", "<r>", b"12345")[:-8].split(b"\r\n\r\n")))
     assert http_payload(b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\nhi") == b"hi"
 
 
