@@ -7,7 +7,7 @@ write.  Each topic partition is read by tasks of its own; the read position is a
 ``"topic/partition" -> last offset read``, which Spark stores in the stream checkpoint, so a
 restarted query continues after the last committed batch.  Partitions that appear
 while the query runs, or between two runs, are picked up at the next trigger and read from their
-first record.  End offsets come from Parquet footer statistics, which are read once per file.
+first record.  End offsets and numbers of records come from Parquet footers, which are read once per file.
 
 Options:
 
@@ -17,12 +17,14 @@ Options:
 * ``starting``: where to start in partitions without a stored position, ``earliest`` (default) or
   ``latest``, which skips the records there when the query is first started;
 * ``maxOffsetsPerTask`` (default 1,000,000): a partition's offset range is split into tasks of at
-  most that many offsets, so a hot partition is read by several tasks.
+  most that many offsets, so a hot partition is read by several tasks.  Of long gaps without a record, as
+  compaction leaves them, little is counted, so the number of tasks follows the number of records.
 """
 
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,8 @@ FORMAT = "rillet_log"
 SCHEMA = ("topic string, partition int, offset long, timestamp timestamp, key string, value string, "
           "headers map<string,string>")
 EARLIEST, LATEST = "earliest", "latest"
+# Offsets that a record counts for at most, itself and the gap beside it.
+OFFSETS_PER_RECORD = 16
 
 
 def _fs(path: str):
@@ -63,26 +67,44 @@ def _partition_dirs(path: str, topics: list[str]) -> dict[str, str]:
     return found
 
 
-def _last_in_file(fs, path: str) -> int:
-    """The largest offset in a file, from its footer statistics where it has them."""
+@dataclass(frozen=True)
+class _Stretch:
+    """Records of one file: their smallest and largest offset, and how many there are."""
+
+    path: str
+    first: int
+    last: int
+    records: int
+
+
+def _stretches_in_file(fs, path: str) -> list[_Stretch]:
+    """One stretch per row group, from the footer's statistics where it has them."""
+    import pyarrow.compute as pc
     import pyarrow.parquet as pq
 
-    meta = pq.ParquetFile(path, filesystem=fs).metadata
-    col = meta.schema.to_arrow_schema().get_field_index("offset")
-    groups = [meta.row_group(g).column(col).statistics for g in range(meta.num_row_groups)]
-    if all(s is not None and s.has_min_max for s in groups):
-        return max([-1] + [int(s.max) for s in groups])
-    offsets = pq.read_table(path, columns=["offset"], filesystem=fs).column(0)
-    return int(offsets.to_pandas().max()) if len(offsets) else -1
+    file = pq.ParquetFile(path, filesystem=fs)
+    col = file.metadata.schema.to_arrow_schema().get_field_index("offset")
+    found = []
+    for g in range(file.metadata.num_row_groups):
+        group = file.metadata.row_group(g)
+        stats = group.column(col).statistics
+        if group.num_rows == 0:
+            continue
+        if stats is not None and stats.has_min_max:
+            first, last = stats.min, stats.max
+        else:
+            first, last = pc.min_max(file.read_row_group(g, columns=["offset"]).column(0)).as_py().values()
+        found.append(_Stretch(path, int(first), int(last), group.num_rows))
+    return found
 
 
-class _Ends:
-    """End offsets of partition folders.  Files never change, so each footer is read once."""
+class _Footers:
+    """What the files of partition folders hold.  Files never change, so each footer is read once."""
 
     def __init__(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[str, list[_Stretch]] = {}
 
-    def of(self, folder: str) -> int:
+    def of(self, folder: str) -> list[_Stretch]:
         from pyarrow.fs import FileSelector
 
         fs, _ = _fs(folder)
@@ -90,13 +112,18 @@ class _Ends:
                  if i.base_name.endswith(".parquet") and not i.base_name.startswith(("_", "."))]
         for path in files:
             if path not in self.known:
-                self.known[path] = _last_in_file(fs, path)
-        return max([-1] + [self.known[path] for path in files])
+                self.known[path] = _stretches_in_file(fs, path)
+        return [s for path in files for s in self.known[path]]
+
+    def end(self, folder: str) -> int:
+        return max([-1] + [s.last for s in self.of(folder)])
 
 
 class _Range(InputPartition):
-    def __init__(self, tp: str, folder: str, after: int, upto: int):
-        self.tp, self.folder, self.after, self.upto = tp, folder, after, upto
+    """The records of ``files`` with offsets in ``(after, upto]``."""
+
+    def __init__(self, tp: str, files: list[str], after: int, upto: int):
+        self.tp, self.files, self.after, self.upto = tp, files, after, upto
 
 
 def _as_instant(col):
@@ -112,9 +139,9 @@ def _read_range(part: _Range):
     import pyarrow as pa
     import pyarrow.dataset as ds
 
-    fs, _ = _fs(part.folder)
+    fs, _ = _fs(part.files[0])
     topic, partition = part.tp.rsplit("/", 1)
-    data = ds.dataset(part.folder, format="parquet", filesystem=fs)
+    data = ds.dataset(part.files, format="parquet", filesystem=fs)
     headers = pa.map_(pa.string(), pa.string())
     columns = ["offset", "timestamp", "key", "value"] + [n for n in data.schema.names if n == "headers"]
     cond = (ds.field("offset") > part.after) & (ds.field("offset") <= part.upto)
@@ -129,10 +156,32 @@ def _read_range(part: _Range):
             names=["topic", "partition", "offset", "timestamp", "key", "value", "headers"])
 
 
-def _split(tp: str, folder: str, after: int, upto: int, step: int) -> list[_Range]:
-    """Offset range ``(after, upto]`` cut into ranges of at most ``step`` offsets."""
-    cuts = list(range(after, upto, step)) + [upto]
-    return [_Range(tp, folder, a, b) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
+def _split(tp: str, stretches: list[_Stretch], after: int, upto: int, step: int) -> list[_Range]:
+    """Offset range ``(after, upto]`` cut into ranges that count at most ``step`` offsets, each with the files it needs."""
+    pieces = []     # last offset, offsets that count
+    for s in stretches:
+        first, last = max(s.first, after + 1), min(s.last, upto)
+        if first > last:
+            continue
+        span, whole = last - first + 1, s.last - s.first + 1
+        counted = min(span, -(-OFFSETS_PER_RECORD * s.records * span // whole))
+        width = -(-step * span // counted)
+        for at in range(first, last + 1, width):
+            end = min(at + width - 1, last)
+            pieces.append((end, counted * (end - at + 1) // span))
+    cuts, held, previous = [after], 0, after
+    for end, counted in sorted(pieces):
+        if held + counted > step and previous > cuts[-1]:
+            cuts.append(previous)
+            held = 0
+        held, previous = held + counted, end
+    cuts.append(upto)
+    ranges = []
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        files = sorted({s.path for s in stretches if s.first <= b and s.last > a})
+        if files:
+            ranges.append(_Range(tp, files, a, b))
+    return ranges
 
 
 class _Options:
@@ -146,26 +195,31 @@ class _Options:
         self.starting = opts.get("starting", EARLIEST).lower()
         if self.starting not in (EARLIEST, LATEST):
             raise ValueError(f"starting must be {EARLIEST} or {LATEST}, not {self.starting!r}")
-        self.ends = _Ends()
+        self.footers = _Footers()
 
     def dirs(self) -> dict[str, str]:
         return _partition_dirs(self.path, self.topics)
 
     def latest(self) -> dict[str, int]:
-        return {tp: max(self.ends.of(d), self.stored.get(tp, -1)) for tp, d in self.dirs().items()}
+        return {tp: max(self.footers.end(d), self.stored.get(tp, -1)) for tp, d in self.dirs().items()}
 
     def start(self) -> dict[str, int]:
         """The positions that a first run starts after; partitions not named start at their first record."""
         return {**(self.latest() if self.starting == LATEST else {}), **self.stored}
 
+    def ranges(self, start: dict[str, int], end: dict[str, int]) -> list[_Range]:
+        """What tasks read to get from the positions ``start`` to ``end``."""
+        dirs = self.dirs()
+        return [r for tp, upto in sorted(end.items()) if tp in dirs
+                for r in _split(tp, self.footers.of(dirs[tp]), int(start.get(tp, -1)), int(upto), self.step)]
+
 
 class _BatchReader(DataSourceReader):
     def __init__(self, opts: _Options):
         self.opts = opts
 
     def partitions(self):
-        dirs, start, latest = self.opts.dirs(), self.opts.start(), self.opts.latest()
-        return [r for tp, d in sorted(dirs.items()) for r in _split(tp, d, start.get(tp, -1), latest.get(tp, -1), self.opts.step)]
+        return self.opts.ranges(self.opts.start(), self.opts.latest())
 
     def read(self, partition):
         return _read_range(partition)
@@ -182,9 +236,7 @@ class _StreamReader(DataSourceStreamReader):
         return self.opts.latest()
 
     def partitions(self, start: dict, end: dict):
-        dirs = self.opts.dirs()
-        return [r for tp, upto in sorted(end.items()) if tp in dirs
-                for r in _split(tp, dirs[tp], int(start.get(tp, -1)), int(upto), self.opts.step)]
+        return self.opts.ranges(start, end)
 
     def read(self, partition):
         return _read_range(partition)

@@ -29,8 +29,25 @@ def offsets(rows):
     return sorted((r.partition, r.offset) for r in rows.collect())
 
 
+def test_a_folder_of_the_archive_gets_one_file_from_all_partitions(spark, scratch_dir):
+    log, out = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "out")
+    append(spark, log, [("t", p, o, "x") for p in range(6) for o in (5, 6, 7)])
+    archive_topics(read_log_stream(spark, log, ["t"]), out)
+    files = [f for _, _, names in os.walk(f"{out}/data") for f in names if f.endswith(".txt")]
+    assert len(files) == 1 and read_archive(spark, out).count() == 18
+
+
 # --------------------------------------------------------------- consuming ---
 
+def test_tasks_follow_the_records_and_not_the_gaps_between_offsets(spark, scratch_dir):
+    log = os.path.join(scratch_dir, "log")
+    rows = [("t", 0, o + k * 10**12, str(o)) for k in range(3) for o in range(20)]
+    append(spark, log, rows)
+    records = read_log(spark, log, ["t"])
+    assert records.rdd.getNumPartitions() <= len(rows)
+    assert offsets(records) == sorted((p, o) for _, p, o, _ in rows)
+
+
 def test_new_partitions_are_read_from_their_first_record(spark, scratch_dir):
     log, out = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "out")
     first = [("t", 0, 0, "a"), ("t", 0, 1, ""), ("t", 1, 5, None), ("other", 0, 0, "x")]
