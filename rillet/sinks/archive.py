@@ -17,6 +17,8 @@ from rillet.sinks.tables import KeyedTable
 from rillet.streaming.runner import run_batches
 
 BUCKET_MS = 600_000
+# Offsets of a topic partition that one task writes to a folder.
+TASK_OFFSETS = 100_000
 FOLDERS = ["topic", "day", "bucket", "batch"]
 ARCHIVED = "topic string, partition int, offset long, day string, bucket string, value string"
 
@@ -46,7 +48,9 @@ def archive_topics(records: DataFrame, folder: str, max_records: int = 1_000_000
         reached.upsert(ends, batch_id)
         longest = reached.history(before=batch_id + 1).where(F.col("batch_id") == batch_id).agg(F.max("longest")).first()[0]
         if longest is not None:
-            write_rolling_text(lines, f"{folder}/data", "line", "records", lines_per_file(longest, max_records, max_bytes),
+            # A folder's records sit together, so that it gets one file and not one from every task.
+            together = lines.repartition(*FOLDERS, F.floor(F.col("offset") / TASK_OFFSETS))
+            write_rolling_text(together, f"{folder}/data", "line", "records", lines_per_file(longest, max_records, max_bytes),
                                FOLDERS, "overwrite")
 
     return run_batches(records, write, f"{folder}/checkpoint", processing_time=processing_time)
