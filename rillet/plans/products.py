@@ -13,6 +13,8 @@ from rillet.tables import read_table
 
 # Products whose numbers of buyers are broadcast (a name and a number each); beyond it they are shuffled.
 MAX_BROADCAST_PRODUCTS = 200_000
+# Pairs of alike products that are broadcast (two names and a number each); beyond it they are shuffled.
+MAX_BROADCAST_PAIRS = 1_000_000
 COLUMNS = ["seq", "channel", "user_id", "product", "amount"]
 
 
@@ -72,10 +74,13 @@ def product_recommendations(spark: SparkSession, base_dir: str, k: int = 5) -> D
     both_ways = alike.select(F.inline(F.array(
         F.struct(F.col("item_a").alias("product"), F.col("item_b").alias("other"), "likeness"),
         F.struct(F.col("item_b").alias("product"), F.col("item_a").alias("other"), "likeness"))))
-    both_ways = bounded_broadcast(both_ways, MAX_BROADCAST_PRODUCTS)
-    offers = bought.join(both_ways, "product").select("user_id", F.col("other").alias("product"), "likeness", F.lit(False).alias("owned"))
-    owned = bought.select("user_id", "product", F.lit(0).cast("decimal(18,17)").alias("likeness"), F.lit(True).alias("owned"))
-    scored = (offers.unionByName(owned).groupBy("user_id", "product")
+    # Each product also leads to itself, which marks what a user owns.
+    itself = buyers.select("product", F.col("product").alias("other"), F.lit(0).cast("decimal(18,17)").alias("likeness"))
+    leads = bounded_broadcast(both_ways.unionByName(itself), MAX_BROADCAST_PAIRS)
+    # A user's products sit together before they are joined, so that the many offers need no shuffle of their own.
+    offers = bought.repartition("user_id").join(leads, "product").select(
+        "user_id", F.col("other").alias("product"), "likeness", (F.col("other") == F.col("product")).alias("owned"))
+    scored = (offers.groupBy("user_id", "product")
               .agg(F.round(F.sum("likeness"), 6).cast("double").alias("score"), F.bool_or("owned").alias("owned"))
               .where("not owned and score > 0"))
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "product")

@@ -6,6 +6,7 @@ import os
 import random
 
 from rillet.operators.pairs import count_pairs
+from rillet.plans.products import product_recommendations
 from rillet.plans.text import find_word, write_word_index
 
 
@@ -32,3 +33,13 @@ def test_search_reads_a_small_part_of_the_index(spark, scratch_dir):
     plan = search._jdf.queryExecution().executedPlan()
     files = sum(len([f for f in names if f.endswith(".parquet")]) for _, _, names in os.walk(path))
     assert plan.collectLeaves().head().metrics().apply("numFiles").value() <= files / 4
+
+
+def test_offers_are_not_shuffled_before_they_are_summed(spark, scratch_dir):
+    rows = [(i, "a", i % 40, f"p{i * i % 23}", 1) for i in range(400)]
+    (spark.createDataFrame(rows, "seq long, channel string, user_id long, product string, amount int")
+     .write.parquet(f"{scratch_dir}/product_orders.parquet"))
+    found = product_recommendations(spark, scratch_dir)
+    assert found.count() > 0
+    after_the_join = found._jdf.queryExecution().executedPlan().toString().split("BroadcastHashJoin")[0]
+    assert "sum(likeness" in after_the_join and "Exchange" not in after_the_join
