@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,11 +52,37 @@ def register_table_function(spark, name: str, fn: Callable[..., Iterable[tuple]]
     spark.udtf.register(name, udtf(_Table, returnType=schema, useArrow=True))
 
 
+def _fold_lists(keys: list[str], fn: Callable[[dict[str, list]], dict], schema: pa.Schema):
+    """Fold each run of rows with equal keys; the last run of a batch waits for the next one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list] = {}
+        last = None
+        for batch in batches:
+            columns = batch.to_pydict()
+            start, rows = 0, []
+            for at, key in enumerate(zip(*[columns[k] for k in keys])):
+                if key != last:
+                    if last is not None:
+                        rows.append(fn({c: held.get(c, []) + v[start:at] for c, v in columns.items()}))
+                    held, start, last = {}, at, key
+            for c, v in columns.items():
+                held.setdefault(c, []).extend(v[start:])
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+        if last is not None:
+            yield pa.RecordBatch.from_pylist([fn(held)], schema)
+
+    return run
+
+
 def apply_in_order(df: DataFrame, keys: list[str], order_cols: list[str],
-                   fn: Callable[[pd.DataFrame], pd.DataFrame | dict], schema: str) -> DataFrame:
+                   fn: Callable[[pd.DataFrame], pd.DataFrame | dict] | Callable[[dict[str, list]], dict], schema: str,
+                   lists: bool = False) -> DataFrame:
     """Apply a whole-group user function per key, the group's records in arrival order.
 
-    ``fn`` returns a DataFrame of output rows, or a dict for a single row.
+    ``fn`` returns a DataFrame of output rows, or a dict for a single row.  With ``lists`` it is a fold that gets
+    the group as a dict of lists, nulls as None, and returns a dict: many small groups take a small part of the
+    time that a DataFrame for each would take.
 
     Rows are hash-partitioned by the keys and sorted within each partition, then
     one Python task walks its partition group by group (a group that spans two
@@ -65,6 +92,8 @@ def apply_in_order(df: DataFrame, keys: list[str], order_cols: list[str],
     """
     out_cols = [f.name for f in T.DataType.fromDDL(schema).fields]
     ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order_cols)
+    if lists:
+        return ordered.mapInArrow(_fold_lists(keys, fn, df.sparkSession.createDataFrame([], schema).toArrow().schema), schema)
 
     def groups_of(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
         rows = []

@@ -13,7 +13,8 @@ used by the tests.
 
 from __future__ import annotations
 
-import pandas as pd
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from rillet.operators.udfs import apply_in_order
 from rillet.session import run_folder, shuffle_partitions
 from rillet.tables import read_table
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 WINDOW_MS = 5_000
 DELAY_MS = 3_000
 LATENESS_MS = 3_000
@@ -305,19 +307,19 @@ GROUP_FOLD_SCHEMA = ("user_id int, window_start timestamp, orders long, money lo
                      "first_seq long, last_seq long, largest_rise long")
 
 
-def _fold_window(pdf: pd.DataFrame) -> dict:
+def _fold_window(rows: dict[str, list]) -> dict:
     """User fold over one user's records of one window, in arrival order."""
-    money = pdf["money"].to_numpy(dtype="float64", na_value=float("nan"))
-    known = money[~pd.isna(money)]
-    rises = [b - a for a, b in zip(money[:-1], money[1:]) if not (pd.isna(a) or pd.isna(b))]
+    money = rows["money"]
+    known = [m for m in money if m is not None]
+    rises = [b - a for a, b in zip(money[:-1], money[1:]) if a is not None and b is not None]
     return {
-        "user_id": int(pdf["user_id"].iat[0]),
-        "window_start": pd.Timestamp(int(pdf["window_start_ms"].iat[0]), unit="ms", tz="UTC"),
-        "orders": len(pdf),
-        "money": int(known.sum()) if len(known) else None,
-        "first_seq": int(pdf["seq"].iat[0]),
-        "last_seq": int(pdf["seq"].iat[-1]),
-        "largest_rise": int(max(rises)) if rises else None,
+        "user_id": rows["user_id"][0],
+        "window_start": EPOCH + dt.timedelta(milliseconds=rows["window_start_ms"][0]),
+        "orders": len(money),
+        "money": sum(known) if known else None,
+        "first_seq": rows["seq"][0],
+        "last_seq": rows["seq"][-1],
+        "largest_rise": max(rises, default=None),
     }
 
 
@@ -331,7 +333,7 @@ def order_window_fold(spark: SparkSession, base_dir: str) -> DataFrame:
             .filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
             .withColumn("window_start_ms", floor_millis("event_time", 60_000))
             .select("seq", "user_id", "money", "window_start_ms"))
-    return apply_in_order(base, ["user_id", "window_start_ms"], ["seq"], _fold_window, GROUP_FOLD_SCHEMA)
+    return apply_in_order(base, ["user_id", "window_start_ms"], ["seq"], _fold_window, GROUP_FOLD_SCHEMA, lists=True)
 
 
 # ------------------------------------------------------------- DuckDB SQL ---

@@ -26,6 +26,22 @@ def test_group_fold_sees_records_in_order_across_batches(spark):
         k: (",".join(str(s) for s, _ in vs), vs[-1][1]) for k, vs in expected.items()}
 
 
+def test_fold_over_lists_sees_whole_groups_without_a_data_frame_each(spark):
+    big = 2**60 + 1     # not exact as a float, which a null beside it must not make of it
+    rows = [(i, ["a", "b", "hot", "hot", None][i % 5], big + i if i % 3 else None) for i in range(60)]
+    df = spark.createDataFrame(rows, "seq long, k string, v long").repartition(3)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")   # groups straddle batches
+    try:
+        got = apply_in_order(df, ["k"], ["seq"], lambda g: {"k": g["k"][0], "seqs": g["seq"], "vs": g["v"]},
+                             "k string, seqs array<long>, vs array<long>", lists=True).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    assert len(got) == 4
+    assert {r.k: list(zip(r.seqs, r.vs)) for r in got} == {
+        k: [(s, v) for s, key, v in rows if key == k] for k in ("a", "b", "hot", None)}
+
+
 def test_flat_map_and_scalar_map(spark):
     df = spark.createDataFrame([("a b c",), ("",), ("x",)], "line string")
 
