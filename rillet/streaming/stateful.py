@@ -38,7 +38,8 @@ class InOrderProcessor(StatefulProcessor):
     def in_order(self, rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
         """The key's records of this micro-batch, sorted by ``seq``."""
         pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable").reset_index(drop=True)
-        require_order(self.last.get()[0] if self.last.exists() else None, int(pdf["seq"].iloc[0]), "seq")
+        self.known = self.last.exists()     # whether an earlier micro-batch had records of this key
+        require_order(self.last.get()[0] if self.known else None, int(pdf["seq"].iloc[0]), "seq")
         self.last.update((int(pdf["seq"].iloc[-1]),))
         return pdf
 
@@ -181,8 +182,8 @@ class KeyedListProcessor(InOrderProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         pdf = self.in_order(rows)
         new = [None if pd.isna(v) else str(v) for v in pdf["value"]]
+        items = [row[0] for row in self.items.get()] + new if self.known else new
         self.items.appendList([(v,) for v in new])
-        items = [row[0] for row in self.items.get()]
         yield pd.DataFrame({"key": [key[0]], "items": [items], "records": [len(items)]})
 
 
