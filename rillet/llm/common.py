@@ -19,8 +19,8 @@ SHINGLE_WORDS = 5
 # Odd multipliers that tell apart the places of a word in a shingle.
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                    0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
-
-
+# Texts that a task holds as Python strings at a time.
+TEXTS = 512
 # Longer words are rare, but text without spaces is one word, and keeping it would keep whole documents.
 LONGEST_KEPT = 64
 

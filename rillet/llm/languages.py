@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.common import documents, tool
+from rillet.llm.common import TEXTS, documents, tool
 
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -32,8 +32,6 @@ SAMPLE_DOCS, SAMPLE_WORDS = 4_000, 64
 # More labels than there are languages in the world point to a wrong column.
 MAX_LANGUAGES = 10_000
 KEPT_WORDS, KEPT_CHARS = 250_000, 10_000_000
-# Texts that are in a task's memory as Python strings at a time.
-TEXTS = 512
 # Characters of text that are cut into words at a time.
 TEXT_CHARS = 1_000_000
 
@@ -259,7 +257,11 @@ def with_language(docs: DataFrame, network: ByteGru, id_col: str = "doc_id", tex
 
 
 def language_of(spark: SparkSession, network: ByteGru):
-    """A function of a text column that gives a struct of ``lang_pred`` and ``score``."""
+    """A function of a text column that gives a struct of ``lang_pred`` and ``score``.
+
+    Spark would call it again for each filter and column that uses its result; declared
+    non-deterministic, it reads each text once.
+    """
     sent = spark.sparkContext.broadcast(pickle.dumps(network))
 
     @F.arrow_udf("lang_pred string, score double")
@@ -274,7 +276,7 @@ def language_of(spark: SparkSession, network: ByteGru):
             yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
                                              ["lang_pred", "score"])
 
-    return found
+    return found.asNondeterministic()
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,7 +20,6 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from pyspark.sql.types import IntegerType, StringType, StructType
 from xxhash import xxh3_64_intdigest
 
 from rillet.functions.text import tokenize_whitespace
-from rillet.llm.common import documents, forget_tools, stored
+from rillet.llm.common import TEXTS, documents, forget_tools, stored
 from rillet.operators.joins import bounded_broadcast
 
 LEADING_WORDS = 3
@@ -77,8 +76,8 @@ def _lines(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_tools()
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
+            for at in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(at, TEXTS)
                 of, numbers, leaves, forms = [], [], [], []
                 for i, text in enumerate(part["_text"].to_pylist()):
                     count = 0
@@ -171,10 +170,15 @@ def without(text: str, recurring: set[int]) -> tuple[str, int]:
     return "\n".join(rest), lost
 
 
-@F.pandas_udf(StructType().add("text", StringType()).add("lost", IntegerType()))
-def _without(text: pd.Series, recurring: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([(None, 0) if t is None else without(t, set(r)) for t, r in zip(text, recurring)],
-                        columns=["text", "lost"]).astype({"text": object, "lost": "int32"})
+@F.arrow_udf(StructType().add("text", StringType()).add("lost", IntegerType()))
+def _without(text: pa.Array, recurring: pa.Array) -> pa.Array:
+    found = []
+    for at in range(0, max(len(text), 1), TEXTS):
+        cut = [(None, 0) if t is None else without(t, set(r))
+               for t, r in zip(text.slice(at, TEXTS).to_pylist(), recurring.slice(at, TEXTS).to_pylist())]
+        found.append(pa.StructArray.from_arrays(
+            [pa.array([t for t, _ in cut], pa.string()), pa.array([n for _, n in cut], pa.int32())], ["text", "lost"]))
+    return pa.concat_arrays(found)
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 2,
@@ -200,7 +204,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     dropped = dropped.groupBy("_id", "_text_key").agg(F.collect_set("line_no").alias("_dropped"))
     joined = texts.join(dropped, ["_id", "_text_key"], "left")
     loses = F.col("_dropped").isNotNull()
-    cut = _without(F.when(loses, F.col("_text")), F.coalesce("_dropped", F.array().cast("array<int>")))
+    # Declared non-deterministic, so that a later filter on the text doesn't cut each text a second time.
+    cut = _without.asNondeterministic()(F.when(loses, F.col("_text")), F.coalesce("_dropped", F.array().cast("array<int>")))
     joined = joined.withColumn("_cut", cut)
     rest = F.when(loses, F.col("_cut.text")).otherwise(F.col("_text"))
     columns: list[Column] = [rest.alias(c) if c == text_col else F.col(f"_row.`{c}`") for c in docs.columns]

@@ -26,7 +26,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm.common import Shingles, documents, mix, stored, tool
+from rillet.llm.common import TEXTS, Shingles, documents, mix, stored, tool
 from rillet.llm.components import connected_components
 
 POSITIONS = 1 << 20
@@ -71,13 +71,15 @@ def text_sets(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, minhash = tool(hashers)
         for batch in batches:
-            sets = [shingles.of(t) for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], batch["text_key"],
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                pa.array([minhash.band_hashes(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
-            ], ["doc_id", "text_key", "n_shingles", "set_key", "bands"])
+            for at in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(at, TEXTS)
+                sets = [shingles.of(t) for t in part["text"].to_pylist()]
+                yield pa.RecordBatch.from_arrays([
+                    part["doc_id"], part["text_key"],
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+                    pa.array([minhash.band_hashes(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                ], ["doc_id", "text_key", "n_shingles", "set_key", "bands"])
 
     return texts.mapInArrow(run, "doc_id long, text_key long, n_shingles long, set_key binary, bands array<long>")
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.llm.languages import ByteGru, Windows, document_languages, train_languages, with_language
+from rillet.llm.languages import ByteGru, Windows, document_languages, language_of, train_languages, with_language
 
 
 def test_gradients_match_finite_differences():
@@ -59,3 +59,9 @@ def test_every_language_is_learned(spark):
     """More labels than a few, each on one text made up for the test."""
     df = spark.createDataFrame([(i, f"word{i} text", f"l{i}") for i in range(1200)], "doc_id long, text string, lang string")
     assert len(train_languages(df, sample_docs=10).languages) == 1200
+
+
+def test_each_text_is_read_once_however_often_its_language_is_used(spark, odd_docs, capsys):
+    found = language_of(spark, ByteGru(["en", "fr"]))(F.col("text"))
+    odd_docs.withColumn("found", found).where("found.lang_pred != 'und'").select("doc_id", "found.score").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

@@ -36,6 +36,14 @@ def test_short_and_unspaced_lines_recur(spark):
     assert lines_of(drop_recurring_lines(df)) == {1: "Read more\n日本語のテキストです\n\none", 2: "\ntwo"}
 
 
+def test_each_text_is_cut_once_when_the_rest_is_filtered(spark, capsys):
+    df = spark.createDataFrame([(1, "the same line"), (2, "the same line"), (3, "another")], "doc_id long, text string")
+    rest = drop_recurring_lines(df).where("length(text) > 0")
+    rest.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert lines_of(rest) == {1: "the same line", 3: "another"}
+
+
 def test_figures_are_no_template(spark):
     """Tables made up for the test."""
     texts = {1: "12 45 7\nRevenue 10 20 30", 2: "2019 3 88\nRevenue 11 21 31", 3: "12 45 7\nRevenue 5 6 7"}
